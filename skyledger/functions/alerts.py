@@ -2,23 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cache
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from skyledger.config import (
-    ADVISORY,
-    ALERT_RULES,
-    LEVELS,
-    NORMAL,
-    SEVERE,
-    WARNING,
-    WEATHER_DESCRIPTIONS,
-    AlertRules,
-    Limits,
-)
-from skyledger.functions.columns import any_of, lookup, text
+from skyledger.config import ALERT_RULES, LEVELS, NORMAL, WEATHER_DESCRIPTIONS, AlertRules, Limits
+from skyledger.functions.columns import lookup, text
 from skyledger.functions.measures import fixed, measured
 
 ALERTING_MEASURES = ("temperature_c", "wind_speed_kmh", "precipitation_mm")
@@ -26,36 +17,54 @@ LEVEL_INPUTS = (*ALERTING_MEASURES, "weather_code")
 
 
 def _past(limits: Limits) -> Column:
-    temperature, wind, precipitation = map(measured, ALERTING_MEASURES)
-    return any_of(
-        [
-            temperature > limits.temp_high,
-            temperature < limits.temp_low,
-            wind > limits.wind_speed,
-            precipitation > limits.precipitation,
-            F.col("weather_code").isin(list(limits.weather_codes)),
-        ]
+    """Whether any measure is past its limit.
+
+    A missing measure becomes the infinity that passes no limit. Without null checks the generated code is
+    small enough for the JVM to compile, even with several sets of limits in one projection.
+    """
+    comparisons = (
+        ("temperature_c", ">", limits.temp_high),
+        ("temperature_c", "<", limits.temp_low),
+        ("wind_speed_kmh", ">", limits.wind_speed),
+        ("precipitation_mm", ">", limits.precipitation),
     )
+    never = {">": "double('-inf')", "<": "double('inf')"}
+    tests = [
+        f"coalesce(nanvl({column}, NULL), {never[sign]}) {sign} double('{limit}')"
+        for column, sign, limit in comparisons
+        if limit is not None
+    ]
+    tests += [f"weather_code <=> {code:d}" for code in limits.weather_codes]
+    return F.expr(" OR ".join(tests) or "false")
 
 
-@cache
-def alert_level(rules: AlertRules = ALERT_RULES) -> Column:
-    """The highest tier that any measure reaches, else `normal`. Null and NaN reach none."""
+def _by_tier(rules: AlertRules, outcomes: Sequence) -> Column:
+    normal, advisory, warning, severe = outcomes
     return (
-        F.when(_past(rules.severe), SEVERE)
-        .when(_past(rules.warning), WARNING)
-        .when(_past(rules.advisory), ADVISORY)
-        .otherwise(NORMAL)
+        F.when(_past(rules.severe), severe)
+        .when(_past(rules.warning), warning)
+        .when(_past(rules.advisory), advisory)
+        .otherwise(normal)
     )
 
 
+def alert_level(rules: AlertRules = ALERT_RULES) -> Column:
+    """The highest tier that any measure reaches, else `normal`. Null and NaN reach none."""
+    return _by_tier(rules, LEVELS)
+
+
+def alert_rank(rules: AlertRules = ALERT_RULES) -> Column:
+    """The `level_rank` of the `alert_level`, without going through its name."""
+    return _by_tier(rules, range(len(LEVELS)))
+
+
 def is_alerting() -> Column:
     return F.col("alert_level") != NORMAL
 
 
-def level_rank(column: str = "alert_level") -> Column:
+def level_rank() -> Column:
     """0 for normal up to 3 for severe, so that levels can be compared and maximised."""
-    return lookup(F.col(column), {level: rank for rank, level in enumerate(LEVELS)})
+    return lookup(F.col("alert_level"), {level: rank for rank, level in enumerate(LEVELS)})
 
 
 def level_of_rank(rank: Column) -> Column:

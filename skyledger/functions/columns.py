@@ -24,6 +24,11 @@ def lookup(key: Column, table: Mapping) -> Column:
     return F.try_element_at(F.create_map(*(F.lit(item) for pair in table.items() for item in pair)), key)
 
 
+def row_count(rows: DataFrame) -> Column:
+    """The number of rows of another DataFrame, as a scalar subquery."""
+    return rows.agg(F.count("*")).scalar()
+
+
 def any_of(conditions: Iterable[Column]) -> Column:
     return reduce(operator.or_, conditions, F.lit(False))
 

@@ -15,6 +15,11 @@ def measured(column: str) -> Column:
     return F.expr(f"nanvl(`{column}`, CAST(NULL AS DOUBLE))")
 
 
+def finite(column: str) -> Column:
+    """The column with NaN and the infinities turned into null."""
+    return F.expr(f"IF(isnan(`{column}` * 0), NULL, `{column}`)")
+
+
 def _formatted(value: Column, pattern: str) -> Column:
     return F.replace(F.call_function("format_number", value, F.lit(pattern)), F.lit("∞"), F.lit("inf"))
 

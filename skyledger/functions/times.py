@@ -45,8 +45,9 @@ def _wall_clock_epoch() -> Column:
     return F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'")
 
 
-def _read_as_utc(wall_clock: Column) -> Column:
-    return F.timestamp_diff("MICROSECOND", _wall_clock_epoch(), wall_clock.try_cast("timestamp_ntz"))
+def _since_epoch(wall_clock: Column) -> Column:
+    """An interval. `timestampdiff` would pass through the session's zone, and shift times that it skips."""
+    return wall_clock.try_cast("timestamp_ntz") - _wall_clock_epoch()
 
 
 @cache
@@ -57,12 +58,11 @@ def parse_time(column: str = "time_text") -> Column:
     digits and an optional `Z` or `±HH:MM`. No offset means UTC. The usual `+00:00` takes a short cut.
     """
     raw = F.col(column)
-    offset = F.regexp_extract(raw, _ISO_TIME, 2)
-    offset_minutes = F.when(offset == "", 0).otherwise(offset.try_cast("interval hour to minute").cast("long"))
-    usual = _read_as_utc(F.replace(raw, F.lit("+00:00")))
-    general = _read_as_utc(F.regexp_extract(raw, _ISO_TIME, 1)) - offset_minutes * micros(MINUTE)
-    since_epoch = F.when(raw.endswith("+00:00"), usual).otherwise(general)
-    return F.when(raw.rlike(_ISO_TIME), F.timestamp_micros(since_epoch))
+    wall_clock, offset = (F.regexp_extract(raw, _ISO_TIME, group) for group in (1, 2))
+    usual = _since_epoch(F.replace(raw, F.lit("+00:00")))
+    general = _since_epoch(wall_clock) - F.when(offset == "", "00:00").otherwise(offset).cast("interval hour to minute")
+    seconds = F.when(raw.endswith("+00:00"), usual).otherwise(general).cast("decimal(18,6)")
+    return F.when(raw.rlike(_ISO_TIME), F.timestamp_seconds(seconds))
 
 
 def with_event_time(rows: DataFrame) -> DataFrame:
@@ -72,8 +72,19 @@ def with_event_time(rows: DataFrame) -> DataFrame:
 
 def with_readable_time(rows: DataFrame, since: datetime | None = None) -> DataFrame:
     """Keep the rows that have an `event_time`, at or after `since` if given. Future times stay."""
-    time = F.col("event_time")
-    return with_event_time(rows).filter(time.isNotNull() if since is None else time >= instant(since))
+    if since is None:
+        return with_event_time(rows).filter("event_time IS NOT NULL")
+    if "event_time" not in rows.columns:
+        rows = with_event_time(rows.filter(_date_allows(as_utc(since))))
+    return rows.filter(F.col("event_time") >= instant(since))
+
+
+def _date_allows(since: datetime) -> str:
+    """A test of the text's date that Parquet can prune by. An offset moves a date by one day at most."""
+    return (
+        f"time_text >= '{(since - DAY).date()}'"
+        f" AND (time_text >= '{since.date()}' OR NOT endswith(time_text, '+00:00'))"
+    )
 
 
 def period_no(time: Column, period: timedelta) -> Column:

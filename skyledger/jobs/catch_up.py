@@ -8,15 +8,19 @@ from pyspark.sql import DataFrame
 
 from skyledger.config import ALERT_RULES, QUALITY_RULES, RETENTION, AlertRules, QualityRules
 from skyledger.jobs import steps
+from skyledger.operators.current import latest_per_city
 from skyledger.operators.enrich import enrich, localize, without_city
 from skyledger.operators.history import unexpired
+from skyledger.operators.quality import run_checks
 from skyledger.operators.stations import Register
 from skyledger.runtime import concurrently
 from skyledger.sources.store import Store
-from skyledger.sources.tables import ALERTS, CURRENT, HISTORY, REJECTED_READINGS, WEATHER_TABLES
+from skyledger.sources.tables import ALERTS, CURRENT, HISTORY, QUALITY_ISSUES, REJECTED_READINGS, WEATHER_TABLES
 
 
-def adopt(store: Store, current: DataFrame, alerts: DataFrame, register: Register, rules: AlertRules = ALERT_RULES) -> None:
+def adopt(
+    store: Store, current: DataFrame, alerts: DataFrame, register: Register, rules: AlertRules = ALERT_RULES
+) -> None:
     """Start a store from another system's current readings and alert log. Tables that exist are left alone."""
     imports = {
         CURRENT: enrich(current, register, rules, spread_by=["city"]),
@@ -43,18 +47,13 @@ def catch_up(
     cutoff = now - retention
     store.create(*WEATHER_TABLES)
     with store.transaction() as transaction:
-
-        def log_alerts() -> None:
-            logged = steps.pass_cooldown(transaction, backlog, rules)
-            transaction.append(ALERTS, localize(unexpired(logged, cutoff), register))
-
         concurrently(
             store.spark,
-            log_alerts,
             lambda: transaction.append_new(REJECTED_READINGS, without_city(backlog)),
-            lambda: steps.report_quality(transaction, backlog, register, quality_rules),
-            lambda: steps.upsert_current(transaction, backlog, register, rules),
+            lambda: transaction.append_new(QUALITY_ISSUES, run_checks(backlog, register.count, quality_rules)),
+            lambda: steps.upsert_current(transaction, enrich(latest_per_city(backlog), register, rules)),
             lambda: steps.append_history(transaction, unexpired(backlog, cutoff), register, rules),
+            lambda: steps.log_alerts(transaction, backlog, rules, register, cutoff),
             lambda: steps.expire(transaction, HISTORY, cutoff),
             lambda: steps.expire(transaction, ALERTS, cutoff),
         )

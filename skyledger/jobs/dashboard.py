@@ -7,11 +7,11 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.config import ALERT_PANEL_SPAN, DEFAULT_HISTORY_HOURS
-from skyledger.functions.columns import named
+from skyledger.functions.columns import named, row_count
 from skyledger.functions.times import with_event_time
 from skyledger.operators import alert_log, history, panels, views
 from skyledger.operators.current import is_stale, with_row_counts
@@ -31,6 +31,14 @@ class Controls:
     city_a: str | None = None
     city_b: str | None = None
 
+    def as_view(self, spark: SparkSession) -> DataFrame:
+        """These controls as a table of one dashboard session."""
+        typed = {"cities_text": self.cities_text, "city_a": self.city_a, "city_b": self.city_b}
+        return spark.range(1, numPartitions=1).select(
+            *named(view_id=F.col("id"), window_hours=F.lit(self.hours)),
+            *(F.lit(value).cast("string").alias(name) for name, value in typed.items()),
+        )
+
 
 DEFAULT_CONTROLS = Controls()
 
@@ -44,10 +52,6 @@ def _active_alerts(snapshot: Snapshot, now: datetime) -> DataFrame:
     return alert_log.active_alerts(snapshot.read(ALERTS, days_since(now - ALERT_PANEL_SPAN)), now)
 
 
-def _row_count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()
-
-
 def refresh(store: Store, output: Store, now: datetime, controls: Controls = DEFAULT_CONTROLS) -> DataFrame:
     """Write one table per panel to `output`, and return the headline figures with the panels' sizes.
 
@@ -56,10 +60,9 @@ def refresh(store: Store, output: Store, now: datetime, controls: Controls = DEF
     """
     snapshot = Snapshot(store)
     current, chosen = snapshot.read(CURRENT), _chosen_history(snapshot, now, controls)
-    typed = {name: F.lit(getattr(controls, name)).cast("string") for name in ("cities_text", "city_a", "city_b")}
-    view = store.spark.range(1, numPartitions=1).select(*named(view_id=F.col("id"), window_hours=F.lit(controls.hours), **typed))
+    view = controls.as_view(store.spark)
     builders = {
-        "headline": lambda: panels.headline(current).withColumn("data_points", _row_count(snapshot.read(HISTORY))),
+        "headline": lambda: panels.headline(current, snapshot.read(HISTORY)),
         "condition_cards": lambda: panels.cards(current),
         "alert_panel": lambda: _active_alerts(snapshot, now),
         "temperature_series": lambda: panels.temperature_series(chosen),
@@ -77,10 +80,10 @@ def refresh(store: Store, output: Store, now: datetime, controls: Controls = DEF
         written = dict(concurrently(store.spark, *(partial(write, *panel) for panel in builders.items())))
     return written["headline"].withColumns(
         {
-            "alert_panel_rows": _row_count(written["alert_panel"]),
-            "series_points": _row_count(written["temperature_series"]),
-            "wind_bars": _row_count(written["wind_ranking"]),
-            "map_markers": _row_count(written["map_points"]),
+            "alert_panel_rows": row_count(written["alert_panel"]),
+            "series_points": row_count(written["temperature_series"]),
+            "wind_bars": row_count(written["wind_ranking"]),
+            "map_markers": row_count(written["map_points"]),
         }
     )
 

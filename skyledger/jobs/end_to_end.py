@@ -19,10 +19,8 @@ from skyledger.streaming.runner import UNTIL_CAUGHT_UP
 def poll_to_dashboard(spark: SparkSession, data_dir: str, topic_dir: str, store_dir: str, now: datetime) -> DataFrame:
     """Publish the landed responses, consume the topic into the store, and return each city's dashboard line."""
     store, topic = Store(spark, store_dir), FolderTopic(spark, topic_dir)
-    responses, poll_lists, stations = (
-        read_landed(spark, data_dir, table) for table in ("provider_responses", "poll_lists", "stations")
-    )
-    register = Register.of(stations)
-    produce(store, topic, responses, poll_lists, register)
+    register = Register.of(read_landed(spark, data_dir, "stations"))
+    responses = read_landed(spark, data_dir, "provider_responses", spread=True)
+    produce(store, topic, responses, read_landed(spark, data_dir, "poll_lists"), register)
     Consumer(store, register, clock=lambda: now).start(topic.stream(), UNTIL_CAUGHT_UP).awaitTermination()
     return city_lines(store, now)

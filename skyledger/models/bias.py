@@ -13,27 +13,29 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.functions.geo import degree_cell
+from skyledger.functions.measures import finite
 from skyledger.operators.skew import lookup_join, measure_bytes
 from skyledger.operators.stations import Register
 from skyledger.operators.trends import hourly_medians
 from skyledger.runtime import materialize
 
+_MAX_STEPS = 500
 _STATION = ("city", "cell", "hours", "cell_cities")
 
 
-def estimate_bias(readings: DataFrame, register: Register, tolerance_c: float = 0.005, max_steps: int = 500) -> DataFrame:
+def estimate_bias(readings: DataFrame, register: Register, tolerance_c: float = 0.005) -> DataFrame:
     """Each placed station's `hours`, the `cell_cities` that share its cell, and `bias_c` to within the tolerance.
 
     The matrix has rows that sum to 1 and no positive entries off its diagonal. So no bias is further from
     its true value than the largest residual is from 0, which makes the stopping rule a guarantee.
     """
-    medians = hourly_medians(readings.filter("NOT isnan(temperature_c * 0)"))
+    medians = hourly_medians(readings)
     placed = register.attach(medians, degree_cell().alias("cell"), how="inner", spread_by=["hour"])
-    cells = _Cells(materialize(placed.filter("cell IS NOT NULL")))
+    cells = _Cells(materialize(placed.filter(F.isnotnull("cell") & finite("y").isNotNull())))
 
     state = materialize(cells.first_state())
     last_size = None
-    for _ in range(max_steps):
+    for _ in range(_MAX_STEPS):
         worst, size = state.selectExpr("max(abs(residual))", "sum(residual * residual / (hours + 1))").first()
         if worst is None or worst <= tolerance_c:
             return state.select("city", "hours", "cell_cities", "bias_c")
@@ -46,7 +48,7 @@ def estimate_bias(readings: DataFrame, register: Register, tolerance_c: float =
             }
         ).drop("effect")
         last_size = size
-    raise RuntimeError(f"The biases did not converge in {max_steps} steps")
+    raise RuntimeError(f"The biases did not converge in {_MAX_STEPS} steps")
 
 
 class _Cells:

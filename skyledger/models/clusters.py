@@ -7,7 +7,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.measures import measured
+from skyledger.functions.measures import finite, measured
 from skyledger.operators.enrich import with_city
 from skyledger.runtime import materialize
 
@@ -23,13 +23,15 @@ def climate_groups(readings: DataFrame, groups: int = 6, seed: int = 1) -> DataF
     out, so the layout is fixed here, and the last digits of the means, which depend on the order of
     summing, are left out.
     """
-    means = with_city(readings).groupBy("city").agg(*(F.avg(measured(source)).alias(name) for name, source in _MEANS.items()))
-    cities = materialize(means.dropna(subset=list(_MEANS)))
-    finite = [F.when(~F.isnan(F.col(name) * 0), F.col(name)) for name in _MEANS]
-    count, centres, spreads = cities.agg(F.count("*"), F.array(*map(F.avg, finite)), F.array(*map(F.stddev_pop, finite))).first()
+    means = [F.avg(measured(source)).alias(name) for name, source in _MEANS.items()]
+    cities = materialize(with_city(readings).groupBy("city").agg(*means).dropna(subset=list(_MEANS)))
+    values = [finite(name) for name in _MEANS]
+    count, centres, spreads = cities.agg(
+        F.count("*"), F.array(*map(F.avg, values)), F.array(*map(F.stddev_pop, values))
+    ).first()
     scaled = [
         F.coalesce(F.round((value - centre) / spread, 7), F.lit(0.0))
-        for value, centre, spread in zip(finite, centres, spreads)
+        for value, centre, spread in zip(values, centres, spreads)
         if spread and spread > 1e-9
     ]
     if not scaled:

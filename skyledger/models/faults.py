@@ -26,66 +26,54 @@ _LEAST_MARGIN_C = 5.0
 # A jump is real if this many stations of a cell, and this share of those reporting, make it in the same hour.
 _WITNESSES = 3
 _WITNESS_SHARE = 0.3
+_JUMP = ("cell", "hour", "warmer")
 
 
 def score_faults(readings: DataFrame, register: Register, rules: AlertRules = ALERT_RULES) -> DataFrame:
-    """Judge the temperature of every reading that has a city.
+    """Score the temperature of every reading that has a city.
 
-    `fault_score` runs from 0 to 1 and passes 0.5 where a temperature is further from `expected_c` than its
-    station ever usually strays, unless the neighbours jumped too. `verdict` is then `fault`. Otherwise it is
-    `extreme` for a believable temperature that raises an alert, `usual`, or `unscored` where there is nothing
-    to judge by. `screened_level` is the alert level once a faulty temperature is disregarded.
+    `fault_score` runs from 0 to 1. It passes 0.5 where a temperature is impossible, or further from
+    `expected_c` than its station usually strays while the neighbours made no such jump. The `verdict` is then
+    `fault`. Otherwise it is `extreme` for a temperature that raises an alert, `usual`, or `unscored` where
+    there is nothing to go by. `screened_level` is the alert level with a faulty temperature disregarded.
     """
-    hours = materialize(_expectations(readings))
     cell = degree_cell().alias("cell")
-    compared = materialize(register.attach(_compare(with_city(readings), hours), cell))
-
-    jumps = compared.filter("surprise > 1").groupBy("cell", "hour", "warmer").agg(F.count_distinct("city").alias("jumped"))
-    reporting = register.attach(hours, cell, spread_by=["hour"]).groupBy("cell", "hour").count()
-    witnessed = materialize(
-        jumps.join(reporting, ["cell", "hour"])
-        .filter((F.col("jumped") >= _WITNESSES) & (F.col("jumped") >= _WITNESS_SHARE * F.col("count")))
-        .select("cell", "hour", "warmer", "jumped")
-    )
+    hours = materialize(register.attach(_expectations(readings), cell, spread_by=["hour"]))
+    compared = materialize(_compare(with_city(readings), hours))
 
     temperature, score = measured("temperature_c"), F.col("fault_score")
-    doubt = 1 - 1 / (1 + F.pow("surprise", 2))
-    fault_score = F.when(~temperature.between(*_POSSIBLE_C), 1.0).when(F.isnull("jumped"), doubt).otherwise(doubt / F.col("jumped"))
+    doubt = (1 - 1 / (1 + F.pow("surprise", 2))) / F.coalesce("witnesses", F.lit(1))
     alarming = (temperature > rules.advisory.temp_high) | (temperature < rules.advisory.temp_low)
     verdict = F.when(score.isNull(), "unscored").when(score > 0.5, "fault").when(alarming, "extreme").otherwise("usual")
-    judged = (
-        classify(lookup_join(compared, witnessed, ["cell", "hour", "warmer"], "left"), rules)
-        .withColumn("fault_score", fault_score)
+    scored = (
+        classify(lookup_join(compared, _witnessed_jumps(compared, hours), _JUMP, "left"), rules)
+        .withColumn("fault_score", F.when(~temperature.between(*_POSSIBLE_C), 1.0).otherwise(doubt))
         .withColumns({"verdict": verdict, "reported_c": F.col("temperature_c")})
+        .withColumn("temperature_c", F.when(F.col("verdict") != "fault", temperature))
+        .withColumn("screened_level", alert_level(rules))
     )
-    screened = judged.withColumn("temperature_c", F.when(F.col("verdict") != "fault", temperature))
-    return screened.select(
-        "seq",
-        "city",
-        F.col("reported_c").alias("temperature_c"),
-        *("expected_c", "fault_score", "verdict", "alert_level"),
-        alert_level(rules).alias("screened_level"),
-    )
+    assessment = ("expected_c", "fault_score", "verdict", "alert_level", "screened_level")
+    return scored.selectExpr("seq", "city", "reported_c AS temperature_c", *assessment)
 
 
 def _expectations(readings: DataFrame) -> DataFrame:
     """What each station should read in each hour and at any time, with the margins that it usually keeps.
 
     An hour's expectation is the middle one of its own median and its two neighbours', so that an hour with
-    nothing but a faulty reading doesn't vouch for itself. All figures are medians, which faults don't move.
+    nothing but a faulty reading doesn't vouch for itself. With only one neighbour, the station's usual level
+    stands in for the other. All figures are medians, which faults don't move.
     """
     station = Window.partitionBy("city")
-    hours = (
-        hourly_medians(readings.filter(F.col("temperature_c").between(*_POSSIBLE_C)))
-        .withColumns({"before": hours_earlier("y", 1), "after": hours_earlier("y", -1), "usual_c": F.median("y").over(station)})
+    hours = hourly_medians(readings.filter(F.col("temperature_c").between(*_POSSIBLE_C))).withColumns(
+        {"before": hours_earlier("y", 1), "after": hours_earlier("y", -1), "usual_c": F.median("y").over(station)}
     )
-    three = "array(y, coalesce(before, after), coalesce(after, before))"
+    middle = "sort_array(array(y, coalesce(before, usual_c), coalesce(after, usual_c)))[1]"
     return hours.select(
         "city",
         "hour",
         "usual_c",
         *named(
-            hour_c=F.expr(f"IF(coalesce(before, after) IS NULL, NULL, sort_array({three})[1])"),
+            hour_c=F.expr(f"IF(coalesce(before, after) IS NULL, NULL, {middle})"),
             hour_margin=_DEVIATIONS * F.median(F.expr("abs(y - before)")).over(station),
             usual_margin=_DEVIATIONS * F.median(F.expr("abs(y - usual_c)")).over(station),
         ),
@@ -94,11 +82,21 @@ def _expectations(readings: DataFrame) -> DataFrame:
 
 def _compare(readings: DataFrame, hours: DataFrame) -> DataFrame:
     """Add `expected_c`, whether the reading is `warmer`, and its `surprise`: the distance in margins."""
-    timed = with_event_time(readings).select("seq", "city", *LEVEL_INPUTS, period_no(F.col("event_time"), HOUR).alias("hour"))
+    hour = period_no(F.col("event_time"), HOUR).alias("hour")
+    timed = with_event_time(readings).select("seq", "city", hour, *LEVEL_INPUTS)
     by_hour = hours.filter("hour_c IS NOT NULL").select("city", "hour", "hour_c", "hour_margin")
-    by_station = hours.select("city", "usual_c", "usual_margin").distinct()
-    joined = lookup_join(lookup_join(timed, by_hour, ["city", "hour"], "left"), by_station, ["city"], "left")
+    by_station = hours.select("city", "cell", "usual_c", "usual_margin").distinct()
+    joined = lookup_join(lookup_join(timed, by_station, ["city"], "left"), by_hour, ["city", "hour"], "left")
     expected = F.coalesce("hour_c", "usual_c")
     margin = F.greatest(F.coalesce("hour_margin", "usual_margin"), F.lit(_LEAST_MARGIN_C))
     error = measured("temperature_c") - expected
-    return joined.select(*timed.columns, *named(expected_c=expected, warmer=error > 0, surprise=F.abs(error) / margin))
+    comparison = named(expected_c=expected, warmer=error > 0, surprise=F.abs(error) / margin)
+    return joined.select(*timed.columns, "cell", *comparison)
+
+
+def _witnessed_jumps(compared: DataFrame, hours: DataFrame) -> DataFrame:
+    """The cells, hours and directions in which enough stations were surprised together for it to be weather."""
+    jumps = compared.filter("surprise > 1").groupBy(*_JUMP).agg(F.count_distinct("city").alias("witnesses"))
+    reporting = hours.groupBy("cell", "hour").agg(F.count("*").alias("reporting"))
+    enough = F.col("witnesses") >= F.greatest(F.lit(_WITNESSES), _WITNESS_SHARE * F.col("reporting"))
+    return materialize(jumps.join(reporting, ["cell", "hour"]).filter(enough).drop("reporting"))

@@ -13,12 +13,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.config import ADVISORY, ALERT_RULES, MAX_LAG, SEVERE, WARNING, AlertRules, Limits
-from skyledger.functions.alerts import alert_level, is_alerting, level_of_rank, level_rank
+from skyledger.functions.alerts import alert_rank, is_alerting, level_of_rank, level_rank
 from skyledger.functions.columns import named
 from skyledger.functions.times import MINUTE, micros, micros_between, parse_time, with_readable_time
 from skyledger.operators import cooldown, latch
 from skyledger.operators.enrich import with_city
 from skyledger.operators.ordered import Nearest, OrderedGroups, Span
+from skyledger.operators.skew import KeySizes
 
 # Each set of limits adds columns to the sorted rows, so many sets are replayed in several passes.
 _SETS_PER_PASS = 8
@@ -33,10 +34,13 @@ def episodes(classified: DataFrame) -> DataFrame:
     )
     # A run shares its last preceding normal reading with the normal reading that ends it.
     runs = OrderedGroups.plan(readings, ["city"], ["seq"]).running(
-        readings, after_normal=Nearest(F.when(~alerting, F.col("seq")), Span.BEFORE)
+        readings,
+        after_normal=Nearest(F.when(~alerting, F.col("seq")), Span.BEFORE),
+        follows_alert=Nearest(alerting, Span.BEFORE),
     )
     return (
-        runs.withColumn("event_time", parse_time())
+        runs.filter(alerting | F.col("follows_alert"))
+        .withColumn("event_time", parse_time())
         .groupBy("city", "after_normal")
         .agg(
             *named(
@@ -58,7 +62,7 @@ def time_in_level(classified: DataFrame, longest_hold: timedelta = MAX_LAG) -> D
     """Minutes per city and level. A reading's level holds until the next one, or until it turns stale."""
     readings = with_city(classified)
     timed = with_readable_time(readings).select("city", "seq", "event_time", "alert_level")
-    groups = OrderedGroups.plan(timed, ["city"], ["event_time", "seq"], sized_like=readings)
+    groups = OrderedGroups.plan(timed, ["city"], ["event_time", "seq"], KeySizes.measure(readings, ["city"]))
     followed = groups.running(timed, next_time=Nearest(F.col("event_time"), Span.AFTER))
     held = F.least(micros_between(F.col("event_time"), F.col("next_time")), F.lit(micros(longest_hold)))
     return followed.groupBy("city", "alert_level").agg(
@@ -78,9 +82,13 @@ def funnel(classified: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
     tagged = reduce(
         DataFrame.union, (rows.select(*keys, "city", F.lit(stage).alias("stage")) for stage, rows in stages.items())
     )
-    per_city = tagged.groupBy(*keys, "city").agg(*(F.count_if(F.col("stage") == stage).alias(stage) for stage in stages))
-    return per_city.groupBy(*keys).agg(
-        *named(candidates=F.sum("candidates"), cities=F.count("*"), logged=F.sum("logged"), notified=F.sum("notified"))
+    counts = {stage: F.count_if(F.col("stage") == stage) for stage in stages}
+    return (
+        tagged.groupBy(*keys, "city")
+        .agg(*named(**counts))
+        .groupBy(*keys)
+        .agg(F.count("*").alias("cities"), *(F.sum(stage).alias(stage) for stage in stages))
+        .select(*keys, "candidates", "cities", "logged", "notified")
     )
 
 
@@ -111,21 +119,17 @@ def backtest(classified: DataFrame, rule_sets: Mapping[int, AlertRules]) -> Data
 
 def _backtest_pass(readings: DataFrame, rule_sets: Mapping[int, AlertRules]) -> DataFrame:
     """Replay several sets as columns of the same rows, so that the readings are shuffled only once."""
-    columns = {set_id: f"level_{number}" for number, set_id in enumerate(rule_sets)}
-    levels = readings.select(
-        "city", "seq", level_rank().alias("usual_rank"),
-        *(alert_level(rule_sets[set_id]).alias(column) for set_id, column in columns.items()),
-    )
-    flagged = latch.flag_notifications(levels, {f"{column}_notifies": column for column in columns.values()})
+    columns = {set_id: f"rank_{number}" for number, set_id in enumerate(rule_sets)}
+    ranks = {column: alert_rank(rule_sets[set_id]) for set_id, column in columns.items()}
+    ranked = readings.select("city", "seq", *named(usual_rank=level_rank(), **ranks))
     outcomes = ", ".join(f"{set_id}L, {column}, {column}_notifies" for set_id, column in columns.items())
-    replayed = flagged.selectExpr(
-        "city", "usual_rank", f"stack({len(columns)}, {outcomes}) AS (set_id, alert_level, notifies)"
-    )
-    change = level_rank() - F.col("usual_rank")
-    counts = {"raised": change > 0, "lowered": change < 0, "notifications": F.col("notifies")}
-    per_city = replayed.groupBy("set_id", "alert_level", "city").agg(
-        F.count("*").alias("readings"), *(F.count_if(test).alias(name) for name, test in counts.items())
+    counts = {"raised": "rank > usual_rank", "lowered": "rank < usual_rank", "notifications": "notifies"}
+    per_city = (
+        latch.flag_notifications(ranked, list(ranks))
+        .selectExpr("city", "usual_rank", f"stack({len(columns)}, {outcomes}) AS (set_id, rank, notifies)")
+        .groupBy("set_id", "rank", "city")
+        .agg(F.count("*").alias("readings"), *(F.count_if(F.expr(test)).alias(name) for name, test in counts.items()))
     )
-    return per_city.groupBy("set_id", "alert_level").agg(
+    return per_city.groupBy("set_id", level_of_rank(F.col("rank")).alias("alert_level")).agg(
         *named(readings=F.sum("readings"), cities=F.count("*")), *(F.sum(name).alias(name) for name in counts)
     )

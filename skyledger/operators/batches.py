@@ -64,10 +64,8 @@ def kpi_timeline(classified: DataFrame) -> DataFrame:
     contain it. A span of n batches takes at most 2 log2(n) blocks, and most take one.
     """
     batches = _Batches(classified)
-    readings = with_city(classified).select(
-        "city", "batch_id", "seq",
-        *named(temperature=measured("temperature_c"), wind=measured("wind_speed_kmh"), alerting=is_alerting()),
-    )
+    figures = named(temperature=measured("temperature_c"), wind=measured("wind_speed_kmh"), alerting=is_alerting())
+    readings = with_city(classified).select("city", "batch_id", "seq", *figures)
     covers = (
         batches.spans(readings)
         .filter("next_no > batch_no")
@@ -88,10 +86,10 @@ def kpi_timeline(classified: DataFrame) -> DataFrame:
             alerts=F.count_if("alerting"),
         )
     )
-    heights = f"explode(sequence(0, {batches.count.bit_length()})) AS height"
-    containing = batches.table.selectExpr("batch_id", "batch_no", heights).withColumn("block", F.expr("shiftright(batch_no, height)"))
     return (
-        containing.join(blocks, ["height", "block"], "left")
+        batches.table.withColumn("height", F.expr(f"explode(sequence(0, {batches.count.bit_length()}))"))
+        .withColumn("block", F.expr("shiftright(batch_no, height)"))
+        .join(blocks, ["height", "block"], "left")
         .groupBy("batch_id")
         .agg(
             *named(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.config import ALERT_RULES, REQUIRED_FIELDS, AlertRules
 from skyledger.functions.alerts import alert_level, alert_message, weather_description
 from skyledger.functions.times import utc_wall_clock, with_event_time
-from skyledger.functions.zones import abbreviations, java_zone
+from skyledger.functions.zones import abbreviations
 from skyledger.operators.stations import Register
 from skyledger.schemas import MEMBER_NAMES
 
@@ -51,29 +51,25 @@ def localize(readings: DataFrame, register: Register, spread_by: Sequence[str] =
     Cities that are unlisted or have no zone use UTC. If the time is unreadable or the zone doesn't
     exist, `local_timestamp` is `time_text` unchanged.
     """
-    zone, time = F.col("zone_name"), F.col("event_time")
-    clock_zone = F.when(zone.isin(list(register.zones)), java_zone(zone)).alias("_clock_zone")
-    clocked = (
-        register.attach(with_event_time(readings), zone, clock_zone, spread_by=spread_by)
-        .withColumns(
-            {
-                "zone_name": F.coalesce(zone, F.lit(DEFAULT_ZONE)),
-                "_clock_zone": F.when(zone.isNull(), DEFAULT_ZONE).otherwise(F.col("_clock_zone")),
-                "_utc": utc_wall_clock(time),
-            }
-        )
-        .withColumn("_local", F.convert_timezone(F.lit("UTC"), F.col("_clock_zone"), "_utc"))
+    zoned = register.attach(
+        with_event_time(readings), "zone_name", register.clock_zone().alias("_clock"), spread_by=spread_by
+    )
+    shifted = zoned.withColumns(
+        {
+            "zone_name": F.expr(f"coalesce(zone_name, '{DEFAULT_ZONE}')"),
+            "_local": F.expr("IF(zone_name IS NULL, event_time, from_utc_timestamp(event_time, _clock))"),
+        }
     )
     names = _abbreviation_table(register)
     in_use = F.expr(
-        "zone_name = named_zone AND timestampdiff(SECOND, _utc, _local) = utc_offset"
+        "zone_name = named_zone AND unix_seconds(_local) - unix_seconds(event_time) = utc_offset"
         " AND unix_seconds(event_time) >= used_from AND unix_seconds(event_time) < used_until"
     )
-    printed = F.concat_ws(" ", F.col("_local").cast("string"), "abbreviation")
+    printed = F.concat_ws(" ", utc_wall_clock(F.col("_local")).cast("string"), "abbreviation")
     return (
-        clocked.join(F.broadcast(names), in_use, "left")
+        shifted.join(F.broadcast(names), in_use, "left")
         .withColumn("local_timestamp", F.when(F.isnull("_local"), F.col("time_text")).otherwise(printed))
-        .drop("_clock_zone", "_utc", "_local", *names.columns)
+        .drop("_clock", "_local", *names.columns)
     )
 
 

@@ -29,12 +29,11 @@ def _percentiles(value: Column, quantiles: Mapping[str, float]) -> Column:
 def measure_percentiles(readings: DataFrame) -> DataFrame:
     """The number of values and the 5th, 50th, 95th and 99th percentile per country and alerting measure."""
     quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95, "p99": 0.99}
-    summaries = readings.groupBy("country").agg(
-        *(
-            F.struct(*named(value_count=F.count(measured(name)), at=_percentiles(measured(name), quantiles))).alias(name)
-            for name in ALERTING_MEASURES
-        )
-    )
+
+    def summary(value: Column) -> Column:
+        return F.struct(*named(value_count=F.count(value), at=_percentiles(value, quantiles)))
+
+    summaries = readings.groupBy("country").agg(*(summary(measured(name)).alias(name) for name in ALERTING_MEASURES))
     return (
         summaries.unpivot("country", list(ALERTING_MEASURES), "measure", "summary")
         .select("country", "measure", "summary.value_count", "summary.at.*")

@@ -1,4 +1,4 @@
-"""The health of each city's feed: outages, late arrivals and frozen sensors."""
+"""The health of each city's feed: outages, late arrivals, frozen sensors and moved stations."""
 
 from __future__ import annotations
 
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.config import OUTAGE_GAP
 from skyledger.functions.columns import named
+from skyledger.functions.geo import great_circle_km, on_the_globe
 from skyledger.functions.measures import measured
 from skyledger.functions.times import (
     MINUTE,
@@ -21,6 +22,8 @@ from skyledger.functions.times import (
 )
 from skyledger.operators.enrich import with_city
 from skyledger.operators.ordered import Nearest, OrderedGroups, Span
+from skyledger.operators.skew import KeySizes
+from skyledger.operators.stations import Register
 
 
 def activity_spans(rows: DataFrame, time: str, gap: timedelta = OUTAGE_GAP) -> DataFrame:
@@ -58,7 +61,8 @@ def outages(readings: DataFrame, gap: timedelta = OUTAGE_GAP) -> DataFrame:
     return (
         _with_pauses(spans)
         .filter(F.col("pause") > micros(gap))
-        .selectExpr("city", "paused_at AS gap_start", "session_start AS gap_end", f"pause / {micros(MINUTE)} AS gap_minutes")
+        .withColumn("gap_minutes", F.col("pause") / micros(MINUTE))
+        .selectExpr("city", "paused_at AS gap_start", "session_start AS gap_end", "gap_minutes")
     )
 
 
@@ -88,8 +92,10 @@ def temperature_runs(readings: DataFrame) -> DataFrame:
     usable = with_city(readings).filter(measured("temperature_c").isNotNull())
     time, temperature = F.col("event_time"), F.col("temperature_c")
     timed = with_readable_time(usable).select("city", "seq", time, temperature)
-    groups = OrderedGroups.plan(timed, ["city"], ["event_time", "seq"], sized_like=usable)
-    stepped = groups.running(timed, last_time=Nearest(time, Span.BEFORE), last_value=Nearest(temperature, Span.BEFORE))
+    groups = OrderedGroups.plan(timed, ["city"], ["event_time", "seq"], KeySizes.measure(usable, ["city"]))
+    stepped = groups.running(
+        groups.sliced(timed), last_time=Nearest(time, Span.BEFORE), last_value=Nearest(temperature, Span.BEFORE)
+    )
     starts_run = ~temperature.eqNullSafe(F.col("last_value"))
     runs = groups.running(stepped, first_seq=Nearest(F.when(starts_run, F.col("seq")), Span.UP_TO))
     return runs.groupBy("city", "first_seq").agg(
@@ -106,4 +112,26 @@ def temperature_runs(readings: DataFrame) -> DataFrame:
 def stuck_runs(readings: DataFrame, shortest: timedelta = timedelta(hours=2), fewest_times: int = 6) -> DataFrame:
     """The runs of one temperature that are long enough, and were reported often enough, to be a frozen feed."""
     lasted = micros_between(F.col("started_at"), F.col("ended_at"))
-    return temperature_runs(readings).filter((F.col("times") >= fewest_times) & (lasted >= micros(shortest))).drop("times")
+    is_frozen = (F.col("times") >= fewest_times) & (lasted >= micros(shortest))
+    return temperature_runs(readings).filter(is_frozen).drop("times")
+
+
+def displaced_stations(readings: DataFrame, register: Register, tolerance_km: float = 1.0) -> DataFrame:
+    """The stations with readings from further than the tolerance from where the register has them."""
+    listed = named(**{f"listed_{name}": F.when(on_the_globe(), F.col(name)) for name in ("latitude", "longitude")})
+    distance = great_circle_km(*map(F.col, ("latitude", "longitude", "listed_latitude", "listed_longitude")))
+    away = F.col("distance_km") > tolerance_km
+    return (
+        register.attach(readings.filter(on_the_globe()), *listed, how="inner")
+        .withColumn("distance_km", distance)
+        .groupBy("city")
+        .agg(
+            *named(
+                displaced_readings=F.count_if(away),
+                first_seq=F.min(F.when(away, F.col("seq"))),
+                farthest_km=F.max("distance_km"),
+                still_displaced=F.max_by(away, "seq"),
+            )
+        )
+        .filter("displaced_readings > 0")
+    )

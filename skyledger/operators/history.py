@@ -11,13 +11,10 @@ from pyspark.sql import functions as F
 from skyledger.config import DEFAULT_HISTORY_HOURS, MAX_HISTORY_HOURS
 from skyledger.functions.times import instant, with_event_time, with_readable_time
 from skyledger.operators.enrich import with_city
-from skyledger.schemas import HISTORY_READING
+from skyledger.schemas import ASSESSMENT, MEASURES, PLACE
 
 # History as the dashboard shows and exports it, with the parsed time in place of the text.
-WINDOW_ROW = {
-    "seq": "bigint",
-    **dict(("parsed_time", "timestamp") if name == "time_text" else (name, kind) for name, kind in HISTORY_READING.items()),
-}
+WINDOW_ROW = {"seq": "bigint", **PLACE, "parsed_time": "timestamp", **MEASURES, **ASSESSMENT}
 
 
 def window_start(now: datetime, hours: int) -> datetime:

@@ -36,7 +36,8 @@ def _pages(rows: DataFrame, keys: Sequence[str], number: str, heading: Column, l
 
 def join_pages(pages: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
     """Put each digest's pages together into one `body`."""
-    return pages.groupBy(*keys).agg(*totals, F.when(F.count("body") > 0, _in_order("page_no", F.col("body"))).alias("body"))
+    body = F.when(F.count("body") > 0, _in_order("page_no", F.col("body")))
+    return pages.groupBy(*keys).agg(*totals, body.alias("body"))
 
 
 def _issue_pages(issues: DataFrame) -> DataFrame:
@@ -48,12 +49,13 @@ def _issue_pages(issues: DataFrame) -> DataFrame:
 
 def issue_digests(issues: DataFrame, readings: DataFrame) -> DataFrame:
     """One whole digest per batch and severity, and a `passed` row for each batch without issues."""
-    digests = join_pages(_issue_pages(issues), ["batch_id", "severity"], F.sum("lines").alias("lines"))
+    digests = join_pages(_issue_pages(issues), ["batch_id", "severity"], F.sum("lines").alias("issue_count"))
     return (
         readings.select("batch_id")
         .distinct()
         .join(digests, "batch_id", "left")
-        .selectExpr("batch_id", "coalesce(severity, 'passed') AS severity", "coalesce(lines, 0) AS issue_count", "body AS digest")
+        .fillna({"severity": "passed", "issue_count": 0})
+        .withColumnRenamed("body", "digest")
     )
 
 
@@ -90,6 +92,8 @@ def failure_incidents(job_failures: DataFrame) -> DataFrame:
     return as_incidents(job_failures, F.lit(FAILURE), F.col("failure_id"), F.col("error_text"), F.col("batch_id"))
 
 
-def single_incident(spark: SparkSession, kind: str, source_id: int, body: str, batch_id: int | None = None) -> DataFrame:
+def single_incident(
+    spark: SparkSession, kind: str, source_id: int, body: str, batch_id: int | None = None
+) -> DataFrame:
     """An incident that a job raises itself."""
     return as_incidents(spark.range(1, numPartitions=1), F.lit(kind), F.lit(source_id), F.lit(body), F.lit(batch_id))

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.config import MAX_LAG
+from skyledger.functions.columns import named
 from skyledger.functions.geo import great_circle_km, on_the_globe, space_position
 from skyledger.functions.measures import measured
 from skyledger.functions.times import with_readable_time
@@ -30,8 +31,8 @@ def nearest_fresh(
     """For each stale city, the nearest fresh one within the radius and its temperature, or nulls."""
     cities = materialize(
         with_readable_time(current.filter(on_the_globe()))
-        .select("city", "latitude", "longitude", measured("temperature_c").alias("temperature_c"), is_stale(now, max_lag).alias("stale"))
-        .withColumns(space_position())
+        .withColumns({"temperature_c": measured("temperature_c"), "stale": is_stale(now, max_lag), **space_position()})
+        .select("city", "latitude", "longitude", "temperature_c", "stale", *_AXES)
     )
     stale = cities.filter("stale").select("city", "latitude", "longitude", *_AXES)
     # Of fresh cities at one spot only the first by name can win.
@@ -74,8 +75,9 @@ def _shortlist(seekers: DataFrame, targets: DataFrame, radius_km: float) -> Data
     # No table of cubes is larger than the targets that fill them.
     size_bytes = 2 * measure_bytes(targets)
     bounds = [F.expr(f"{end}({axis}) AS {end}_{axis}") for axis in _AXES for end in ("min", "max")]
+    contents = [F.count("*").alias("points"), *bounds]
     for depth in range(1, _DEEPEST + 1):
-        boxes = targets.groupBy(cube(depth - 1).alias("cube"), cube(depth).alias("part")).agg(F.count("*").alias("points"), *bounds)
+        boxes = targets.groupBy(*named(cube=cube(depth - 1), part=cube(depth))).agg(*contents)
         parts = lookup_join(frontier, boxes, ["cube"], spread_by=["city"], lookup_bytes=size_bytes)
         kept = materialize(_promising(parts, radius_km).selectExpr(*seekers.columns, "part AS cube", "points"))
         frontier = kept.drop("points")

@@ -15,7 +15,8 @@ from enum import Enum, auto
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.operators.skew import hot_key_slice_rows, key_hash
+from skyledger.functions.columns import named
+from skyledger.operators.skew import KeySizes, key_hash
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -105,21 +106,21 @@ class OrderedGroups:
 
     @classmethod
     def plan(
-        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sized_like: DataFrame | None = None
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: KeySizes | None = None
     ) -> OrderedGroups:
         """Measure the groups and choose where to cut the hot ones. No keys means one group of all rows.
 
         A row starts a new slice if its hash is a multiple of the slice size. That follows the data's own
         density, ties and outliers included, and gives the same slices when lost tasks run again.
-        `sized_like` is measured in place of `rows`: a superset of them that is cheaper to read.
+        Passing `sizes` saves the measuring. Those of coarser keys or of more rows will do.
         """
         whole = cls(tuple(keys), tuple(order))
-        slice_rows = hot_key_slice_rows(rows if sized_like is None else sized_like, keys)
-        if slice_rows is None:
+        sizes = sizes or KeySizes.measure(rows, keys)
+        if not sizes.any_hot:
             return whole
         position = F.struct(key_hash(keys).alias("_key"), *order)
         cuts = (
-            rows.filter(F.pmod(F.xxhash64(*keys, *order), slice_rows) == 0)
+            rows.filter(F.pmod(F.xxhash64(*keys, *order), sizes.slice_rows) == 0)
             .groupBy(key_hash(keys).alias("_key"))
             .agg(F.collect_set(position).alias("cuts"))
             .filter(F.size("cuts") > 1)
@@ -134,27 +135,30 @@ class OrderedGroups:
         slice_no = _count_at_or_below(sorted_cuts, count, position)
         return cls(whole.keys, whole.order, key_hash(keys).isin(hot_keys), slice_no)
 
+    def sliced(self, rows: DataFrame) -> DataFrame:
+        """Add `_slice` if groups are split. Doing so first lets several `running` calls share one shuffle."""
+        if self.slice_no is None or "_slice" in rows.columns:
+            return rows
+        return rows.withColumn("_slice", F.when(self.is_hot, self.slice_no).otherwise(0))
+
     def running(self, rows: DataFrame, **aggregates: Running) -> DataFrame:
         """Add one column for each named aggregate."""
+        keys = self.keys if self.slice_no is None else (*self.keys, "_slice")
+        results = {name: each.over(each.value, each.span.window(keys, self.order)) for name, each in aggregates.items()}
         if self.slice_no is None:
-            return rows.withColumns(
-                {name: each.over(each.value, each.span.window(self.keys, self.order)) for name, each in aggregates.items()}
-            )
-        slice_keys = (*self.keys, "_slice")
-        sliced = rows.withColumn("_slice", F.when(self.is_hot, self.slice_no).otherwise(0))
-        results = {}
+            return rows.withColumns(results)
         for name, each in aggregates.items():
-            own = each.over(each.value, each.span.window(slice_keys, self.order))
-            carried = F.col(f"_carried_{name}")
+            own, carried = results[name], F.col(f"_carried_{name}")
             results[name] = F.coalesce(carried, own) if each.span is Span.WHOLE else each.combine(own, carried)
+        sliced = self.sliced(rows)
         # One row per slice of a hot group, so its size is bounded by `skew.MAX_SLICES`.
         carry = self._carry(sliced.filter(self.is_hot), aggregates)
-        joined = sliced.join(F.broadcast(carry), F.struct(*slice_keys) == F.col("_carried_to"), "left")
-        return joined.withColumns(results).drop("_slice", *carry.columns)
+        joined = sliced.join(F.broadcast(carry), F.struct(*keys) == F.col("_carried_to"), "left")
+        return joined.select(*rows.columns, *named(**results))
 
     def _carry(self, hot_rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:
         """For each slice, the aggregates of the other slices in its span (all slices for WHOLE)."""
-        position = F.struct(*self.order)
+        position = F.struct(*self.order) if len(self.order) > 1 else F.col(self.order[0])
         slices = hot_rows.groupBy(*self.keys, "_slice").agg(
             *(each.of_slice(position).alias(name) for name, each in aggregates.items())
         )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from skyledger.config import MARKER_COLORS
 from skyledger.functions.alerts import is_alerting, level_of_rank, level_rank
-from skyledger.functions.columns import lookup, named, text
+from skyledger.functions.columns import lookup, named, row_count, text
 from skyledger.functions.geo import on_the_globe
 from skyledger.functions.measures import DASH, label, measured
 from skyledger.operators.ordered import numbered
@@ -26,9 +26,9 @@ def _decimal_mean(value: Column) -> Column:
     return F.when(F.max(F.abs(value)) < _DECIMAL_LIMIT, exact).otherwise(F.round(F.avg(value), 1))
 
 
-def headline(current: DataFrame) -> DataFrame:
-    """One row: the number of cities, their mean temperature and top wind, and how many aren't normal."""
-    return current.agg(
+def headline(current: DataFrame, history: DataFrame) -> DataFrame:
+    """One row: the cities, their mean temperature and top wind, how many aren't normal, and history's size."""
+    figures = current.agg(
         *named(
             city_count=F.count("*"),
             avg_temp_c=_decimal_mean(measured("temperature_c")),
@@ -36,6 +36,7 @@ def headline(current: DataFrame) -> DataFrame:
             active_alerts=F.count_if(is_alerting()),
         )
     )
+    return figures.withColumn("data_points", row_count(history))
 
 
 def _unit_stays(column: str, unit: str) -> Column:

@@ -93,3 +93,16 @@ def tally(polls: DataFrame, poll_lists: DataFrame) -> DataFrame:
     """Each poll's status, its `total` records and how many of them can be `published`."""
     records = _pair_with_cities(polls, poll_lists, "left")
     return records.groupBy(*_POLL).agg(*named(published=F.count_if(missing_field().isNull()), total=F.count("city")))
+
+
+def list_reliability(tallies: DataFrame) -> DataFrame:
+    """Per poll list: its polls, how many failed, the share of records published, and its last good poll."""
+    ok = F.col("status") == OK
+    return tallies.groupBy("list_id").agg(
+        *named(
+            polls=F.count("*"),
+            failed_polls=F.count_if(~ok),
+            published_share=F.try_divide(F.sum("published"), F.sum("total")),
+            last_ok_at=F.max(F.when(ok, F.col("fetched_at"))),
+        )
+    )

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -22,11 +23,24 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
 
 
-def hot_key_slice_rows(rows: DataFrame, keys: Sequence[str]) -> int | None:
-    """The size of the slices that hot keys should be split into, or None if no key is hot."""
-    largest, total = rows.groupBy(key_hash(keys)).count().agg(F.max("count"), F.sum("count")).first()
-    slice_rows = max(SLICE_ROWS.get(rows.sparkSession), (total or 0) // MAX_SLICES)
-    return slice_rows if (largest or 0) > _TOLERANCE * slice_rows else None
+@dataclass(frozen=True)
+class KeySizes:
+    """The rows of the largest key, and the size of the slices that hot keys should be split into."""
+
+    largest: int
+    slice_rows: int
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> KeySizes:
+        if keys:
+            largest, total = rows.groupBy(key_hash(keys)).count().selectExpr("max(count)", "sum(count)").first()
+        else:
+            largest = total = rows.count()
+        return cls(largest or 0, max(SLICE_ROWS.get(rows.sparkSession), (total or 0) // MAX_SLICES))
+
+    @property
+    def any_hot(self) -> bool:
+        return self.largest > _TOLERANCE * self.slice_rows
 
 
 def total_bytes(rows: DataFrame) -> Column:
@@ -63,13 +77,12 @@ def lookup_join(
     keys = list(keys)
     if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
-    slice_rows = None if facts.isStreaming else hot_key_slice_rows(facts, keys)
-    if slice_rows is None:
+    if facts.isStreaming or not (sizes := KeySizes.measure(facts, keys)).any_hot:
         return facts.join(lookup, keys, how)
 
     hot_keys = materialize(
         facts.groupBy(key_hash(keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / slice_rows).alias("_salts"))
+        .agg(F.ceil(F.count("*") / sizes.slice_rows).alias("_salts"))
         .filter(F.col("_salts") > 1)
     )
 

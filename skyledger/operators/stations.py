@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.functions.zones import is_iana_zone
+from skyledger.functions.zones import is_iana_zone, java_zone
 from skyledger.operators.skew import lookup_join, total_bytes
 
 
@@ -32,6 +32,11 @@ class Register:
         ).first()
         return cls(stations, count, size_bytes, tuple(sorted(zones)))
 
+    def clock_zone(self) -> Column:
+        """A station's zone as Spark's time functions name it; null if it has none or that doesn't exist."""
+        name = F.col("zone_name")
+        return F.when(name.isin(list(self.zones)), java_zone(name))
+
     def attach(
         self, rows: DataFrame, *columns: Column | str, how: str = "left", spread_by: Sequence[str] = ("seq",)
     ) -> DataFrame:

@@ -35,7 +35,9 @@ def weather_systems(classified: DataFrame) -> DataFrame:
     """One row per connected set of nodes, of an hour by half a degree, that hold warning or severe readings."""
     warnings = with_city(classified).filter(on_the_globe() & F.col("alert_level").isin(*NOTIFYING_LEVELS))
     node = named(
-        hour=period_no(F.col("event_time"), HOUR), row=F.expr("floor(2 * latitude)"), col=F.expr(_wrapped("floor(2 * longitude)"))
+        hour=period_no(F.col("event_time"), HOUR),
+        row=F.expr("floor(2 * latitude)"),
+        col=F.expr(_wrapped("floor(2 * longitude)")),
     )
     visits = materialize(
         with_readable_time(warnings)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 from skyledger.functions.alerts import ALERTING_MEASURES, level_of_rank, level_rank
 from skyledger.functions.columns import named
 from skyledger.functions.measures import measured
-from skyledger.functions.times import HOUR, floor_time, micros, period_no, utc_wall_clock, with_readable_time
-from skyledger.functions.zones import java_zone
+from skyledger.functions.times import HOUR, floor_time, micros, period_no, utc_date, with_readable_time
 from skyledger.operators.enrich import DEFAULT_ZONE, with_city
 from skyledger.operators.ordered import Max, OrderedGroups, Span, Sum
+from skyledger.operators.skew import KeySizes
 from skyledger.operators.stations import Register
 
 
@@ -40,12 +40,10 @@ def local_days(classified: DataFrame, register: Register) -> DataFrame:
         .groupBy("city", "event_time")
         .agg(*(F.max_by(value, "seq").alias(name) for name, value in values.items()))
     )
-    name = F.col("zone_name")
-    zone = F.when(name.isin(list(register.zones)), java_zone(name)).alias("zone")
-    local = F.convert_timezone(F.lit("UTC"), F.coalesce("zone", F.lit(DEFAULT_ZONE)), utc_wall_clock(F.col("event_time")))
+    local = F.from_utc_timestamp("event_time", F.coalesce("zone", F.lit(DEFAULT_ZONE)))
     return (
-        register.attach(readings, zone, spread_by=["event_time"])
-        .groupBy("city", local.cast("date").alias("local_date"))
+        register.attach(readings, register.clock_zone().alias("zone"), spread_by=["event_time"])
+        .groupBy("city", utc_date(local).alias("local_date"))
         .agg(
             *named(
                 readings=F.count("*"),
@@ -75,9 +73,8 @@ def extreme_cities(recent_history: DataFrame, stations: DataFrame, top: int = 5)
     return (
         by_measure.withColumn("rank_no", rank)
         .filter(F.col("rank_no") <= top)
-        .selectExpr(
-            "country", "measure", "rank_no", "city", "peak.value AS peak_value", "timestamp_micros(-peak.earliness) AS peak_time"
-        )
+        .withColumn("peak_time", F.timestamp_micros(-F.col("peak.earliness")))
+        .selectExpr("country", "measure", "rank_no", "city", "peak.value AS peak_value", "peak_time")
     )
 
 
@@ -119,7 +116,8 @@ def trailing(readings: DataFrame, span: timedelta = HOUR) -> DataFrame:
         parts[f"{part}_sum"] = Sum(temperature, side)
         parts[f"{part}_count"] = Sum(temperature.isNotNull().cast("int"), side)
         parts[f"{part}_wind"] = Max(F.when(applies, F.col("wind")), side)
-    groups = OrderedGroups.plan(entries, ["city", "block"], ["offset", "role", "seq"])
+    sizes = KeySizes.measure(readings, ["city"])
+    groups = OrderedGroups.plan(entries, ["city", "block"], ["offset", "role", "seq"], sizes)
     return (
         groups.running(entries, **parts)
         .filter(probe)
@@ -137,17 +135,13 @@ def trailing(readings: DataFrame, span: timedelta = HOUR) -> DataFrame:
 def hourly_medians(readings: DataFrame, *averaged: str) -> DataFrame:
     """The exact median temperature `y` of each city in each UTC `hour`, numbered from 1970.
 
-    Columns named in `averaged` are averaged over the one or two middle readings.
+    It is found by rank, so no hour is held in memory. Columns named in `averaged` are averaged over the
+    one or two middle readings.
     """
     usable = with_city(readings).filter(measured("temperature_c").isNotNull())
     hour = period_no(F.col("event_time"), HOUR).alias("hour")
-    values = with_readable_time(usable).select("city", hour, "temperature_c", "seq", *averaged)
-    return median_per_group(values, ["city", "hour"], "temperature_c", "seq", *averaged).withColumnRenamed("temperature_c", "y")
-
-
-def median_per_group(rows: DataFrame, keys: list[str], value: str, tiebreak: str, *averaged: str) -> DataFrame:
-    """The exact median of a column without nulls, found by rank so that no group is held in memory."""
-    groups = OrderedGroups.plan(rows, keys, [value, tiebreak])
-    ranked = groups.running(rows, _rank=Sum(F.lit(1), Span.UP_TO), _size=Sum(F.lit(1), Span.WHOLE))
-    middle = ranked.filter("abs(2 * _rank - _size - 1) <= 1")
-    return middle.groupBy(*keys).agg(*(F.avg(name).alias(name) for name in (value, *averaged)))
+    values = with_readable_time(usable).select("city", hour, F.col("temperature_c").alias("y"), "seq", *averaged)
+    groups = OrderedGroups.plan(values, ["city", "hour"], ["y", "seq"], KeySizes.measure(usable, ["city"]))
+    ranked = groups.running(values, rank=Sum(F.lit(1), Span.UP_TO), size=Sum(F.lit(1), Span.WHOLE))
+    middle = ranked.filter("abs(2 * rank - size - 1) <= 1")
+    return middle.groupBy("city", "hour").agg(*(F.avg(name).alias(name) for name in ("y", *averaged)))

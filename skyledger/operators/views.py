@@ -29,7 +29,8 @@ def split_city_filter(typed: str | None) -> tuple[str, ...]:
 def _filter_entries() -> Column:
     """`split_city_filter` for the `cities_text` column."""
     entries = F.split(F.coalesce("cities_text", F.lit("")), ",")
-    return F.array_remove(F.array_distinct(F.transform(entries, lambda entry: F.regexp_replace(entry, _PADDING, ""))), "")
+    trimmed = F.transform(entries, lambda entry: F.regexp_replace(entry, _PADDING, ""))
+    return F.array_remove(F.array_distinct(trimmed), "")
 
 
 def _controls(views: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from skyledger.functions.times import DAY
 from skyledger.models import apparent, bias, clusters, faults, forecast, onset
 from skyledger.operators import batches, estimates, history, messages, trends
 from skyledger.plans import sql_terms as sql
-from skyledger.plans.inputs import AS_OF, classified, observations, station_register
+from skyledger.plans.inputs import AS_OF, classified, observations, station_register, topic_messages
 from skyledger.sources.landed import read_landed
 
 _LAST_DAY = f"(SELECT * FROM {sql.READINGS} WHERE event_time >= {sql.NOW} - INTERVAL 24 HOUR)"
@@ -48,7 +48,7 @@ GROUP BY batch_id"""
 
 def local_day_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's weather per local calendar day, so that daily figures outlive the 24-hour history."""
-    return trends.local_days(classified(spark, data_dir), station_register(spark, data_dir))
+    return trends.local_days(classified(spark, data_dir, spread=True), station_register(spark, data_dir))
 
 
 LOCAL_DAYS_SQL = f"""
@@ -78,7 +78,7 @@ JOIN stations USING (city) QUALIFY rank_no <= 5"""
 
 def rolling_hour_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading with its city's mean temperature and peak wind of the trailing hour."""
-    return trends.trailing(observations(spark, data_dir))
+    return trends.trailing(observations(spark, data_dir, spread=True))
 
 
 TRAILING_HOUR_SQL = f"""
@@ -89,13 +89,13 @@ WINDOW last_hour AS (PARTITION BY city ORDER BY epoch_us(event_time) RANGE 35999
 
 
 def approx_measure_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated percentiles of each alerting measure per country, to judge whether the limits suit it."""
+    """Estimated percentiles of each alerting measure per country, to see whether the limits suit it."""
     return estimates.measure_percentiles(observations(spark, data_dir))
 
 
 def approx_delivery_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimated percentiles, hour by hour, of the time that readings take from their fetch to the topic."""
-    return estimates.delivery_delays(messages.accepted(messages.decode(read_landed(spark, data_dir, "topic_messages"))))
+    return estimates.delivery_delays(messages.accepted(messages.decode(topic_messages(spark, data_dir))))
 
 
 def approx_reporting_cities(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -130,4 +130,4 @@ def alert_onset_risk(spark: SparkSession, data_dir: str, now: datetime = AS_OF)
 
 def impute_apparent_temperature(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Feels-like temperatures estimated from temperature, humidity and wind, with the last day held out."""
-    return apparent.impute_apparent(observations(spark, data_dir), now - DAY)
+    return apparent.impute_apparent(observations(spark, data_dir, spread=True), now - DAY)

@@ -212,3 +212,17 @@ FROM (SELECT *, row_number() OVER (PARTITION BY city ORDER BY event_time, seq)
           - row_number() OVER (PARTITION BY city, t ORDER BY event_time, seq) AS run
       FROM {sql.TIMED_READINGS} WHERE t IS NOT NULL)
 GROUP BY city, t, run HAVING count(DISTINCT event_time) >= 6 AND ended_at >= started_at + INTERVAL 2 HOUR"""
+
+
+def displaced_stations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Stations that report from over a kilometre off their listed place, so that the register can be corrected."""
+    return feeds.displaced_stations(observations(spark, data_dir), station_register(spark, data_dir))
+
+
+DISPLACED_STATIONS_SQL = f"""
+SELECT city, count(*) FILTER (km > 1) AS displaced_readings, min(seq) FILTER (km > 1) AS first_seq,
+    max(km) AS farthest_km, last(km > 1 ORDER BY seq) AS still_displaced
+FROM (SELECT city, seq, {sql.distance_km("seen", "listed")} AS km
+      FROM (FROM observations WHERE {sql.ON_THE_GLOBE}) seen
+      JOIN (FROM stations WHERE {sql.ON_THE_GLOBE}) listed USING (city))
+GROUP BY city HAVING displaced_readings > 0"""

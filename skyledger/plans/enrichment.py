@@ -36,7 +36,7 @@ ALERT_MESSAGES_SQL = f"SELECT seq, alert_message FROM {sql.READINGS}"
 
 def localize_timestamps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each reading's time in its city's zone, with the abbreviation in force at that instant."""
-    localized = localize(observations(spark, data_dir), station_register(spark, data_dir))
+    localized = localize(observations(spark, data_dir, spread=True), station_register(spark, data_dir))
     return localized.select("seq", "zone_name", "local_timestamp")
 
 
@@ -45,7 +45,7 @@ LOCAL_TIMESTAMPS_SQL = f"SELECT seq, zone_name, local_timestamp FROM {sql.locali
 
 def enrich_observations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every reading that has a city, with its local time, description, alert level and alert message."""
-    enriched = enrich(with_city(observations(spark, data_dir)), station_register(spark, data_dir))
+    enriched = enrich(with_city(observations(spark, data_dir, spread=True)), station_register(spark, data_dir))
     return enriched.select("seq", *ENRICHED_READING)
 
 

@@ -10,7 +10,7 @@ from skyledger.jobs.producer import produce
 from skyledger.operators import messages, responses
 from skyledger.operators.enrich import missing_field
 from skyledger.plans import sql_terms as sql
-from skyledger.plans.inputs import new_store, observations, station_register
+from skyledger.plans.inputs import new_store, observations, station_register, topic_messages
 from skyledger.runtime import materialize, scratch_folder
 from skyledger.schemas import MEASURES, READING
 from skyledger.sources.landed import read_landed
@@ -42,7 +42,7 @@ def _utc_text_sql(time: str) -> str:
 
 
 def _responses_and_lists(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    return read_landed(spark, data_dir, "provider_responses"), read_landed(spark, data_dir, "poll_lists")
+    return read_landed(spark, data_dir, "provider_responses", spread=True), read_landed(spark, data_dir, "poll_lists")
 
 
 def flatten_provider_responses(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -72,6 +72,17 @@ FROM {_POLLS} LEFT JOIN ({FLATTENED_RESPONSES_SQL}) USING (response_id)
 GROUP BY ALL"""
 
 
+def poll_list_reliability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well the provider serves each poll list, to find lists that keep failing or coming back incomplete."""
+    return responses.list_reliability(poll_publish_tally(spark, data_dir))
+
+
+LIST_RELIABILITY_SQL = f"""
+SELECT list_id, count(*) AS polls, count(*) FILTER (status != 'ok') AS failed_polls,
+    sum(published) / nullif(sum(total), 0) AS published_share, max(fetched_at) FILTER (status = 'ok') AS last_ok_at
+FROM ({POLL_TALLY_SQL}) GROUP BY list_id"""
+
+
 def producer_publish_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the producer into a new topic, and return its messages as a consumer would decode them."""
     topic = FolderTopic(spark, scratch_folder(spark, "topic"))
@@ -117,7 +128,7 @@ def encode_keyed_messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def decode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message's status and typed fields. Those that aren't accepted also go to a quarantine."""
-    decoded = materialize(messages.decode(read_landed(spark, data_dir, "topic_messages")))
+    decoded = materialize(messages.decode(topic_messages(spark, data_dir)))
     new_store(spark).load({QUARANTINE: messages.rejected(decoded)})
     return decoded.select("seq", "status", *READING)
 
@@ -130,7 +141,7 @@ FROM {sql.DECODED}"""
 
 def message_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Schema drift on the topic: which members messages carry, with which JSON types, and since when."""
-    return messages.audit_members(read_landed(spark, data_dir, "topic_messages"))
+    return messages.audit_members(topic_messages(spark, data_dir))
 
 
 MEMBER_AUDIT_SQL = f"""

@@ -22,12 +22,16 @@ from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger
 AS_OF = datetime(2024, 11, 1, tzinfo=timezone.utc)
 
 
-def observations(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_landed(spark, data_dir, "observations")
+def observations(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return read_landed(spark, data_dir, "observations", spread)
 
 
-def classified(spark: SparkSession, data_dir: str) -> DataFrame:
-    return classify(observations(spark, data_dir))
+def classified(spark: SparkSession, data_dir: str, spread: bool = False) -> DataFrame:
+    return classify(observations(spark, data_dir, spread))
+
+
+def topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_landed(spark, data_dir, "topic_messages", spread=True)
 
 
 def current_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +60,7 @@ def replay(
     """
     store, inbox = new_store(spark), Inbox(spark, scratch_folder(spark, table), LANDED_TABLES[table])
     stream = inbox.stream()
-    for rows in in_arrival_order(read_landed(spark, data_dir, table), deliveries):
+    for rows in in_arrival_order(read_landed(spark, data_dir, table, spread=True), deliveries):
         inbox.deliver(rows)
         start(stream, store, UNTIL_CAUGHT_UP).awaitTermination()
     return store

@@ -108,14 +108,11 @@ def nearest_fresh_city(spark: SparkSession, data_dir: str, now: datetime = AS_OF
 
 NEAREST_FRESH_SQL = f"""
 WITH placed AS (
-    SELECT city, radians(latitude) AS lat, radians(longitude) AS lon, t,
-        event_time < {sql.NOW} - INTERVAL 10 MINUTE AS stale
+    SELECT city, latitude, longitude, t, event_time < {sql.NOW} - INTERVAL 10 MINUTE AS stale
     FROM {sql.CURRENT_READINGS} WHERE event_time IS NOT NULL AND {sql.ON_THE_GLOBE}
 )
 SELECT city, fresh_city, distance_km, fresh_temperature_c FROM placed here LEFT JOIN LATERAL (
-    SELECT there.city AS fresh_city, there.t AS fresh_temperature_c,
-        2 * 6371 * asin(least(1, sqrt(sin((there.lat - here.lat) / 2) ** 2
-            + cos(here.lat) * cos(there.lat) * sin((there.lon - here.lon) / 2) ** 2))) AS distance_km
+    SELECT there.city AS fresh_city, there.t AS fresh_temperature_c, {sql.distance_km("here", "there")} AS distance_km
     FROM placed there WHERE NOT there.stale AND distance_km <= 100
     ORDER BY round(distance_km, 9), fresh_city LIMIT 1) ON true
 WHERE stale"""
@@ -167,6 +164,20 @@ FROM (SELECT view_id, unnest(['a', 'b']) AS side, unnest([city_a, city_b]) AS ci
 JOIN {_VIEWS} USING (view_id) JOIN {sql.READINGS} USING (city) WHERE {_SELECTED}"""
 
 
+def headline_figures(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
+    """The dashboard's five headline figures alone, for a status check that needs no panels."""
+    retained = history.unexpired(with_city(observations(spark, data_dir)), now - RETENTION)
+    return panels.headline(current_readings(spark, data_dir), retained)
+
+
+HEADLINE_SQL = f"""
+SELECT count(*) AS city_count, round(avg(t::DECIMAL(28, 12)), 1) AS avg_temp_c,
+    round(max(w)::DECIMAL(28, 12), 1)::DOUBLE AS max_wind_kmh,
+    count(*) FILTER (alert_level != 'normal') AS active_alerts,
+    (SELECT count(*) FROM {sql.READINGS} WHERE {sql.UNEXPIRED}) AS data_points
+FROM {sql.CURRENT_READINGS}"""
+
+
 def dashboard_refresh_job(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, controls: Controls = DEFAULT_CONTROLS
 ) -> DataFrame:
@@ -182,16 +193,12 @@ def dashboard_refresh_job(
     return dashboard.refresh(store, new_store(spark), now, controls)
 
 
-HEADLINE_SQL = f"""
-SELECT count(*) AS city_count, round(avg(t::DECIMAL(28, 12)), 1) AS avg_temp_c,
-    round(max(w)::DECIMAL(28, 12), 1)::DOUBLE AS max_wind_kmh,
-    count(*) FILTER (alert_level != 'normal') AS active_alerts,
-    (SELECT count(*) FROM {sql.READINGS} WHERE {sql.UNEXPIRED}) AS data_points,
-    (SELECT count(*) FROM ({ACTIVE_ALERTS_SQL})) AS alert_panel_rows,
+REFRESHED_DASHBOARD_SQL = f"""
+SELECT *, (SELECT count(*) FROM ({ACTIVE_ALERTS_SQL})) AS alert_panel_rows,
     (SELECT count(*) FROM ({TEMPERATURE_SERIES_SQL})) AS series_points,
     (SELECT count(*) FROM ({WIND_RANKING_SQL})) AS wind_bars,
     (SELECT count(*) FROM ({MAP_POINTS_SQL})) AS map_markers
-FROM {sql.CURRENT_READINGS}"""
+FROM ({HEADLINE_SQL})"""
 
 
 def daily_summary_job(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:

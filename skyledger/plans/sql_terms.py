@@ -13,7 +13,7 @@ ADDED_FIELDS = "local_timestamp, weather_description, alert_level"
 LEVEL_LIST = "['normal', 'advisory', 'warning', 'severe']"
 WORST_LEVEL = f"{LEVEL_LIST}[max(list_position({LEVEL_LIST}, alert_level))]"
 UNEXPIRED = f"(event_time IS NULL OR event_time >= {NOW} - INTERVAL 24 HOUR)"
-ON_THE_GLOBE = "latitude BETWEEN -90 AND 90 AND longitude BETWEEN -180 AND 180"
+ON_THE_GLOBE = "NOT isnan(latitude + longitude) AND abs(latitude) <= 90 AND abs(longitude) <= 180"
 
 EVENT_TIME = r"""
     CASE WHEN regexp_full_match(time_text,
@@ -35,6 +35,13 @@ def label(value: str, unit: str, missing: str = "—", decimals: int = 1) -> str
     return f"coalesce(printf('%.{decimals}f', {number(value)}) || '{unit}', '{missing}')"
 
 
+def distance_km(a: str, b: str) -> str:
+    """The great-circle distance between the `latitude` and `longitude` of two rows."""
+    return f"""2 * 6371 * asin(least(1, sqrt(sin(radians({b}.latitude - {a}.latitude) / 2) ** 2
+        + cos(radians({a}.latitude)) * cos(radians({b}.latitude))
+        * sin(radians({b}.longitude - {a}.longitude) / 2) ** 2)))"""
+
+
 def json_member(document: str, path: str, kind: str) -> str:
     """A member of a JSON document; null if it is absent, or not a number where one is wanted."""
     value, found = f"json_extract_string({document}, '$.{path}')", f"json_type({document}, '$.{path}')"

@@ -20,12 +20,8 @@ MEASURES = {
 }
 PLACE = {"city": "string", "country": "string", "latitude": "double", "longitude": "double"}
 READING = {**PLACE, "time_text": "string", **MEASURES}
-HISTORY_READING = {
-    **READING,
-    "local_timestamp": "string",
-    "weather_description": "string",
-    "alert_level": "string",
-}
+ASSESSMENT = {"local_timestamp": "string", "weather_description": "string", "alert_level": "string"}
+HISTORY_READING = {**READING, **ASSESSMENT}
 ENRICHED_READING = {**HISTORY_READING, "alert_message": "string"}
 
 # The JSON member that carries each reading field in a message.

@@ -8,19 +8,18 @@ from skyledger.schemas import LANDED_TABLES, ddl
 from skyledger.sources.files import Folder
 
 _ROW_GROUP_BYTES = 128 << 20
-# The tables that are costly to parse, and the column by which their rows are dealt out.
-_JSON_TABLES = {"topic_messages": "seq", "provider_responses": "response_id"}
 
 
-def read_landed(spark: SparkSession, folder: str, table: str) -> DataFrame:
+def read_landed(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
     """Read `<folder>/<table>.parquet` with its declared schema.
 
-    A task reads whole row groups. So a JSON table with fewer of them than there are cores is dealt out
-    before it is parsed. Larger tables are not shuffled.
+    A task reads whole row groups, so a small table may keep only one core busy. Ask to `spread` it before
+    costly work on each row. A table that keeps half the cores busy anyway is never shuffled for that.
     """
-    name = f"{table}.parquet"
-    rows = spark.read.schema(ddl(LANDED_TABLES[table])).parquet(f"{folder}/{name}")
+    name, schema = f"{table}.parquet", LANDED_TABLES[table]
+    rows = spark.read.schema(ddl(schema)).parquet(f"{folder}/{name}")
     cores = spark.sparkContext.defaultParallelism
-    if table in _JSON_TABLES and Folder(spark, folder).size_bytes(name) < cores * _ROW_GROUP_BYTES:
-        return rows.repartition(cores, _JSON_TABLES[table])
-    return rows
+    if not spread or Folder(spark, folder).size_bytes(name) >= cores * _ROW_GROUP_BYTES:
+        return rows
+    busy_tasks = rows.selectExpr("spark_partition_id() AS task").selectExpr("size(collect_set(task))").first()[0]
+    return rows.repartition(cores, rows.columns[0]) if 2 * busy_tasks < cores else rows

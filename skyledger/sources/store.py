@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.times import as_utc, utc_date
+from skyledger.operators.skew import fits_broadcast
 from skyledger.runtime import concurrently
 from skyledger.schemas import Schema, ddl, empty_frame
 from skyledger.sources.files import Folder
@@ -135,9 +136,17 @@ class Transaction(Snapshot):
         return self.store.scan(table, written)
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table doesn't have. Rows with the same key must fall on the same date."""
-        stored = self.read(table, self.days_holding(table, rows))
-        return rows.join(stored.select(*table.key), list(table.key), "left_anti")
+        """The rows whose key the table doesn't have. Rows with the same key must fall on the same date.
+
+        A small delivery's keys are broadcast to pick out the stored ones, so the table isn't shuffled.
+        """
+        if not self.folders(table):
+            return rows
+        key = list(table.key)
+        stored = self.read(table, self.days_holding(table, rows)).select(*key)
+        if fits_broadcast(delivered := rows.select(*key)):
+            stored = stored.join(F.broadcast(delivered), key, "left_semi")
+        return rows.join(stored, key, "left_anti")
 
     def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add the rows whose key is new, so that delivering rows twice adds nothing."""
@@ -224,6 +233,10 @@ class Store:
     def read(self, table: Table, days: Days = all_days) -> DataFrame:
         return Snapshot(self).read(table, days)
 
+    def read_named(self, name: str) -> DataFrame:
+        """Read a written table, such as a dashboard panel, with the columns that its files have."""
+        return self.spark.read.parquet(*(self.root / folder for folder in self.manifest().tables[name]))
+
     @contextmanager
     def transaction(self) -> Iterator[Transaction]:
         """Commit the changes made in the block, unless it raises."""

@@ -12,7 +12,6 @@ from skyledger.operators import cooldown
 from skyledger.operators.enrich import classify
 from skyledger.runtime import concurrently
 from skyledger.sources.store import Store, Transaction
-from skyledger.sources.tables import ALERTS
 from skyledger.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 
 
@@ -22,7 +21,7 @@ def start_alert_log(
     """Append to the alert log the readings that pass the cooldown in order of arrival."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame, _batch_id: int) -> None:
-        transaction.append(ALERTS, steps.pass_cooldown(transaction, batch, rules))
+        steps.log_alerts(transaction, batch, rules)
 
     alerts = cooldown.candidates(classify(readings, rules)).select("seq", "city", "time_text", *LEVEL_INPUTS)
     return start_stream(alerts, store, "alert_log", apply_batch, trigger)
@@ -40,4 +39,5 @@ def start_notifier(
             lambda: steps.move_latches(transaction, batch, rules),
         )
 
-    return start_stream(readings.select("seq", "city", "country", *LEVEL_INPUTS), store, "notifier", apply_batch, trigger)
+    needed = readings.select("seq", "city", "country", *LEVEL_INPUTS)
+    return start_stream(needed, store, "notifier", apply_batch, trigger)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -18,7 +18,10 @@ from skyledger.sources.topic import Topic
 from skyledger.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 
 UNIQUE_READINGS = Table(
-    "unique_readings", {"seq": "bigint", **READING, "event_time": "timestamp"}, key=("city", "event_time"), dated_by="event_time"
+    "unique_readings",
+    {"seq": "bigint", **READING, "event_time": "timestamp"},
+    key=("city", "event_time"),
+    dated_by="event_time",
 )
 START_POSITIONS = Table("start_positions", {"partition_no": "bigint", "position": "bigint"})
 # One row per 32,768 offsets, the size of Spark's bitmaps. `seen` has a bit for each consumed offset.
@@ -52,9 +55,12 @@ def start_deduplication(messages: DataFrame, store: Store, trigger: Trigger = EV
     return start_stream(readings, store, UNIQUE_READINGS.name, apply_batch, trigger)
 
 
-def _merged_counts() -> list:
+def _merged_counts() -> list[Column]:
     return named(
-        skipped=F.sum("skipped"), consumed=F.sum("consumed"), first_offset=F.min("first_offset"), last_offset=F.max("last_offset")
+        skipped=F.sum("skipped"),
+        consumed=F.sum("consumed"),
+        first_offset=F.min("first_offset"),
+        last_offset=F.max("last_offset"),
     )
 
 
@@ -88,5 +94,7 @@ def start_subscription(topic: Topic, store: Store, trigger: Trigger = EVERY_30_S
 
 def read_subscription(store: Store) -> DataFrame:
     """Per partition: messages skipped and consumed, the range consumed, and the offsets missing from it."""
-    partitions = store.read(OFFSET_BLOCKS).groupBy("partition_no").agg(*_merged_counts(), F.sum(F.bitmap_count("seen")).alias("seen"))
-    return partitions.withColumn("lost_offsets", F.expr("coalesce(last_offset - first_offset + 1 - seen, 0)")).drop("seen")
+    seen = F.sum(F.bitmap_count("seen")).alias("seen")
+    lost = F.expr("coalesce(last_offset - first_offset + 1 - seen, 0)")
+    partitions = store.read(OFFSET_BLOCKS).groupBy("partition_no").agg(*_merged_counts(), seen)
+    return partitions.withColumn("lost_offsets", lost).drop("seen")

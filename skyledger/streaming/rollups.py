@@ -27,7 +27,13 @@ from skyledger.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 
 COUNTRY_KPIS = Table(
     "country_kpis",
-    {"country": "string", "city_count": "bigint", "avg_temp_c": "double", "max_wind_kmh": "double", "active_alerts": "bigint"},
+    {
+        "country": "string",
+        "city_count": "bigint",
+        "avg_temp_c": "double",
+        "max_wind_kmh": "double",
+        "active_alerts": "bigint",
+    },
 )
 HOURLY_ROLLUP = Table(
     "hourly_rollup",
@@ -139,7 +145,8 @@ def start_quality_counts(
             lowest, highest = per_city.agg(F.min("batch_id"), F.max("batch_id")).first()
             seen = transaction.read(BATCH_CITIES).filter(F.col("batch_id").between(lowest, highest))
             same = F.expr("batch_id = seen_batch AND city <=> seen_city")
-            first_seen = transaction.append(BATCH_CITIES, per_city.join(seen.toDF("seen_batch", "seen_city"), same, "left_anti"))
+            unseen = per_city.join(seen.toDF("seen_batch", "seen_city"), same, "left_anti")
+            first_seen = transaction.append(BATCH_CITIES, unseen)
             # Every row counts as a duplicate, less one for each city that is new to its batch.
             counts = (
                 per_city.withColumn("duplicate_issues", F.col("received"))
@@ -166,9 +173,11 @@ def start_sessions(
             earliest = spans.agg(F.unix_micros(F.min("session_start"))).first()[0]
             if earliest is not None:
                 days = days_since(EPOCH + timedelta(microseconds=earliest) - gap)
-                transaction.replace(SESSIONS, feeds.merge_spans(spans.unionByName(transaction.read(SESSIONS, days)), gap), days)
+                merged = feeds.merge_spans(spans.unionByName(transaction.read(SESSIONS, days)), gap)
+                transaction.replace(SESSIONS, merged, days)
 
-    return start_stream(accepted(decode(messages)).select("city", "arrived_at"), store, SESSIONS.name, apply_batch, trigger)
+    arrivals = accepted(decode(messages)).select("city", "arrived_at")
+    return start_stream(arrivals, store, SESSIONS.name, apply_batch, trigger)
 
 
 def read_sessions(store: Store, now: datetime, gap: timedelta = OUTAGE_GAP) -> DataFrame:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import math
+from contextlib import redirect_stdout
 from datetime import datetime, timezone
+from io import StringIO
 from pathlib import Path
 
 import duckdb
@@ -53,3 +55,9 @@ def assert_matches_sql(frame: DataFrame, statement: str, data_dir: str) -> None:
     columns, expected = run_sql(statement, data_dir)
     assert frame.columns == columns
     assert_same_rows(rows_of(frame), expected)
+
+
+def physical_plan(frame: DataFrame) -> str:
+    with redirect_stdout(StringIO()) as printed:
+        frame.explain("formatted")
+    return printed.getvalue()
