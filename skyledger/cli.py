@@ -10,7 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import DEFAULT_HISTORY_HOURS, MAX_LAG, RETENTION
-from skyledger.functions.times import HOUR, MINUTE, as_utc, utc_now
+from skyledger.functions.times import HOUR, MINUTE, SECOND, as_utc, utc_now
 from skyledger.jobs import catch_up, dashboard, end_to_end, maintenance, producer, relational, reports
 from skyledger.operators.stations import Register
 from skyledger.plans import alerting, analytics, data_quality, enrichment, ingest, serving, storage, streams
@@ -18,6 +18,7 @@ from skyledger.session import build_session
 from skyledger.sources import tables
 from skyledger.sources.jdbc import Database
 from skyledger.sources.landed import read_landed
+from skyledger.sources.starter_network import land_starter_network
 from skyledger.sources.store import Store
 from skyledger.sources.topic import open_topic
 from skyledger.streaming import delivery, rollups
@@ -55,6 +56,7 @@ _ARGUMENTS = {
     },
     "--adopt": {"action": "store_true", "help": "first import stored_current and stored_alerts"},
     "--retention-hours": {"type": float, "default": RETENTION / HOUR},
+    "--expire-every-seconds": {"type": float, "default": 1, "help": "least time between deletions of old rows"},
     "--max-lag-minutes": {"type": float, "default": MAX_LAG / MINUTE},
     "--hours": {"type": int, "default": DEFAULT_HISTORY_HOURS, "help": "hours of history, from 1 to 24"},
     "--cities": {"help": "comma-separated city filter"},
@@ -91,6 +93,12 @@ def _init(spark: SparkSession, args: Namespace) -> DataFrame:
     return maintenance.start_up(Store(spark, args.store))
 
 
+@_command("starter-network", "--data")
+def _starter_network(spark: SparkSession, args: Namespace) -> None:
+    """Land a station register and a poll list of 17 African cities, to start from."""
+    land_starter_network(spark, args.data)
+
+
 @_command("produce", "--data", "--topic", "--store")
 def _produce(spark: SparkSession, args: Namespace) -> None:
     """Publish the landed provider responses that are new."""
@@ -100,10 +108,16 @@ def _produce(spark: SparkSession, args: Namespace) -> None:
     producer.produce(store, topic, responses, poll_lists, _register(spark, args))
 
 
-@_command("consume", "--data", "--topic", "--store", "--now", "--once", "--retention-hours")
+@_command("consume", "--data", "--topic", "--store", "--now", "--once", "--retention-hours", "--expire-every-seconds")
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the weather tables and outboxes."""
-    consumer = Consumer(Store(spark, args.store), _register(spark, args), lambda: _now(args), _retention(args))
+    consumer = Consumer(
+        Store(spark, args.store),
+        _register(spark, args),
+        clock=lambda: _now(args),
+        retention=_retention(args),
+        expiry_step=args.expire_every_seconds * SECOND,
+    )
     consumer.start(open_topic(spark, args.topic).stream(), args.trigger).awaitTermination()
 
 
@@ -166,11 +180,10 @@ def _export(spark: SparkSession, args: Namespace) -> None:
     print(current or "No current conditions to export", history or "No history to export", sep="\n")
 
 
-@_command("sync", "--data", "--now", "--retention-hours")
+@_command("sync", "--store", "--now", "--retention-hours")
 def _sync(spark: SparkSession, args: Namespace) -> None:
-    """Load the landed observations into the database that spark.skyledger.jdbc.url names."""
-    readings = read_landed(spark, args.data, "observations")
-    relational.sync(Database.from_config(spark), readings, _register(spark, args), _now(args), _retention(args))
+    """Deliver the weather tables to the database that spark.skyledger.jdbc.url names."""
+    relational.sync_store(Database.from_config(spark), Store(spark, args.store), _now(args), _retention(args))
 
 
 @_command("expire", "--store", "--now", "--retention-hours")

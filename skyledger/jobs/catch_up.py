@@ -9,13 +9,13 @@ from pyspark.sql import DataFrame
 from skyledger.config import ALERT_RULES, QUALITY_RULES, RETENTION, AlertRules, QualityRules
 from skyledger.jobs import steps
 from skyledger.operators.current import latest_per_city
-from skyledger.operators.enrich import enrich, localize, without_city
+from skyledger.operators.enrich import enrich_current, localize, without_city
 from skyledger.operators.history import unexpired
 from skyledger.operators.quality import run_checks
 from skyledger.operators.stations import Register
 from skyledger.runtime import concurrently
 from skyledger.sources.store import Store
-from skyledger.sources.tables import ALERTS, CURRENT, HISTORY, QUALITY_ISSUES, REJECTED_READINGS, WEATHER_TABLES
+from skyledger.sources.tables import ALERTS, CURRENT, QUALITY_ISSUES, REJECTED_READINGS, WEATHER_TABLES
 
 
 def adopt(
@@ -23,7 +23,7 @@ def adopt(
 ) -> None:
     """Start a store from another system's current readings and alert log. Tables that exist are left alone."""
     imports = {
-        CURRENT: enrich(current, register, rules, spread_by=["city"]),
+        CURRENT: enrich_current(current, register, rules),
         ALERTS: localize(alerts, register, spread_by=["alert_id"]),
     }
     existing = store.manifest().tables
@@ -51,9 +51,8 @@ def catch_up(
             store.spark,
             lambda: transaction.append_new(REJECTED_READINGS, without_city(backlog)),
             lambda: transaction.append_new(QUALITY_ISSUES, run_checks(backlog, register.count, quality_rules)),
-            lambda: steps.upsert_current(transaction, enrich(latest_per_city(backlog), register, rules)),
+            lambda: steps.upsert_current(transaction, enrich_current(latest_per_city(backlog), register, rules)),
             lambda: steps.append_history(transaction, unexpired(backlog, cutoff), register, rules),
             lambda: steps.log_alerts(transaction, backlog, rules, register, cutoff),
-            lambda: steps.expire(transaction, HISTORY, cutoff),
-            lambda: steps.expire(transaction, ALERTS, cutoff),
+            lambda: steps.expire(transaction, cutoff),
         )

@@ -25,7 +25,7 @@ def produce(store: Store, topic: Topic, responses: DataFrame, poll_lists: DataFr
     failed run loses none. Its rerun repeats none either on a folder topic, and may on a broker.
     """
     with store.transaction() as transaction:
-        polls = materialize(provider.parse_polls(transaction.unseen(POLLS, responses), poll_lists))
+        polls = provider.parse_polls(transaction.unseen(POLLS, responses), poll_lists)
         failed = polls.filter(F.col("status") != provider.OK)
 
         def publish() -> None:

@@ -30,7 +30,7 @@ def estimate_bias(readings: DataFrame, register: Register, tolerance_c: float =
     its true value than the largest residual is from 0, which makes the stopping rule a guarantee.
     """
     medians = hourly_medians(readings)
-    placed = register.attach(medians, degree_cell().alias("cell"), how="inner", spread_by=["hour"])
+    placed = register.attach(medians, degree_cell().alias("cell"), how="inner", spread_by=())
     cells = _Cells(materialize(placed.filter(F.isnotnull("cell") & finite("y").isNotNull())))
 
     state = materialize(cells.first_state())

@@ -14,6 +14,7 @@ from skyledger.runtime import materialize
 _MEANS = {"mean_temperature_c": "temperature_c", "mean_humidity_pct": "humidity_pct", "mean_wind_kmh": "wind_speed_kmh"}
 _CITIES_PER_TASK = 200_000
 _FEWEST_TASKS = 4
+_STARTS = 4
 
 
 def climate_groups(readings: DataFrame, groups: int = 6, seed: int = 1) -> DataFrame:
@@ -38,5 +39,9 @@ def climate_groups(readings: DataFrame, groups: int = 6, seed: int = 1) -> DataF
         return cities.withColumn("cluster_no", F.lit(0))
     points = cities.withColumn("features", array_to_vector(F.array(*scaled)))
     laid_out = points.repartition(max(_FEWEST_TASKS, count // _CITIES_PER_TASK), "city").sortWithinPartitions("city")
-    model = KMeans(k=groups, seed=seed, initSteps=3, maxIter=200, tol=1e-4, predictionCol="cluster_no").fit(laid_out)
+    # A group can end up empty, which another start usually mends.
+    for start in range(seed, seed + _STARTS):
+        model = KMeans(k=groups, seed=start, initSteps=3, maxIter=200, predictionCol="cluster_no").fit(laid_out)
+        if sum(map(bool, model.summary.clusterSizes)) == min(groups, count):
+            break
     return model.transform(points).drop("features")

@@ -38,7 +38,7 @@ def score_faults(readings: DataFrame, register: Register, rules: AlertRules = AL
     there is nothing to go by. `screened_level` is the alert level with a faulty temperature disregarded.
     """
     cell = degree_cell().alias("cell")
-    hours = materialize(register.attach(_expectations(readings), cell, spread_by=["hour"]))
+    hours = materialize(register.attach(_expectations(readings), cell, spread_by=()))
     compared = materialize(_compare(with_city(readings), hours))
 
     temperature, score = measured("temperature_c"), F.col("fault_score")

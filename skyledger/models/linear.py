@@ -1,4 +1,7 @@
-"""Linear models that are fitted by MLlib and applied as plain column expressions."""
+"""Linear models that are fitted by MLlib and applied as plain column expressions.
+
+A fit reads its rows several times, so callers materialize them first.
+"""
 
 from __future__ import annotations
 
@@ -6,14 +9,13 @@ import math
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+from pyspark.ml.regression import LinearRegression, LinearRegressionModel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import sum_of
-from skyledger.runtime import materialize
 
 
 @dataclass(frozen=True)
@@ -45,13 +47,13 @@ def _examples(rows: DataFrame, features: Sequence[str]) -> DataFrame:
     return rows.select("label", array_to_vector(F.array(*features)).alias("features"))
 
 
-def _extract(fitted, features: Sequence[str]) -> LinearModel:
+def _extract(fitted: LinearRegressionModel | LogisticRegressionModel, features: Sequence[str]) -> LinearModel:
     return LinearModel(float(fitted.intercept), dict(zip(features, map(float, fitted.coefficients))))
 
 
 def fit_least_squares(rows: DataFrame, features: Sequence[str], target: Column) -> LinearModel:
     """Fit the target with a trace of ridge penalty. With too few rows, the model predicts their mean or 0."""
-    rows = materialize(rows.select(target.alias("label"), *features))
+    rows = rows.select(target.alias("label"), *features)
     count, mean = rows.agg(F.count("*"), F.avg("label")).first()
     if count <= len(features):
         return LinearModel(mean or 0.0, {})
@@ -60,7 +62,7 @@ def fit_least_squares(rows: DataFrame, features: Sequence[str], target: Column)
 
 def fit_log_odds(rows: DataFrame, features: Sequence[str], outcome: Column) -> LinearModel:
     """Fit a logistic regression. If only one outcome occurs, the model predicts its smoothed rate."""
-    rows = materialize(rows.select(outcome.cast("double").alias("label"), *features))
+    rows = rows.select(outcome.cast("double").alias("label"), *features)
     count, positives = rows.agg(F.count("*"), F.count_if(F.col("label") == 1)).first()
     if positives in (0, count):
         return LinearModel(math.log((positives + 1) / (count - positives + 1)), {})

@@ -49,7 +49,7 @@ def missing_stations(readings: DataFrame, register: Register) -> DataFrame:
     batches = _Batches(readings)
     spans = batches.spans(with_city(readings).select("city", "batch_id", "seq"), starts=register.stations)
     absences = spans.filter("next_no > batch_no + 1").select("city", "batch_no", "next_no")
-    missing = register.attach(absences, "country", how="inner", spread_by=["batch_no"]).selectExpr(
+    missing = register.attach(absences, "country", how="inner", spread_by=()).selectExpr(
         "city", "country", "explode(sequence(batch_no + 1, next_no - 1)) AS batch_no"
     )
     named_batches = batches.attach(missing, "batch_no", "batch_id", "received", spread_by="city")

@@ -51,10 +51,8 @@ def localize(readings: DataFrame, register: Register, spread_by: Sequence[str] =
     Cities that are unlisted or have no zone use UTC. If the time is unreadable or the zone doesn't
     exist, `local_timestamp` is `time_text` unchanged.
     """
-    zoned = register.attach(
-        with_event_time(readings), "zone_name", register.clock_zone().alias("_clock"), spread_by=spread_by
-    )
-    shifted = zoned.withColumns(
+    zoned = register.attach(readings, "zone_name", register.clock_zone().alias("_clock"), spread_by=spread_by)
+    shifted = with_event_time(zoned).withColumns(
         {
             "zone_name": F.expr(f"coalesce(zone_name, '{DEFAULT_ZONE}')"),
             "_local": F.expr("IF(zone_name IS NULL, event_time, from_utc_timestamp(event_time, _clock))"),
@@ -88,3 +86,8 @@ def enrich(
 ) -> DataFrame:
     """Add event time, local time, description, alert level and alert message to every reading."""
     return describe(classify(localize(readings, register, spread_by).drop("zone_name"), rules), rules)
+
+
+def enrich_current(current: DataFrame, register: Register, rules: AlertRules = ALERT_RULES) -> DataFrame:
+    """`enrich` for one reading per city, where no city can be hot."""
+    return enrich(current, register, rules, spread_by=())

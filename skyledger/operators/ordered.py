@@ -112,7 +112,7 @@ class OrderedGroups:
 
         A row starts a new slice if its hash is a multiple of the slice size. That follows the data's own
         density, ties and outliers included, and gives the same slices when lost tasks run again.
-        Passing `sizes` saves the measuring. Those of coarser keys or of more rows will do.
+        Passing `sizes` saves the measuring. They may be rough, such as those of coarser keys.
         """
         whole = cls(tuple(keys), tuple(order))
         sizes = sizes or KeySizes.measure(rows, keys)

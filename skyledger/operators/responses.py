@@ -11,6 +11,7 @@ from skyledger.functions.times import utc_text
 from skyledger.operators.enrich import missing_field
 from skyledger.operators.skew import lookup_join
 from skyledger.operators.stations import Register
+from skyledger.runtime import materialize
 from skyledger.schemas import MEASURES, READING, ddl
 
 OK = "ok"
@@ -48,7 +49,7 @@ def parse_polls(responses: DataFrame, poll_lists: DataFrame) -> DataFrame:
 
     The status is the first that applies of `request_failed`, `unknown_list`, `malformed`, `short` and
     `ok`. Elements name no city, so a response that lacks one can't be matched to its list at all. Polls
-    that are ok keep their parsed `elements`, and the others their `body`.
+    that are ok keep their parsed `elements`, and the others their `body`. Bodies are parsed only once.
     """
     positions = poll_lists.groupBy("list_id").agg(*named(lowest=F.min("station_idx"), highest=F.max("station_idx")))
     status = (
@@ -59,8 +60,9 @@ def parse_polls(responses: DataFrame, poll_lists: DataFrame) -> DataFrame:
         .otherwise(OK)
     )
     ok = F.col("status") == OK
-    return (
-        lookup_join(_with_elements(responses), positions, ["list_id"], "left", spread_by=["response_id"])
+    listed = lookup_join(responses, positions, ["list_id"], "left", spread_by=["response_id"])
+    return materialize(
+        _with_elements(listed)
         .withColumn("status", status)
         .select(*_POLL, "http_status", *named(elements=F.when(ok, F.col("elements")), body=F.when(~ok, F.col("body"))))
         .dropDuplicates(["response_id"])

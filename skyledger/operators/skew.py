@@ -72,12 +72,14 @@ def lookup_join(
 
     The lookup side is broadcast if its measured size allows. Otherwise both sides are shuffled: each hot
     key's facts are salted by the `spread_by` columns, and only that key's lookup rows are repeated.
-    A stream can't be measured, so its facts are never salted.
+    Finding hot keys reads the facts again. That is skipped for a stream, and with an empty `spread_by`,
+    by which the caller says that no key can be hot.
     """
     keys = list(keys)
     if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
-    if facts.isStreaming or not (sizes := KeySizes.measure(facts, keys)).any_hot:
+    sizes = KeySizes.measure(facts, keys) if spread_by and not facts.isStreaming else None
+    if sizes is None or not sizes.any_hot:
         return facts.join(lookup, keys, how)
 
     hot_keys = materialize(

@@ -35,15 +35,13 @@ def downsample(recent_history: DataFrame, bucket: timedelta = timedelta(minutes=
 def local_days(classified: DataFrame, register: Register) -> DataFrame:
     """Each city's weather per calendar day in its own zone, counting only the last version of a reading."""
     values = {"temperature": measured("temperature_c"), "wind": measured("wind_speed_kmh"), "rank": level_rank()}
-    readings = (
-        with_readable_time(with_city(classified))
-        .groupBy("city", "event_time")
-        .agg(*(F.max_by(value, "seq").alias(name) for name, value in values.items()))
-    )
+    zoned = register.attach(with_city(classified), register.clock_zone().alias("zone"))
     local = F.from_utc_timestamp("event_time", F.coalesce("zone", F.lit(DEFAULT_ZONE)))
     return (
-        register.attach(readings, register.clock_zone().alias("zone"), spread_by=["event_time"])
-        .groupBy("city", utc_date(local).alias("local_date"))
+        with_readable_time(zoned)
+        .groupBy("city", utc_date(local).alias("local_date"), "event_time")
+        .agg(*(F.max_by(value, "seq").alias(name) for name, value in values.items()))
+        .groupBy("city", "local_date")
         .agg(
             *named(
                 readings=F.count("*"),

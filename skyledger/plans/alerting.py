@@ -22,7 +22,7 @@ def alert_cooldown_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the alert log, with at most one alert per city and level in any hour."""
     logged = cooldown.log_by_time(classified(spark, data_dir).select(*_CANDIDATE, *LEVEL_INPUTS))
     store = new_store(spark)
-    store.load({ALERTS: describe(localize(logged, station_register(spark, data_dir)))})
+    store.load({ALERTS: describe(localize(logged, station_register(spark, data_dir), spread_by=()))})
     return store.read(ALERTS).select("seq", "city", "time_text", "local_timestamp", "alert_level", "alert_message")
 
 

@@ -110,7 +110,7 @@ def sensor_bias_estimation(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sensor_fault_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each temperature scored as a sensor fault or a real extreme, and the alert level without the faults."""
-    return faults.score_faults(observations(spark, data_dir), station_register(spark, data_dir))
+    return faults.score_faults(observations(spark, data_dir, spread=True), station_register(spark, data_dir))
 
 
 def climate_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,8 +59,7 @@ def replay(
     The stream stops after each delivery and resumes from its checkpoint for the next.
     """
     store, inbox = new_store(spark), Inbox(spark, scratch_folder(spark, table), LANDED_TABLES[table])
-    stream = inbox.stream()
-    for rows in in_arrival_order(read_landed(spark, data_dir, table, spread=True), deliveries):
-        inbox.deliver(rows)
-        start(stream, store, UNTIL_CAUGHT_UP).awaitTermination()
+    parts = in_arrival_order(read_landed(spark, data_dir, table, spread=True), deliveries)
+    for _ in inbox.deliver_in_turn(parts):
+        start(inbox.stream(), store, UNTIL_CAUGHT_UP).awaitTermination()
     return store

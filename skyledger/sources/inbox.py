@@ -3,11 +3,14 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.runtime import concurrently
 from skyledger.schemas import Schema, ddl
 from skyledger.sources.files import Folder
 
@@ -25,11 +28,22 @@ class Inbox:
         self.folder = Folder(spark, location)
         self.folder.create()
 
-    def deliver(self, rows: DataFrame) -> None:
+    def _prepare(self, rows: DataFrame) -> str:
         name = f"delivery-{uuid.uuid4().hex}"
         rows.write.parquet(self.folder / f"_{name}")
+        return name
+
+    def deliver(self, rows: DataFrame) -> None:
+        name = self._prepare(rows)
         self.folder.publish(f"_{name}", name)
 
+    def deliver_in_turn(self, parts: Sequence[DataFrame]) -> Iterator[int]:
+        """Write all parts at once, then reveal them one by one, yielding each one's position."""
+        names = concurrently(self.spark, *(partial(self._prepare, rows) for rows in parts))
+        for position, name in enumerate(names):
+            self.folder.publish(f"_{name}", name)
+            yield position
+
     def read(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.location, recursiveFileLookup=True)
 

@@ -73,8 +73,9 @@ class Database:
                 raise
             connection.commit()
 
-    def insert(self, table: str, rows: DataFrame) -> None:
-        writer = rows.write.options(numPartitions=CONNECTIONS.get(self.spark), batchsize=10_000)
+    def insert(self, table: str, rows: DataFrame, split_by: str = "seq") -> None:
+        """Append rows over a few connections. The shuffle lets the work before it use the whole cluster."""
+        writer = rows.repartition(CONNECTIONS.get(self.spark), split_by).write.option("batchsize", 10_000)
         writer.jdbc(self.url, table, "append", dict(self.credentials))
 
     def read(self, table: str, split_by: str = "seq") -> DataFrame:

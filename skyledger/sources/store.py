@@ -49,7 +49,7 @@ class Table:
 
 @dataclass
 class Manifest:
-    """The folders of each table, and the last micro-batch that each stream has applied."""
+    """The folders of each table, and how far each stream or recurring step has come."""
 
     version: int = 0
     tables: dict[str, list[str]] = field(default_factory=dict)
@@ -119,6 +119,13 @@ class Transaction(Snapshot):
             self._added.setdefault(table.name, [])
         return missing
 
+    def advance(self, name: str, position: int) -> bool:
+        """Record that a stream or recurring step has reached a position. False if it had already."""
+        if name in self.manifest.applied and position <= self.manifest.applied[name]:
+            return False
+        self.applied[name] = position
+        return True
+
     def append(self, table: Table, rows: DataFrame) -> DataFrame:
         """Add rows, keeping those of the table's columns that they have. Returns them as written."""
         folder = f"{table.name}/{uuid.uuid4().hex}"

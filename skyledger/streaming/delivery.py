@@ -48,8 +48,8 @@ def start_deduplication(messages: DataFrame, store: Store, trigger: Trigger = EV
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame, _batch_id: int) -> None:
-        with cached(first_copies(batch)) as firsts:
-            transaction.append_new(UNIQUE_READINGS, firsts)
+        with cached(batch):
+            transaction.append(UNIQUE_READINGS, first_copies(transaction.unseen(UNIQUE_READINGS, batch)))
 
     readings = with_event_time(accepted(decode(messages))).select(*UNIQUE_READINGS.schema)
     return start_stream(readings, store, UNIQUE_READINGS.name, apply_batch, trigger)

@@ -140,17 +140,13 @@ def start_quality_counts(
     totals = ("received", "null_issues", "duplicate_issues", "range_issues")
 
     def apply_batch(transaction: Transaction, batch: DataFrame, _batch_id: int) -> None:
-        per_city = batch.groupBy("batch_id", "city").agg(F.count("*").alias("received"), *quality.issue_counts(rules))
-        with cached(per_city):
-            lowest, highest = per_city.agg(F.min("batch_id"), F.max("batch_id")).first()
-            seen = transaction.read(BATCH_CITIES).filter(F.col("batch_id").between(lowest, highest))
-            same = F.expr("batch_id = seen_batch AND city <=> seen_city")
-            unseen = per_city.join(seen.toDF("seen_batch", "seen_city"), same, "left_anti")
-            first_seen = transaction.append(BATCH_CITIES, unseen)
+        with cached(batch):
+            arrived = batch.groupBy("batch_id").agg(F.count("*").alias("received"), *quality.issue_counts(rules))
             # Every row counts as a duplicate, less one for each city that is new to its batch.
+            firsts = _remember_cities(transaction, batch).withColumn("duplicate_issues", F.lit(-1))
             counts = (
-                per_city.withColumn("duplicate_issues", F.col("received"))
-                .unionByName(first_seen.withColumn("duplicate_issues", F.lit(-1)), allowMissingColumns=True)
+                arrived.withColumn("duplicate_issues", F.col("received"))
+                .unionByName(firsts, allowMissingColumns=True)
                 .unionByName(transaction.read(QUALITY_COUNTS), allowMissingColumns=True)
                 .groupBy("batch_id")
                 .agg(*(F.sum(name).alias(name) for name in totals))
@@ -163,18 +159,27 @@ def start_quality_counts(
     return start_stream(checked, store, QUALITY_COUNTS.name, apply_batch, trigger)
 
 
+def _remember_cities(transaction: Transaction, readings: DataFrame) -> DataFrame:
+    """Store and return the pairs of delivery batch and city that no earlier micro-batch had."""
+    lowest, highest = readings.agg(F.min("batch_id"), F.max("batch_id")).first()
+    seen = transaction.read(BATCH_CITIES).filter(F.col("batch_id").between(lowest, highest))
+    same = F.expr("batch_id = seen_batch AND city <=> seen_city")
+    pairs = readings.select("batch_id", "city").distinct()
+    return transaction.append(BATCH_CITIES, pairs.join(seen.toDF("seen_batch", "seen_city"), same, "left_anti"))
+
+
 def start_sessions(
     messages: DataFrame, store: Store, trigger: Trigger = EVERY_30_SECONDS, gap: timedelta = OUTAGE_GAP
 ) -> StreamingQuery:
     """Keep each city's runs of messages that arrived at most `gap` apart, extending and merging stored ones."""
 
     def apply_batch(transaction: Transaction, batch: DataFrame, _batch_id: int) -> None:
-        with cached(feeds.activity_spans(batch, "arrived_at", gap)) as spans:
-            earliest = spans.agg(F.unix_micros(F.min("session_start"))).first()[0]
+        with cached(batch):
+            earliest = batch.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
             if earliest is not None:
                 days = days_since(EPOCH + timedelta(microseconds=earliest) - gap)
-                merged = feeds.merge_spans(spans.unionByName(transaction.read(SESSIONS, days)), gap)
-                transaction.replace(SESSIONS, merged, days)
+                spans = feeds.activity_spans(batch, "arrived_at", gap).unionByName(transaction.read(SESSIONS, days))
+                transaction.replace(SESSIONS, feeds.merge_spans(spans, gap), days)
 
     arrivals = accepted(decode(messages)).select("city", "arrived_at")
     return start_stream(arrivals, store, SESSIONS.name, apply_batch, trigger)

@@ -1,7 +1,11 @@
 from __future__ import annotations
 
+import json
+
 from skyledger.cli import main
+from skyledger.schemas import LANDED_TABLES
 from skyledger.sources import tables
+from tests.builders import NOW, frame
 
 
 def test_a_day_of_operation(spark, tiny_dir, store, tmp_path, capsys):
@@ -29,3 +33,17 @@ def test_a_day_of_operation(spark, tiny_dir, store, tmp_path, capsys):
     main(f"tidy {kept}".split())
     assert store.read(tables.HISTORY).isEmpty()
     assert "weather_history/" in capsys.readouterr().out
+
+
+def test_one_response_for_the_starter_network_reaches_the_dashboard(spark, store, tmp_path):
+    main(["starter-network", "--data", str(tmp_path)])
+    body = [{"current": {"temperature_2m": 22 + place, "wind_speed_10m": 5, "weather_code": 2}} for place in range(17)]
+    response = {"response_id": 1, "list_id": 1, "fetched_at": NOW, "http_status": 200, "body": json.dumps(body)}
+    landed = frame(spark, LANDED_TABLES["provider_responses"], [response])
+    landed.write.parquet(str(tmp_path / "provider_responses.parquet"))
+
+    main(f"run-all --data {tmp_path} --topic {tmp_path}/topic --store {store.root.location} --now 2024-11-01".split())
+    cairo = store.read(tables.CURRENT).filter("city = 'Cairo'").first()
+    assert cairo.local_timestamp == "2024-11-01 02:00:00 EET"
+    assert cairo.alert_message == "Cairo: ADVISORY - Partly cloudy | Extreme heat 36.0°C"
+    assert store.read(tables.INCIDENTS).isEmpty()

@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from skyledger.jobs import relational
+from skyledger.jobs.catch_up import catch_up
 from skyledger.sources.jdbc import Database, open_database
 from tests.builders import NAN, NOW, at, column, observed, reading
 
@@ -22,21 +23,27 @@ def test_loads_upsert_expire_and_can_be_repeated(spark, database, register, monk
     first = observed(spark, [reading("A", -1430, "severe"), reading("A ", temperature_c=NAN), reading(long_name)])
     second = observed(spark, [reading("A", 0, "severe")], first_seq=4)
 
-    relational.sync(database, first, register, NOW)
+    relational.sync_readings(database, first, register, NOW)
     assert contents(database) == [[1, 2, 3], [1, 2, 3], [1]]
     assert column(database.read("current_weather"), "city") == ["A", "A ", long_name]
     assert column(database.read("current_weather"), "temperature_c") == [46.0, None, 20.0]
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="Syntax error"):
         patch.setattr(relational, "_delete_expired", lambda *_: "NOT A STATEMENT")
-        relational.sync(database, second, register, at(20))
+        relational.sync_readings(database, second, register, at(20))
     assert contents(database) == [[1, 2, 3], [1, 2, 3], [1]]
 
     for load in (second, first):
-        relational.sync(database, load, register, at(20))
+        relational.sync_readings(database, load, register, at(20))
     assert contents(database) == [[2, 3, 4], [2, 3, 4], [4]]
 
 
+def test_a_store_is_delivered_as_it_stands(spark, database, store, register):
+    catch_up(store, observed(spark, [reading("A", -5, "severe"), reading("A"), reading("B")]), register, NOW)
+    relational.sync_store(database, store, NOW)
+    assert contents(database) == [[2, 3], [1, 2, 3], [1]]
+
+
 def test_the_connection_comes_from_configuration_and_is_never_printed(spark):
     with pytest.raises(RuntimeError, match="spark.skyledger.jdbc.url"):
         Database.from_config(spark)
