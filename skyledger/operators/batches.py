@@ -16,7 +16,6 @@ from skyledger.operators.enrich import with_city
 from skyledger.operators.ordered import Nearest, OrderedGroups, Span, numbered
 from skyledger.operators.skew import lookup_join, total_bytes
 from skyledger.operators.stations import Register
-from skyledger.runtime import materialize
 
 
 class _Batches:
@@ -24,7 +23,7 @@ class _Batches:
 
     def __init__(self, readings: DataFrame) -> None:
         sizes = readings.groupBy("batch_id").agg(F.count("*").alias("received"))
-        self.table = materialize(numbered(sizes, "batch_no", ["batch_id"]))
+        self.table = numbered(sizes, ["batch_id"], "batch_no")
         self.count, self.size_bytes = self.table.agg(F.count("*"), total_bytes(self.table)).first()
 
     def attach(self, rows: DataFrame, key: str, *columns: str, spread_by: str) -> DataFrame:

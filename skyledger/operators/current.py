@@ -59,7 +59,7 @@ def stale_cities(current: DataFrame, now: datetime, max_lag: timedelta = MAX_LAG
         .withColumn("lag_minutes", micros_between(F.col("reading_time"), instant(now)) / micros(MINUTE))
         .withColumn("label", text(F.col("city"), " (", fixed(F.col("lag_minutes"), 0), "m ago)"))
     )
-    return numbered(lagged, "line_no", ["reading_time", "city"])
+    return numbered(lagged, ["reading_time", "city"], "line_no")
 
 
 def with_row_counts(rows: DataFrame, key: str = "city", **tables: DataFrame) -> DataFrame:

@@ -11,13 +11,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from enum import Enum, auto
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.operators.skew import KeySizes, key_hash
+from skyledger.runtime import materialize
 
+# `monotonically_increasing_id` holds a row's place in its task in these low bits, and the task above them.
+_PLACE_BITS = 33
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 
@@ -108,7 +112,7 @@ class OrderedGroups:
     def plan(
         cls, rows: DataFrame, keys: Sequence[str], order: Sequence[str], sizes: KeySizes | None = None
     ) -> OrderedGroups:
-        """Measure the groups and choose where to cut the hot ones. No keys means one group of all rows.
+        """Measure the groups and choose where to cut the hot ones.
 
         A row starts a new slice if its hash is a multiple of the slice size. That follows the data's own
         density, ties and outliers included, and gives the same slices when lost tasks run again.
@@ -126,6 +130,7 @@ class OrderedGroups:
             .filter(F.size("cuts") > 1)
         )
         all_cuts = F.flatten(F.collect_list("cuts"))
+        # The cuts come back as JSON, which keeps their types exact and makes them one constant in the plan.
         hot_keys, cuts_json, count = cuts.agg(
             F.collect_list("_key"), F.to_json(all_cuts, _EXACT_TIMES), F.size(all_cuts)
         ).first()
@@ -179,7 +184,20 @@ def _count_at_or_below(sorted_values: Column, size: int, value: Column) -> Colum
     )
 
 
-def numbered(rows: DataFrame, name: str, order: Sequence[str], within: Sequence[str] = ()) -> DataFrame:
-    """Number rows from 1 in the given order, within groups or over all rows. Reads `rows` more than once."""
-    groups = OrderedGroups.plan(rows, within, order)
-    return groups.running(rows, **{name: Sum(F.lit(1), Span.UP_TO)})
+def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
+    """Number each group's rows from 1 in the given order. Reads `rows` more than once."""
+    return OrderedGroups.plan(rows, keys, order).running(rows, **{name: Sum(F.lit(1), Span.UP_TO)})
+
+
+def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
+    """Number all rows from 1 in an order without ties, by a distributed sort.
+
+    Each task of the sort numbers its own rows. Once those numbers are written down, and can't change any
+    more, the sizes of the tasks before it are added. That takes one count per task.
+    """
+    in_order = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
+    task, place = F.shiftright(name, _PLACE_BITS), F.col(name) % (1 << _PLACE_BITS)
+    sizes = dict(in_order.groupBy(task).count().collect())
+    first_numbers = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)
+    first_of_task = F.expr(f"array({', '.join(f'{number}L' for number in first_numbers)})")[task.cast("int")]
+    return in_order.withColumn(name, first_of_task + place)

@@ -12,7 +12,7 @@ from skyledger.functions.alerts import is_alerting, level_of_rank, level_rank
 from skyledger.functions.columns import lookup, named, row_count, text
 from skyledger.functions.geo import on_the_globe
 from skyledger.functions.measures import DASH, label, measured
-from skyledger.operators.ordered import numbered
+from skyledger.operators.ordered import numbered, numbered_within
 from skyledger.runtime import materialize
 
 GRID_DEGREES = (4.0, 1.0, 0.25)
@@ -64,14 +64,14 @@ def cards(current: DataFrame) -> DataFrame:
 def summary_lines(current: DataFrame) -> DataFrame:
     """Each city's temperature, wind and level, numbered in city order."""
     labels = named(temperature_label=label("temperature_c", "°C"), wind_label=_unit_stays("wind_speed_kmh", " km/h"))
-    return numbered(current.select("city", "country", *labels, "alert_level"), "line_no", ["city"])
+    return numbered(current.select("city", "country", *labels, "alert_level"), ["city"], "line_no")
 
 
 def wind_ranking(current: DataFrame) -> DataFrame:
     """The cities with a wind speed, ranked from the calmest."""
     windy = current.filter(measured("wind_speed_kmh").isNotNull())
     bars = windy.select("city", "wind_speed_kmh", label("wind_speed_kmh", " km/h").alias("wind_label"))
-    return numbered(bars, "rank_no", ["wind_speed_kmh", "city"])
+    return numbered(bars, ["wind_speed_kmh", "city"], "rank_no")
 
 
 def map_points(current: DataFrame) -> DataFrame:
@@ -104,5 +104,5 @@ def map_grid(current: DataFrame, sizes: Sequence[float] = GRID_DEGREES) -> DataF
 def temperature_series(recent_history: DataFrame) -> DataFrame:
     """Every point of each city's temperature line, numbered in order of time."""
     points = materialize(recent_history.selectExpr("city", "seq", "event_time AS reading_time", "temperature_c"))
-    in_order = numbered(points, "point_no", ["reading_time", "seq"], within=["city"])
+    in_order = numbered_within(points, ["city"], ["reading_time", "seq"], "point_no")
     return in_order.select("city", "point_no", "seq", "reading_time", "temperature_c")

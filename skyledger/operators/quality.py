@@ -12,7 +12,7 @@ from skyledger.functions.columns import any_of, named, sum_of, text
 from skyledger.functions.measures import measured, shortest
 from skyledger.functions.times import parse_time
 from skyledger.operators.enrich import with_city
-from skyledger.operators.ordered import numbered
+from skyledger.operators.ordered import numbered_within
 from skyledger.runtime import materialize
 
 CRITICAL, WARNING = "critical", "warning"
@@ -91,7 +91,7 @@ def run_checks(readings: DataFrame, expected: int, rules: QualityRules = QUALITY
     field_no = F.array_position(F.lit(list(rules.critical_fields)), F.col("field_name")).alias("field_no")
     reported = ["check_name", "severity", "seq", "message"]
     issues = materialize(found.select("batch_id", "check_no", field_no, *reported))
-    in_order = numbered(issues, "issue_no", ["check_no", "seq", "field_no"], within=["batch_id"])
+    in_order = numbered_within(issues, ["batch_id"], ["check_no", "seq", "field_no"], "issue_no")
     return in_order.select("batch_id", "issue_no", *reported)
 
 

@@ -14,33 +14,37 @@ from skyledger.runtime import BROADCAST_BYTES, SLICE_ROWS, materialize
 # bounds every table with one row per hot key or slice, which is what allows broadcasting them.
 MAX_SLICES = 16_384
 # A key is left whole until it is as large as this many slices.
-_TOLERANCE = 4
+_FEWEST_SLICES = 4
+# Up to this many rows, a key is also left whole if it is within one task's fair share of all rows.
+_MOST_WHOLE_ROWS = 1_000_000
 _ROW_OVERHEAD_BYTES = 32
 
 
 def key_hash(keys: Sequence[str]) -> Column:
     """A narrow stand-in for a key when measuring it. A collision only makes two keys look larger."""
-    return F.xxhash64(*keys) if keys else F.lit(0).cast("long")
+    return F.xxhash64(*keys)
 
 
 @dataclass(frozen=True)
 class KeySizes:
-    """The rows of the largest key, and the size of the slices that hot keys should be split into."""
+    """The rows of the largest key, the size past which a key is hot, and the size of a hot key's slices."""
 
     largest: int
+    hot_above: int
     slice_rows: int
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> KeySizes:
-        if keys:
-            largest, total = rows.groupBy(key_hash(keys)).count().selectExpr("max(count)", "sum(count)").first()
-        else:
-            largest = total = rows.count()
-        return cls(largest or 0, max(SLICE_ROWS.get(rows.sparkSession), (total or 0) // MAX_SLICES))
+        spark = rows.sparkSession
+        counts = rows.groupBy(key_hash(keys)).count()
+        largest, total = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
+        slice_rows = max(SLICE_ROWS.get(spark), total // MAX_SLICES)
+        fair_share = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return cls(largest, max(_FEWEST_SLICES * slice_rows, min(fair_share, _MOST_WHOLE_ROWS)), slice_rows)
 
     @property
     def any_hot(self) -> bool:
-        return self.largest > _TOLERANCE * self.slice_rows
+        return self.largest > self.hot_above
 
 
 def total_bytes(rows: DataFrame) -> Column:
@@ -84,8 +88,9 @@ def lookup_join(
 
     hot_keys = materialize(
         facts.groupBy(key_hash(keys).alias("_key"))
-        .agg(F.ceil(F.count("*") / sizes.slice_rows).alias("_salts"))
-        .filter(F.col("_salts") > 1)
+        .count()
+        .filter(F.col("count") > sizes.hot_above)
+        .select("_key", F.ceil(F.col("count") / sizes.slice_rows).alias("_salts"))
     )
 
     def with_salt(side: DataFrame, salt: Column) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from skyledger.operators.current import latest_per_city
-from skyledger.operators.enrich import classify
+from skyledger.operators.enrich import classify, enrich_current
 from skyledger.operators.stations import Register
 from skyledger.runtime import scratch_folder
 from skyledger.schemas import LANDED_TABLES
@@ -43,6 +43,11 @@ def station_register(spark: SparkSession, data_dir: str) -> Register:
     return Register.of(read_landed(spark, data_dir, "stations"))
 
 
+def current_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each city's last reading to arrive, enriched."""
+    return enrich_current(latest_per_city(observations(spark, data_dir)), station_register(spark, data_dir))
+
+
 def new_store(spark: SparkSession) -> Store:
     return Store(spark, scratch_folder(spark, "store"))
 

@@ -13,10 +13,10 @@ from skyledger.jobs import dashboard
 from skyledger.jobs.dashboard import DEFAULT_CONTROLS, Controls
 from skyledger.jobs.reports import write_daily_summary
 from skyledger.operators import history, nearest, panels, views
-from skyledger.operators.enrich import enrich, enrich_current, with_city
+from skyledger.operators.enrich import enrich, with_city
 from skyledger.plans import sql_terms as sql
 from skyledger.plans.alerting import ACTIVE_ALERTS_SQL
-from skyledger.plans.inputs import AS_OF, current_readings, new_store, observations, station_register
+from skyledger.plans.inputs import AS_OF, current_readings, current_table, new_store, observations, station_register
 from skyledger.runtime import materialize, scratch_folder
 from skyledger.schemas import ENRICHED_READING, Schema
 from skyledger.sources.csv_export import read_export
@@ -24,10 +24,6 @@ from skyledger.sources.landed import read_landed
 from skyledger.sources.tables import ALERTS, CURRENT, HISTORY
 
 
-def _current_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    return enrich_current(current_readings(spark, data_dir), station_register(spark, data_dir))
-
-
 def history_window(
     spark: SparkSession,
     data_dir: str,
@@ -59,7 +55,7 @@ FROM {sql.READINGS} WHERE event_time >= {sql.NOW} - INTERVAL 6 HOUR"""
 
 def condition_cards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each city's card: local time, description, alert level and five formatted measures."""
-    return panels.cards(_current_table(spark, data_dir))
+    return panels.cards(current_table(spark, data_dir))
 
 
 CONDITION_CARDS_SQL = f"""
@@ -189,7 +185,7 @@ def dashboard_refresh_job(
     store = new_store(spark)
     store.load(
         {
-            CURRENT: _current_table(spark, data_dir),
+            CURRENT: current_table(spark, data_dir),
             HISTORY: history.unexpired(with_city(observations(spark, data_dir)), now - RETENTION),
             ALERTS: with_event_time(read_landed(spark, data_dir, "stored_alerts")),
         }
@@ -226,7 +222,7 @@ def _after_csv(schema: Schema) -> str:
 def export_current_csv(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -> DataFrame:
     """Export the current conditions as CSV, and return the export read back."""
     store = new_store(spark)
-    store.load({CURRENT: _current_table(spark, data_dir)})
+    store.load({CURRENT: current_table(spark, data_dir)})
     return read_export(spark, dashboard.export_current(store, scratch_folder(spark, "export"), now), ENRICHED_READING)
 
 

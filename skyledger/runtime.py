@@ -31,7 +31,7 @@ class Setting:
 # The largest measured size at which the lookup side of a join is broadcast.
 BROADCAST_BYTES = Setting("spark.skyledger.broadcastBytes", 64 << 20)
 # The smallest average size of the slices into which a hot key's rows are split.
-SLICE_ROWS = Setting("spark.skyledger.sliceRows", 16_384)
+SLICE_ROWS = Setting("spark.skyledger.sliceRows", 2_048)
 # The most alert candidates of one city and level that are walked through in one array.
 FOLD_ROWS = Setting("spark.skyledger.foldRows", 250_000)
 # The most lines in one stored page of a digest.

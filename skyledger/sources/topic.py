@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.operators.messages import message_key, message_value
-from skyledger.operators.ordered import numbered
+from skyledger.operators.ordered import numbered_within
 from skyledger.operators.skew import lookup_join
 from skyledger.schemas import MESSAGE
 from skyledger.sources.inbox import Inbox
@@ -43,7 +43,7 @@ class FolderTopic(Inbox):
         """Append one keyed message per reading, each city's in `order`, skipping origins already here."""
         fresh = readings.join(self.read().select(*origin), list(origin), "left_anti")
         placed = fresh.withColumn("partition_no", F.pmod(F.xxhash64(message_key()), self.partitions))
-        queued = numbered(placed, "place", order, within=["partition_no"])
+        queued = numbered_within(placed, ["partition_no"], order, "place")
         appended = lookup_join(queued, self.end_offsets(), ["partition_no"], "left", spread_by=["place"])
         self.deliver(
             appended.withColumn("log_offset", F.expr("coalesce(position, -1) + place")).select(

@@ -23,6 +23,9 @@ def spark():
             "spark.master": "local[4]",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "America/St_Johns",
+            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.memory": "3g",
             "spark.ui.showConsoleProgress": "false",
         },
     )
@@ -54,9 +57,12 @@ def odd_dir(tmp_path_factory) -> str:
 def as_if_huge(spark):
     """Lower every size limit, so that a few rows take the routes meant for hot keys and large tables."""
     limits = {BROADCAST_BYTES: 0, SLICE_ROWS: 4, FOLD_ROWS: 20, PAGE_LINES: 3}
+    partitions = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", 32)
     for setting, value in limits.items():
         spark.conf.set(setting.key, value)
     yield
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
     for setting in limits:
         spark.conf.unset(setting.key)
 

@@ -3,6 +3,7 @@ from __future__ import annotations
 import json
 
 from skyledger.cli import main
+from skyledger.operators.responses import PROVIDER_MEMBERS
 from skyledger.schemas import LANDED_TABLES
 from skyledger.sources import tables
 from tests.builders import NOW, frame
@@ -37,7 +38,8 @@ def test_a_day_of_operation(spark, tiny_dir, store, tmp_path, capsys):
 
 def test_one_response_for_the_starter_network_reaches_the_dashboard(spark, store, tmp_path):
     main(["starter-network", "--data", str(tmp_path)])
-    body = [{"current": {"temperature_2m": 22 + place, "wind_speed_10m": 5, "weather_code": 2}} for place in range(17)]
+    measures = dict.fromkeys(PROVIDER_MEMBERS.values(), 2)
+    body = [{"current": {**measures, "temperature_2m": 22 + place}} for place in range(17)]
     response = {"response_id": 1, "list_id": 1, "fetched_at": NOW, "http_status": 200, "body": json.dumps(body)}
     landed = frame(spark, LANDED_TABLES["provider_responses"], [response])
     landed.write.parquet(str(tmp_path / "provider_responses.parquet"))

@@ -53,10 +53,13 @@ def test_hot_groups_are_cut_evenly_despite_ties_and_outliers(skewed, as_if_huge)
     assert sliced.groupBy("key", "_slice").count().agg(F.max("count")).first()[0] <= 30
 
 
-def test_all_rows_are_numbered_in_code_point_order(spark, any_size):
+@pytest.mark.parametrize("one_task", ["true", "false"])
+def test_all_rows_are_numbered_in_code_point_order(spark, one_task):
+    session = spark.newSession()
+    session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", one_task)
     names = [f"{first}{number}" for first in ("", " ", "a", "Z", '"', "é", "～", "🌪") for number in range(12)]
-    cities = frame(spark, {"city": "string"}, [{"city": name} for name in names])
-    assert column(numbered(cities, "number", ["city"]), "city", "number") == sorted(names)
+    cities = frame(session, {"city": "string"}, [{"city": name} for name in names])
+    assert column(numbered(cities, ["city"], "number"), "city", "number") == sorted(names)
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
