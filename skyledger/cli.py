@@ -23,7 +23,7 @@ from skyledger.sources.store import Store
 from skyledger.sources.topic import open_topic
 from skyledger.streaming import delivery, rollups
 from skyledger.streaming.consumer import Consumer
-from skyledger.streaming.runner import EVERY_30_SECONDS, UNTIL_CAUGHT_UP
+from skyledger.streaming.runner import EVERY_30_SECONDS, UNTIL_CAUGHT_UP, await_stream
 
 QUERIES = {
     name: function
@@ -118,21 +118,21 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
         retention=_retention(args),
         expiry_step=args.expire_every_seconds * SECOND,
     )
-    consumer.start(open_topic(spark, args.topic).stream(), args.trigger).awaitTermination()
+    await_stream(consumer.start(open_topic(spark, args.topic).stream(), args.trigger), consumer.store)
 
 
 @_command("follow", "stream", "--topic", "--store", "--once")
 def _follow(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into one of the other tables."""
-    messages = open_topic(spark, args.topic).stream()
-    _TOPIC_STREAMS[args.stream](messages, Store(spark, args.store), args.trigger).awaitTermination()
+    store, messages = Store(spark, args.store), open_topic(spark, args.topic).stream()
+    await_stream(_TOPIC_STREAMS[args.stream](messages, store, args.trigger), store)
 
 
 @_command("subscribe", "--topic", "--store", "--once")
 def _subscribe(spark: SparkSession, args: Namespace) -> DataFrame:
     """Account for the topic's consumed and lost offsets from now on."""
     store = Store(spark, args.store)
-    delivery.start_subscription(open_topic(spark, args.topic), store, args.trigger).awaitTermination()
+    await_stream(delivery.start_subscription(open_topic(spark, args.topic), store, args.trigger), store)
     return delivery.read_subscription(store)
 
 

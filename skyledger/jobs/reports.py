@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from datetime import date, datetime, timedelta
 
 from pyspark.sql import DataFrame
@@ -15,6 +16,10 @@ from skyledger.operators.quality import CRITICAL
 from skyledger.sources.store import Store, only_days
 from skyledger.sources.tables import CURRENT, INCIDENTS, SUMMARY_OUTBOX
 
+log = logging.getLogger(__name__)
+
+_NO_DATA = f"No data in {CURRENT.name} table"
+
 
 def monitor_freshness(store: Store, now: datetime, max_lag: timedelta = MAX_LAG) -> DataFrame:
     """Return the cities whose current reading is older than `max_lag`, and raise one incident that lists them.
@@ -27,7 +32,8 @@ def monitor_freshness(store: Store, now: datetime, max_lag: timedelta = MAX_LAG)
         current = transaction.read(CURRENT)
         stale = stale_cities(current, now, max_lag)
         if current.isEmpty():
-            incident = incidents.single_incident(store.spark, CRITICAL, check_id, f"No data in {CURRENT.name} table")
+            log.critical("%s in %s", _NO_DATA, store.root.location)
+            incident = incidents.single_incident(store.spark, CRITICAL, check_id, _NO_DATA)
         else:
             incident = incidents.stale_incident(stale, check_id)
         transaction.append_new(INCIDENTS, incident)

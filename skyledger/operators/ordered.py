@@ -127,7 +127,8 @@ class OrderedGroups:
             rows.filter(F.pmod(F.xxhash64(*keys, *order), sizes.slice_rows) == 0)
             .groupBy(key_hash(keys).alias("_key"))
             .agg(F.collect_set(position).alias("cuts"))
-            .filter(F.size("cuts") > 1)
+            # The number of cuts estimates a key's size. Keys that look less than half hot stay whole.
+            .filter(F.size("cuts") >= sizes.hot_above // (2 * sizes.slice_rows))
         )
         all_cuts = F.flatten(F.collect_list("cuts"))
         # The cuts come back as JSON, which keeps their types exact and makes them one constant in the plan.

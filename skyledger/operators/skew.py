@@ -13,10 +13,11 @@ from skyledger.runtime import BROADCAST_BYTES, SLICE_ROWS, materialize
 # All hot keys together are split into about this many slices at most, however large the data. That
 # bounds every table with one row per hot key or slice, which is what allows broadcasting them.
 MAX_SLICES = 16_384
-# A key is left whole until it is as large as this many slices.
-_FEWEST_SLICES = 4
-# Up to this many rows, a key is also left whole if it is within one task's fair share of all rows.
+# A key is hot once it exceeds one task's fair share of the rows, or this many, and would fill a few slices.
 _MOST_WHOLE_ROWS = 1_000_000
+_FEWEST_SLICES = 4
+# Slices go to tasks by hash, so each task needs many for the load to even out.
+_SLICES_PER_TASK = 16
 _ROW_OVERHEAD_BYTES = 32
 
 
@@ -38,9 +39,9 @@ class KeySizes:
         spark = rows.sparkSession
         counts = rows.groupBy(key_hash(keys)).count()
         largest, total = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-        slice_rows = max(SLICE_ROWS.get(spark), total // MAX_SLICES)
-        fair_share = total // int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return cls(largest, max(_FEWEST_SLICES * slice_rows, min(fair_share, _MOST_WHOLE_ROWS)), slice_rows)
+        fair_share = min(total // int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_WHOLE_ROWS)
+        slice_rows = max(SLICE_ROWS.get(spark), fair_share // _SLICES_PER_TASK, total // MAX_SLICES)
+        return cls(largest, max(fair_share, _FEWEST_SLICES * slice_rows), slice_rows)
 
     @property
     def any_hot(self) -> bool:

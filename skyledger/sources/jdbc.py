@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager, suppress
 from dataclasses import dataclass, field
+from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
@@ -99,7 +100,8 @@ def open_database(spark: SparkSession) -> Iterator[Database]:
         return
     # Derby would otherwise write its log into the working directory.
     spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
-    url = f"jdbc:derby:{scratch_folder(spark, 'database').removeprefix('file:')}"
+    scratch = urlparse(scratch_folder(spark, "database"))
+    url = f"jdbc:derby:{'directory' if scratch.scheme in ('', 'file') else 'memory'}:{scratch.path}"
     try:
         yield Database(spark, f"{url};create=true")
     finally:

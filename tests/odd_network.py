@@ -11,7 +11,7 @@ from skyledger.operators.responses import PROVIDER_MEMBERS
 from tests.builders import NAN, as_json, at, land
 
 HOT_CITY = "Port Busy"
-_CITIES = ["", " Kano", "Kano", "Kano ", "kano", "é", "é", 'A "B", C', "back\\slash", "None", "～", "🌪 Town"]
+_CITIES = ["", " Kano", "Kano", "Kano ", "kano", "é", "e\u0301", 'A "B", C', "back\\slash", "None", "～", "🌪 Town"]
 _ZONES = ["Africa/Cairo", "Asia/Kolkata", "America/Winnipeg", "Pacific/Auckland", None, "africa/lagos", "+01:00"]
 _JUNK_TIMES = [None, "", "12:00", "2024", "2024-02-30T08:00:00+00:00", "2024-10-31T24:00:00Z", " 2024-10-31T10:00:00Z"]
 
@@ -144,7 +144,7 @@ def _view(rng: random.Random, number: int) -> dict:
     return {
         "view_id": number,
         "window_hours": rng.choice([None, 1, 6, 24, 0, -3, 10_000]),
-        "cities_text": rng.choice([None, "", " , ,", "Kano,\tKano , kano", f" {HOT_CITY}\n,é", "Nowhere"]),
+        "cities_text": rng.choice([None, "", " , ,", "Kano,\tKano , kano", f"\u00a0{HOT_CITY}\n,é", "Nowhere"]),
         "city_a": rng.choice([None, "Nowhere", _city(rng), _city(rng)]),
         "city_b": _city(rng),
     }

@@ -81,7 +81,7 @@ def test_a_rerun_leaves_one_summary_per_date_in_city_order(spark, store):
 def test_awkward_text_survives_the_csv_export(spark, store, register, tmp_path):
     names = sorted(
         [" lead", "trail ", " ", "a,b", '"', '""', 'say "hi"', "back\\", '\\"', "#hash", "null", "NaN", "\\N", "Ìlà 🌪"]
-        + ["two\nlines", "old\rmac", "dos\r\nline", "\n", "tab\t", "nul\0byte", "﻿mark"]
+        + ["two\nlines", "old\rmac", "dos\r\nline", "\n", "tab\t", "nul\0byte", "\ufeffmark"]
     )
     readings = [reading(name, country="", temperature_c=NAN, latitude=0.1 + 0.2) for name in reversed(names)]
     store.load({CURRENT: enrich(observed(spark, readings), register)})

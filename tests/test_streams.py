@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -18,7 +19,7 @@ from skyledger.sources.store import Transaction
 from skyledger.sources.topic import FolderTopic
 from skyledger.streaming import alerts, delivery, rollups
 from skyledger.streaming.consumer import Consumer
-from skyledger.streaming.runner import UNTIL_CAUGHT_UP
+from skyledger.streaming.runner import UNTIL_CAUGHT_UP, await_stream
 from tests.builders import NOW, at, column, messages, reading
 from tests.compare import assert_same_rows, rows_of, run_sql
 
@@ -115,3 +116,13 @@ def test_a_failed_batch_leaves_only_an_incident_and_stops(spark, topic, store, r
     assert rows_of(store.read(tables.INCIDENTS).select("kind", "batch_label", "body")) == [
         ("failure", "Batch 0", "consumer: division by zero")
     ]
+
+
+def test_a_failure_outside_any_batch_is_an_incident_too(spark, topic, store):
+    topic.deliver(messages(spark, [reading()]))
+    await_stream(rollups.start_sessions(topic.stream(), store, UNTIL_CAUGHT_UP), store)
+    # Made up for the test: a damaged entry in the checkpoint.
+    Path(store.root / f"_streams/{rollups.SESSIONS.name}/offsets/1").write_text("damaged")
+    with pytest.raises(StreamingQueryException):
+        await_stream(rollups.start_sessions(topic.stream(), store, UNTIL_CAUGHT_UP), store)
+    assert rows_of(store.read(tables.INCIDENTS).select("kind", "batch_label")) == [("failure", "Unknown batch")]
