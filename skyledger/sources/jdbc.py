@@ -9,6 +9,7 @@ from urllib.parse import urlparse
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skyledger.runtime import Setting, runs_in_one_process, scratch_folder
 from skyledger.schemas import Schema
@@ -86,7 +87,8 @@ class Database:
         low, high = self.spark.read.jdbc(self.url, extent, properties=properties).first()
         parts = CONNECTIONS.get(self.spark)
         rows = self.spark.read.jdbc(self.url, table, split_by, low or 0, high or 0, parts, properties=properties)
-        return rows.toDF(*map(str.lower, rows.columns))
+        # Telling Spark that a table is empty spares the shuffle of any join with it.
+        return rows.toDF(*map(str.lower, rows.columns)).filter(F.lit(low is not None))
 
 
 @contextmanager
