@@ -45,3 +45,13 @@ def text(*parts: Column | str) -> Column:
 def named(**columns: Column) -> list[Column]:
     """Alias columns by keyword, for `select`, `agg` and `struct`."""
     return [column.alias(name) for name, column in columns.items()]
+
+
+def count_at_or_below(sorted_values: Column, most: int, value: Column) -> Column:
+    """Binary search in a constant, ascending array of at most `most` values."""
+    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(most.bit_length()))))
+    return F.aggregate(
+        steps,
+        F.lit(0),
+        lambda count, step: F.when(F.get(sorted_values, count + step - 1) <= value, count + step).otherwise(count),
+    )

@@ -16,7 +16,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import named
+from skyledger.functions.columns import count_at_or_below, named
 from skyledger.operators.skew import KeySizes, key_hash
 from skyledger.runtime import materialize
 
@@ -115,7 +115,9 @@ class OrderedGroups:
         """Measure the groups and choose where to cut the hot ones.
 
         A row starts a new slice if its hash is a multiple of the slice size. That follows the data's own
-        density, ties and outliers included, and gives the same slices when lost tasks run again.
+        density, ties and outliers included, and gives the same slices when lost tasks run again. The hash
+        only places the cuts; every row belongs to a slice.
+
         Passing `sizes` saves the measuring. They may be rough, such as those of coarser keys.
         """
         whole = cls(tuple(keys), tuple(order))
@@ -138,7 +140,7 @@ class OrderedGroups:
         if not hot_keys:
             return whole
         sorted_cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType, _EXACT_TIMES))
-        slice_no = _count_at_or_below(sorted_cuts, count, position)
+        slice_no = count_at_or_below(sorted_cuts, count, position)
         return cls(whole.keys, whole.order, key_hash(keys).isin(hot_keys), slice_no)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
@@ -175,16 +177,6 @@ class OrderedGroups:
         return slices.select(F.struct(*self.keys, "_slice").alias("_carried_to"), *carried)
 
 
-def _count_at_or_below(sorted_values: Column, size: int, value: Column) -> Column:
-    """Binary search in a constant array."""
-    steps = F.array(*(F.lit(1 << bit) for bit in reversed(range(size.bit_length()))))
-    return F.aggregate(
-        steps,
-        F.lit(0),
-        lambda count, step: F.when(F.get(sorted_values, count + step - 1) <= value, count + step).otherwise(count),
-    )
-
-
 def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str], name: str) -> DataFrame:
     """Number each group's rows from 1 in the given order. Reads `rows` more than once."""
     return OrderedGroups.plan(rows, keys, order).running(rows, **{name: Sum(F.lit(1), Span.UP_TO)})

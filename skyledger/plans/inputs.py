@@ -13,7 +13,7 @@ from skyledger.operators.enrich import classify, enrich_current
 from skyledger.operators.stations import Register
 from skyledger.runtime import scratch_folder
 from skyledger.schemas import LANDED_TABLES
-from skyledger.sources.inbox import Inbox, in_arrival_order
+from skyledger.sources.inbox import Inbox, turns_by_arrival
 from skyledger.sources.landed import read_landed
 from skyledger.sources.store import Store
 from skyledger.streaming.runner import UNTIL_CAUGHT_UP, Trigger
@@ -53,18 +53,14 @@ def new_store(spark: SparkSession) -> Store:
 
 
 def replay(
-    spark: SparkSession,
-    data_dir: str,
-    table: str,
-    start: Callable[[DataFrame, Store, Trigger], StreamingQuery],
-    deliveries: int = 2,
+    spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame, Store, Trigger], StreamingQuery]
 ) -> Store:
-    """Stream a whole landed table, in `seq` order, into a new store.
+    """Stream a whole landed table, in `seq` order and in two or more deliveries, into a new store.
 
     The stream stops after each delivery and resumes from its checkpoint for the next.
     """
     store, inbox = new_store(spark), Inbox(spark, scratch_folder(spark, table), LANDED_TABLES[table])
-    parts = in_arrival_order(read_landed(spark, data_dir, table, spread=True), deliveries)
-    for _ in inbox.deliver_in_turn(parts):
+    turn, turns = turns_by_arrival(read_landed(spark, data_dir, table))
+    for _ in inbox.deliver_in_turn(read_landed(spark, data_dir, table, spread=True), turn, turns):
         start(inbox.stream(), store, UNTIL_CAUGHT_UP).awaitTermination()
     return store

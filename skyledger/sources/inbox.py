@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator, Sequence
-from functools import partial
-from itertools import pairwise
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.runtime import concurrently
+from skyledger.functions.columns import count_at_or_below
 from skyledger.schemas import Schema, ddl
 from skyledger.sources.files import Folder
 
+_ROWS_PER_TURN = 1_000_000_000
+_MOST_TURNS = 1_000
+
 
 class Inbox:
     """Parquet deliveries under one folder.
@@ -28,21 +29,19 @@ class Inbox:
         self.folder = Folder(spark, location)
         self.folder.create()
 
-    def _prepare(self, rows: DataFrame) -> str:
+    def deliver(self, rows: DataFrame) -> None:
         name = f"delivery-{uuid.uuid4().hex}"
         rows.write.parquet(self.folder / f"_{name}")
-        return name
-
-    def deliver(self, rows: DataFrame) -> None:
-        name = self._prepare(rows)
         self.folder.publish(f"_{name}", name)
 
-    def deliver_in_turn(self, parts: Sequence[DataFrame]) -> Iterator[int]:
-        """Write all parts at once, then reveal them one by one, yielding each one's position."""
-        names = concurrently(self.spark, *(partial(self._prepare, rows) for rows in parts))
-        for position, name in enumerate(names):
-            self.folder.publish(f"_{name}", name)
-            yield position
+    def deliver_in_turn(self, rows: DataFrame, turn: Column, turns: int) -> Iterator[int]:
+        """Write the rows in one pass, then reveal those of each turn from 0 on, yielding after each."""
+        name = f"delivery-{uuid.uuid4().hex}"
+        rows.withColumn("turn", turn).write.partitionBy("turn").parquet(self.folder / f"_{name}")
+        for number in range(turns):
+            if self.folder.exists(draft := f"_{name}/turn={number}"):
+                self.folder.publish(draft, f"{name}-{number}")
+            yield number
 
     def read(self) -> DataFrame:
         return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.location, recursiveFileLookup=True)
@@ -51,12 +50,13 @@ class Inbox:
         return self.spark.readStream.schema(ddl(self.schema)).parquet(self.folder.location, recursiveFileLookup=True)
 
 
-def in_arrival_order(rows: DataFrame, parts: int) -> list[DataFrame]:
-    """Cut rows into consecutive ranges of `seq` of about equal size, which together hold each row once."""
-    if parts < 2:
-        return [rows]
-    shares = [number / parts for number in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx("seq", shares, 100 * parts)).first()[0] or [0] * len(shares)
-    seq = F.col("seq")
-    middle = [(seq > low) & (seq <= high) for low, high in pairwise(cuts)]
-    return [rows.filter(part) for part in (seq <= cuts[0], *middle, seq > cuts[-1])]
+def turns_by_arrival(rows: DataFrame, fewest: int = 2) -> tuple[Column, int]:
+    """Each row's turn, and the number of turns: consecutive ranges of `seq` with about as many rows each.
+
+    A large table gets more turns than the `fewest`, so that its micro-batches stay manageable.
+    """
+    shares = F.expr(f"array({', '.join(f'{step / _MOST_TURNS}D' for step in range(_MOST_TURNS))})")
+    count, marks = rows.agg(F.count("*"), F.percentile_approx("seq", shares)).first()
+    turns = min(max(fewest, count // _ROWS_PER_TURN), _MOST_TURNS)
+    starts = [marks[number * _MOST_TURNS // turns] for number in range(1, turns) if count]
+    return count_at_or_below(F.lit(starts).cast("array<bigint>"), turns, F.col("seq")), turns

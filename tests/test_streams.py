@@ -13,7 +13,7 @@ from skyledger.plans import alerting, streams
 from skyledger.plans.inputs import AS_OF
 from skyledger.schemas import LANDED_TABLES
 from skyledger.sources import tables
-from skyledger.sources.inbox import Inbox, in_arrival_order
+from skyledger.sources.inbox import Inbox, turns_by_arrival
 from skyledger.sources.landed import read_landed
 from skyledger.sources.store import Transaction
 from skyledger.sources.topic import FolderTopic
@@ -62,13 +62,14 @@ def test_a_stream_recovers_from_crashes(spark, odd_dir, store, tmp_path, monkeyp
     source, start_stream, output, statement = STREAMS[name]
     inbox = Inbox(spark, str(tmp_path / "inbox"), LANDED_TABLES[source])
     start = partial(start_stream, inbox.stream(), store, UNTIL_CAUGHT_UP)
-    first, second, third = in_arrival_order(read_landed(spark, odd_dir, source), 3)
+    rows = read_landed(spark, odd_dir, source)
+    deliveries = inbox.deliver_in_turn(rows, *turns_by_arrival(rows, fewest=3))
 
-    inbox.deliver(first)
+    next(deliveries)
     crash(start, monkeypatch, after_commit=True)
-    inbox.deliver(second)
+    next(deliveries)
     crash(start, monkeypatch, after_commit=False)
-    inbox.deliver(third)
+    next(deliveries)
     start().awaitTermination()
 
     result = rollups.read_sessions(store, AS_OF) if output is rollups.SESSIONS else store.read(output)
