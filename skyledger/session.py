@@ -12,6 +12,10 @@ SETTINGS = {
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # One consumer batch generates more classes than the default cache holds, and would compile them anew.
     "spark.sql.codegen.cache.maxEntries": "4000",
+    # The library adds no artifacts, and with a class loader per session each stream compiles its code anew.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Spark renders the plan again after every adaptive stage, which the short form makes cheaper.
+    "spark.sql.ui.explainMode": "simple",
     # Recording the Python call site of every column makes building a plan several times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -21,3 +25,13 @@ SETTINGS = {
 def build_session(app_name: str = "skyledger", settings: Mapping[str, str] | None = None) -> SparkSession:
     """Start or join a session. The master, memory and shuffle partitions come from `spark-submit` or `settings`."""
     return SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})}).getOrCreate()
+
+
+def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
+    """Settings for a session on one machine."""
+    return {
+        "spark.master": f"local[{cores}]",
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.ui.showConsoleProgress": "false",
+    }

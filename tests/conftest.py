@@ -8,7 +8,7 @@ import pytest
 from skyledger.operators.stations import Register
 from skyledger.runtime import BROADCAST_BYTES, FOLD_ROWS, PAGE_LINES, SLICE_ROWS
 from skyledger.schemas import LANDED_TABLES
-from skyledger.session import build_session
+from skyledger.session import build_session, local_settings
 from skyledger.sources.store import Store
 from tests.builders import frame
 from tests.odd_network import land_odd_network
@@ -17,18 +17,7 @@ from tests.odd_network import land_odd_network
 @pytest.fixture(scope="session")
 def spark():
     """A session in an awkward time zone, on which no result may depend."""
-    session = build_session(
-        "skyledger-tests",
-        {
-            "spark.master": "local[4]",
-            "spark.sql.shuffle.partitions": "4",
-            "spark.sql.session.timeZone": "America/St_Johns",
-            # Thousands of tiny jobs finish sooner without the JVM's optimising compiler.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
-            "spark.driver.memory": "3g",
-            "spark.ui.showConsoleProgress": "false",
-        },
-    )
+    session = build_session("skyledger-tests", local_settings(4) | {"spark.sql.session.timeZone": "America/St_Johns"})
     session.sparkContext.setLogLevel("OFF")
     return session
 
