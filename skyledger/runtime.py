@@ -5,17 +5,22 @@ from __future__ import annotations
 import re
 import tempfile
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from dataclasses import dataclass
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from skyledger.sources.files import Folder
+
 T = TypeVar("T")
 
+_SCOPE_FOLDER: ContextVar[str | None] = ContextVar("scope_folder", default=None)
+
 
 @dataclass(frozen=True)
 class Setting:
@@ -55,10 +60,27 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="skyledger-"))
         shared = context.getCheckpointDir()
-    return f"{shared.rstrip('/')}/skyledger-{context.applicationId}/{purpose}-{uuid.uuid4().hex}"
+    parent = _SCOPE_FOLDER.get() or f"{shared.rstrip('/')}/skyledger-{context.applicationId}"
+    return f"{parent}/{purpose}-{uuid.uuid4().hex}"
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """Put the block's scratch files in a new folder of its own, and remove that folder at the end.
+
+    Yields `keep`, which materializes a result outside the scope so that it outlives the block.
+    """
+    outside = copy_context()
+    folder = scratch_folder(spark, "scope")
+    entered = _SCOPE_FOLDER.set(folder)
+    try:
+        yield lambda rows: outside.copy().run(materialize, rows)
+    finally:
+        _SCOPE_FOLDER.reset(entered)
+        Folder(spark, folder).remove()
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, parquet_options: Mapping[str, str] | None = None) -> DataFrame:
     """Write rows to shared scratch space and read them back.
 
     This cuts the lineage in a way that survives lost executors. Unlike a checkpoint it also resets
@@ -66,7 +88,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = scratch_folder(spark, "step")
-    rows.write.parquet(folder)
+    rows.write.options(**(parquet_options or {})).parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
 
 
@@ -86,5 +108,5 @@ def concurrently(spark: SparkSession, *steps: Callable[[], T]) -> list[T]:
     Waits for all of them, then returns their results or raises the first error.
     """
     with ThreadPoolExecutor(max(len(steps), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(step)) for step in steps]
     return [future.result() for future in futures]

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 
 
 class Folder:
-    """A folder that every executor can reach. Nothing here deletes or overwrites a file."""
+    """A folder that every executor can reach. Nothing here overwrites a file."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._path_class = spark._jvm.org.apache.hadoop.fs.Path
@@ -27,6 +27,10 @@ class Folder:
     def create(self) -> None:
         self._fs.mkdirs(self._path(""))
 
+    def remove(self, name: str = "") -> None:
+        """Remove a file or folder. Only for what the calling run itself named and made."""
+        self._fs.delete(self._path(name), True)
+
     def size_bytes(self, name: str) -> int:
         return self._fs.getContentSummary(self._path(name)).getLength()
 

@@ -11,13 +11,14 @@ _ROW_GROUP_BYTES = 128 << 20
 
 
 def read_landed(spark: SparkSession, folder: str, table: str, spread: bool = False) -> DataFrame:
-    """Read `<folder>/<table>.parquet` with its declared schema.
+    """Read `<folder>/<table>.parquet`, with its declared schema if it has one.
 
     A task reads whole row groups, so a small table may keep only one core busy. Ask to `spread` it before
     costly work on each row. A table that keeps half the cores busy anyway is never shuffled for that.
     """
-    name, schema = f"{table}.parquet", LANDED_TABLES[table]
-    rows = spark.read.schema(ddl(schema)).parquet(f"{folder}/{name}")
+    name = f"{table}.parquet"
+    reader = spark.read.schema(ddl(LANDED_TABLES[table])) if table in LANDED_TABLES else spark.read
+    rows = reader.parquet(f"{folder}/{name}")
     cores = spark.sparkContext.defaultParallelism
     if not spread or Folder(spark, folder).size_bytes(name) >= cores * _ROW_GROUP_BYTES:
         return rows
