@@ -11,15 +11,12 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
-from skyledger.schemas import LANDED_TABLES
-
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows of the statement."""
     with duckdb.connect() as connection:
-        for table in LANDED_TABLES:
-            path = Path(data_dir, f"{table}.parquet")
-            connection.execute(f"CREATE VIEW {table} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.execute(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         result = connection.sql(statement)
         return list(result.columns), result.fetchall()
 
