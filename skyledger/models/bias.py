@@ -19,15 +19,17 @@ from skyledger.operators.stations import Register
 from skyledger.operators.trends import hourly_medians
 from skyledger.runtime import materialize
 
-_MAX_STEPS = 500
 _STATION = ("city", "cell", "hours", "cell_cities")
 
 
-def estimate_bias(readings: DataFrame, register: Register, tolerance_c: float = 0.005) -> DataFrame:
+def estimate_bias(
+    readings: DataFrame, register: Register, tolerance_c: float = 0.005, max_steps: int = 500
+) -> DataFrame:
     """Each placed station's `hours`, the `cell_cities` that share its cell, and `bias_c` to within the tolerance.
 
     The matrix has rows that sum to 1 and no positive entries off its diagonal. So no bias is further from
-    its true value than the largest residual is from 0, which makes the stopping rule a guarantee.
+    its true value than the largest residual is from 0, which makes the stopping rule a guarantee. If `max_steps`
+    steps don't reach it, this raises `RuntimeError`.
     """
     medians = hourly_medians(readings)
     placed = register.attach(medians, degree_cell().alias("cell"), how="inner", spread_by=())
@@ -35,7 +37,7 @@ def estimate_bias(readings: DataFrame, register: Register, tolerance_c: float =
 
     state = materialize(cells.first_state())
     last_size = None
-    for _ in range(_MAX_STEPS):
+    for _ in range(max_steps):
         worst, size = state.selectExpr("max(abs(residual))", "sum(residual * residual / (hours + 1))").first()
         if worst is None or worst <= tolerance_c:
             return state.select("city", "hours", "cell_cities", "bias_c")
@@ -48,7 +50,7 @@ def estimate_bias(readings: DataFrame, register: Register, tolerance_c: float =
             }
         ).drop("effect")
         last_size = size
-    raise RuntimeError(f"The biases did not converge in {_MAX_STEPS} steps")
+    raise RuntimeError(f"The biases did not converge in {max_steps} steps")
 
 
 class _Cells:

@@ -23,7 +23,6 @@ from skyledger.operators.skew import KeySizes
 
 # Each set of limits adds columns to the sorted rows, so many sets are replayed in several passes.
 _SETS_PER_PASS = 8
-_MAX_THRESHOLD_ROWS = 10_000
 
 
 def episodes(classified: DataFrame) -> DataFrame:
@@ -92,10 +91,13 @@ def funnel(classified: DataFrame, rules: AlertRules = ALERT_RULES) -> DataFrame:
     )
 
 
-def read_rule_sets(threshold_sets: DataFrame) -> dict[int, AlertRules]:
-    """Turn a configuration table, one row per set and tier, into rules. A tier without a row never matches."""
-    if threshold_sets.count() > _MAX_THRESHOLD_ROWS:
-        raise ValueError(f"Threshold sets are configuration; pass at most {_MAX_THRESHOLD_ROWS} rows at a time")
+def read_rule_sets(threshold_sets: DataFrame, max_rows: int = 10_000) -> dict[int, AlertRules]:
+    """Turn a configuration table, one row per set and tier, into rules. A tier without a row never matches.
+
+    The table is collected, so one of over `max_rows` rows raises `ValueError`.
+    """
+    if threshold_sets.count() > max_rows:
+        raise ValueError(f"Threshold sets are configuration; pass at most {max_rows} rows at a time")
     no_tiers = AlertRules(severe=Limits(), warning=Limits(), advisory=Limits())
     rule_sets: dict[int, AlertRules] = {}
     for row in threshold_sets.collect():
