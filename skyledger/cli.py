@@ -14,12 +14,12 @@ from skyledger.functions.times import HOUR, MINUTE, SECOND, as_utc, utc_now
 from skyledger.jobs import catch_up, dashboard, end_to_end, maintenance, producer, relational, reports
 from skyledger.operators.stations import Register
 from skyledger.plans import alerting, analytics, data_quality, enrichment, ingest, serving, storage, streams
+from skyledger.runtime import scratch_scope
 from skyledger.session import build_session
-from skyledger.sources import tables
 from skyledger.sources.jdbc import Database
 from skyledger.sources.landed import read_landed
 from skyledger.sources.starter_network import land_starter_network
-from skyledger.sources.store import Store
+from skyledger.sources.store import RETIRED, Store
 from skyledger.sources.topic import open_topic
 from skyledger.streaming import delivery, rollups
 from skyledger.streaming.consumer import Consumer
@@ -55,6 +55,7 @@ _ARGUMENTS = {
         "help": "stop when caught up, instead of running every 30 seconds",
     },
     "--adopt": {"action": "store_true", "help": "first import stored_current and stored_alerts"},
+    "--sync": {"action": "store_true", "help": "send each batch to the database that spark.skyledger.jdbc.url names"},
     "--retention-hours": {"type": float, "default": RETENTION / HOUR},
     "--expire-every-seconds": {"type": float, "default": 1, "help": "least time between deletions of old rows"},
     "--max-lag-minutes": {"type": float, "default": MAX_LAG / MINUTE},
@@ -108,7 +109,10 @@ def _produce(spark: SparkSession, args: Namespace) -> None:
     producer.produce(store, topic, responses, poll_lists, _register(spark, args))
 
 
-@_command("consume", "--data", "--topic", "--store", "--now", "--once", "--retention-hours", "--expire-every-seconds")
+@_command(
+    "consume",
+    *("--data", "--topic", "--store", "--now", "--once", "--sync", "--retention-hours", "--expire-every-seconds"),
+)
 def _consume(spark: SparkSession, args: Namespace) -> None:
     """Stream the topic into the weather tables and outboxes."""
     consumer = Consumer(
@@ -117,6 +121,7 @@ def _consume(spark: SparkSession, args: Namespace) -> None:
         clock=lambda: _now(args),
         retention=_retention(args),
         expiry_step=args.expire_every_seconds * SECOND,
+        database=Database.from_config(spark) if args.sync else None,
     )
     await_stream(consumer.start(open_topic(spark, args.topic).stream(), args.trigger), consumer.store)
 
@@ -200,11 +205,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 @_command("tidy", "--store")
 def _tidy(spark: SparkSession, args: Namespace) -> None:
-    """Merge the consumer's small folders, and list the folders that no table uses any more."""
+    """Merge the consumer's small files. Stop the consumer first; while it runs, it merges them itself."""
     store = Store(spark, args.store)
-    for table in (tables.ALERT_OUTBOX, tables.INCIDENTS, tables.QUARANTINE):
-        maintenance.merge_folders(store, table)
-    print(*store.unused_folders(), sep="\n")
+    maintenance.merge_small_files(store)
+    print(f"{len(store.root.list(RETIRED))} replaced files and folders wait for removal in {store.root / RETIRED}")
 
 
 @_command("query", "name", "--data", "--save")
@@ -224,6 +228,7 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(argument, **_ARGUMENTS[argument])
     args = parser.parse_args(argv)
     spark = SparkSession.getActiveSession() or build_session(f"skyledger {args.command}")
-    result = args.run(spark, args)
-    if result is not None:
-        result.show(truncate=40)
+    with scratch_scope(spark):
+        result = args.run(spark, args)
+        if result is not None:
+            result.show(truncate=40)

@@ -9,25 +9,40 @@ from pyspark.sql import DataFrame
 from skyledger.config import ALERT_RULES, QUALITY_RULES, RETENTION, AlertRules, QualityRules
 from skyledger.jobs import steps
 from skyledger.operators.current import latest_per_city
-from skyledger.operators.enrich import enrich_current, localize, without_city
+from skyledger.operators.enrich import enrich, enrich_current, localize, with_city, without_city
 from skyledger.operators.history import unexpired
-from skyledger.operators.quality import run_checks
+from skyledger.operators.quality import checked_columns, run_checks
 from skyledger.operators.stations import Register
 from skyledger.runtime import concurrently
-from skyledger.sources.store import Store
-from skyledger.sources.tables import ALERTS, CURRENT, QUALITY_ISSUES, REJECTED_READINGS, WEATHER_TABLES
+from skyledger.sources.store import Store, Transaction
+from skyledger.sources.tables import (
+    ALERTS,
+    APPLIED_READINGS,
+    CURRENT,
+    HISTORY,
+    QUALITY_ISSUES,
+    REJECTED_READINGS,
+    WEATHER_TABLES,
+)
 
 
 def adopt(
     store: Store, current: DataFrame, alerts: DataFrame, register: Register, rules: AlertRules = ALERT_RULES
 ) -> None:
-    """Start a store from another system's current readings and alert log. Tables that exist are left alone."""
-    imports = {
-        CURRENT: enrich_current(current, register, rules),
-        ALERTS: localize(alerts, register, spread_by=["alert_id"]),
-    }
-    existing = store.manifest().tables
-    store.load({table: rows for table, rows in imports.items() if table.name not in existing})
+    """Start a store from another system's current readings and alert log. Adopting again changes nothing.
+
+    Raises `ValueError` if the store has taken readings of its own, since an import would overwrite them.
+    """
+    with store.transaction() as transaction:
+        if not transaction.advance("adopted", 1):
+            return
+        if store.folders(CURRENT) or store.folders(ALERTS):
+            raise ValueError(f"{store.root.location} has weather tables of its own, so it can't adopt others")
+        concurrently(
+            store.spark,
+            lambda: transaction.replace(CURRENT, enrich_current(current, register, rules)),
+            lambda: transaction.append(ALERTS, localize(alerts, register, spread_by=["alert_id"])),
+        )
 
 
 def catch_up(
@@ -41,18 +56,30 @@ def catch_up(
 ) -> None:
     """Check and enrich the backlog, upsert current, append history and alerts, and expire old rows.
 
-    All of it is one commit, so a run that fails changes nothing, and neither does a second run. Rows that
-    are already too old are never written. Nobody is notified about a backlog.
+    All of it is one commit, so a run that fails changes nothing. The store remembers which readings it has applied,
+    and skips them whatever has happened to them since. Rows that are already too old are never written. Nobody is
+    notified about a backlog.
     """
     cutoff = now - retention
     store.create(*WEATHER_TABLES)
     with store.transaction() as transaction:
+        new = store.unseen(APPLIED_READINGS, backlog)
         concurrently(
             store.spark,
-            lambda: transaction.append_new(REJECTED_READINGS, without_city(backlog)),
-            lambda: transaction.append_new(QUALITY_ISSUES, run_checks(backlog, register.count, quality_rules)),
-            lambda: steps.upsert_current(transaction, enrich_current(latest_per_city(backlog), register, rules)),
-            lambda: steps.append_history(transaction, unexpired(backlog, cutoff), register, rules),
-            lambda: steps.log_alerts(transaction, backlog, rules, register, cutoff),
+            lambda: transaction.append(APPLIED_READINGS, new.select("seq", *checked_columns(quality_rules))),
+            lambda: transaction.append(REJECTED_READINGS, without_city(new)),
+            lambda: _recheck_batches(transaction, new, register.count, quality_rules),
+            lambda: steps.upsert_current(transaction, enrich_current(latest_per_city(new), register, rules)),
+            lambda: transaction.append(HISTORY, enrich(unexpired(with_city(new), cutoff), register, rules)),
+            lambda: steps.log_alerts(transaction, new, rules, register, cutoff),
             lambda: steps.expire(transaction, cutoff),
         )
+
+
+def _recheck_batches(transaction: Transaction, new: DataFrame, expected: int, rules: QualityRules) -> None:
+    """Replace the issues of each batch that has new readings. A batch is checked whole, in whatever parts it came."""
+    store, columns = transaction.store, ["seq", *checked_columns(rules)]
+    touched = store.partitions_holding(APPLIED_READINGS, new)
+    whole = store.read(APPLIED_READINGS, touched).select(columns).union(new.select(columns))
+    issues = run_checks(whole, expected, rules)
+    transaction.replace(QUALITY_ISSUES, issues, store.partitions_holding(QUALITY_ISSUES, new))

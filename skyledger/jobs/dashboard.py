@@ -7,20 +7,22 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.config import ALERT_PANEL_SPAN, DEFAULT_HISTORY_HOURS
-from skyledger.functions.columns import named, row_count
+from skyledger.functions.columns import row_count
 from skyledger.functions.times import with_event_time
 from skyledger.operators import alert_log, history, panels, views
 from skyledger.operators.current import is_stale, with_row_counts
-from skyledger.runtime import concurrently
+from skyledger.runtime import cached, concurrently
 from skyledger.schemas import ENRICHED_READING
 from skyledger.sources.csv_export import export_csv
-from skyledger.sources.store import Snapshot, Store, Table, days_since
+from skyledger.sources.store import Store, Table, hours_since
 from skyledger.sources.tables import ALERTS, CURRENT, HISTORY
 
+_READ_ATTEMPTS = 3
+
 
 @dataclass(frozen=True)
 class Controls:
@@ -31,53 +33,73 @@ class Controls:
     city_a: str | None = None
     city_b: str | None = None
 
-    def as_view(self, spark: SparkSession) -> DataFrame:
-        """These controls as a table of one dashboard session."""
-        typed = {"cities_text": self.cities_text, "city_a": self.city_a, "city_b": self.city_b}
-        return spark.range(1, numPartitions=1).select(
-            *named(view_id=F.col("id"), window_hours=F.lit(self.hours)),
-            *(F.lit(value).cast("string").alias(name) for name, value in typed.items()),
-        )
-
 
 DEFAULT_CONTROLS = Controls()
 
 
-def _chosen_history(snapshot: Snapshot, now: datetime, controls: Controls) -> DataFrame:
-    stored = snapshot.read(HISTORY, days_since(history.window_start(now, controls.hours)))
+def _chosen_history(stored: DataFrame, now: datetime, controls: Controls) -> DataFrame:
     return history.recent(stored, now, controls.hours, views.split_city_filter(controls.cities_text))
 
 
-def _active_alerts(snapshot: Snapshot, now: datetime) -> DataFrame:
-    return alert_log.active_alerts(snapshot.read(ALERTS, days_since(now - ALERT_PANEL_SPAN)), now)
+def _history_window(store: Store, now: datetime, controls: Controls) -> DataFrame:
+    return store.read(HISTORY, hours_since(history.window_start(now, controls.hours)))
 
 
-def refresh(store: Store, output: Store, now: datetime, controls: Controls = DEFAULT_CONTROLS) -> DataFrame:
-    """Write one table per panel to `output`, and return the headline figures with the panels' sizes.
+def _recent_alerts(store: Store, now: datetime) -> DataFrame:
+    return store.read(ALERTS, hours_since(now - ALERT_PANEL_SPAN))
+
 
-    All panels come from the same commit of the store and replace the earlier ones together, so they agree
-    with each other even while the consumer runs.
+def refresh(store: Store, output: Store, now: datetime, controls: Controls = DEFAULT_CONTROLS) -> DataFrame:
+    """`write_panels` from a store's tables. If the consumer replaces a file while it is read, this starts again."""
+
+    def attempt() -> DataFrame:
+        tables = store.read(CURRENT), store.read(HISTORY), _history_window(store, now, controls)
+        return write_panels(output, *tables, _recent_alerts(store, now), now, controls)
+
+    for _ in range(_READ_ATTEMPTS - 1):
+        version = store.last_commit().version
+        try:
+            return attempt()
+        except Exception:
+            if store.last_commit().version == version:
+                raise
+    return attempt()
+
+
+def write_panels(
+    output: Store,
+    current: DataFrame,
+    retained: DataFrame,
+    recent: DataFrame,
+    alerts: DataFrame,
+    now: datetime,
+    controls: Controls = DEFAULT_CONTROLS,
+) -> DataFrame:
+    """Write one table per panel to `output`, in one commit, and return the headline figures with the panels' sizes.
+
+    The `retained` history is only counted. The charts come from `recent`, which must hold the chosen hours.
     """
-    snapshot = Snapshot(store)
-    current, chosen = snapshot.read(CURRENT), _chosen_history(snapshot, now, controls)
-    view = controls.as_view(store.spark)
-    builders = {
-        "headline": lambda: panels.headline(current, snapshot.read(HISTORY)),
-        "condition_cards": lambda: panels.cards(current),
-        "alert_panel": lambda: _active_alerts(snapshot, now),
-        "temperature_series": lambda: panels.temperature_series(chosen),
-        "wind_ranking": lambda: panels.wind_ranking(current),
-        "map_points": lambda: panels.map_points(current),
-        "city_comparison": lambda: views.compare_cities(view, current),
-        "comparison_history": lambda: views.compare_history(view, current, chosen, now),
-    }
-    with output.transaction() as transaction:
-
-        def write(name: str, build: Callable[[], DataFrame]) -> tuple[str, DataFrame]:
+    chosen = _chosen_history(recent, now, controls).select("city", "seq", "event_time", "temperature_c")
+    with cached(current), cached(chosen), output.transaction("dashboard") as transaction:
+        pair = views.chosen_pair(current, controls.city_a, controls.city_b)
+        builders = {
+            "headline": lambda: panels.headline(current, retained),
+            "condition_cards": lambda: panels.cards(current),
+            "alert_panel": lambda: alert_log.active_alerts(alerts, now).orderBy("city"),
+            "temperature_series": lambda: panels.temperature_series(chosen),
+            "wind_ranking": lambda: panels.wind_ranking(current),
+            "map_points": lambda: panels.map_points(current),
+            "city_comparison": lambda: views.compare_pair(current, pair),
+            "comparison_history": lambda: views.pair_history(chosen, pair),
+        }
+
+        def write(name: str, build: Callable[[], DataFrame]) -> Table:
             rows = build()
-            return name, transaction.replace(Table(name, dict(rows.dtypes)), rows)
+            transaction.replace(table := Table(name, dict(rows.dtypes), is_snapshot=True), rows)
+            return table
 
-        written = dict(concurrently(store.spark, *(partial(write, *panel) for panel in builders.items())))
+        tables = concurrently(output.spark, *(partial(write, *panel) for panel in builders.items()))
+    written = {table.name: output.read(table) for table in tables}
     return written["headline"].withColumns(
         {
             "alert_panel_rows": row_count(written["alert_panel"]),
@@ -90,10 +112,10 @@ def refresh(store: Store, output: Store, now: datetime, controls: Controls = DEF
 
 def city_lines(store: Store, now: datetime) -> DataFrame:
     """Each city's current conditions, its rows in history, its active alert and whether it is stale."""
-    snapshot = Snapshot(store)
-    current = with_event_time(snapshot.read(CURRENT)).withColumn("is_stale", is_stale(now).eqNullSafe(True))
-    active = _active_alerts(snapshot, now).selectExpr("city", "alert_level AS active_alert_level")
-    return with_row_counts(current, history_rows=snapshot.read(HISTORY)).join(active, "city", "left")
+    current = with_event_time(store.read(CURRENT)).withColumn("is_stale", is_stale(now).eqNullSafe(True))
+    active = alert_log.active_alerts(_recent_alerts(store, now), now)
+    levels = active.selectExpr("city", "alert_level AS active_alert_level")
+    return with_row_counts(current, history_rows=store.read(HISTORY)).join(levels, "city", "left")
 
 
 def export_current(store: Store, folder: str, now: datetime) -> str | None:
@@ -103,5 +125,5 @@ def export_current(store: Store, folder: str, now: datetime) -> str | None:
 
 def export_history(store: Store, folder: str, now: datetime, controls: Controls = DEFAULT_CONTROLS) -> str | None:
     """Export the chosen history as CSV in time order. Returns its path, or None if nothing is chosen."""
-    rows = history.as_window_rows(_chosen_history(Snapshot(store), now, controls))
+    rows = history.as_window_rows(_chosen_history(_history_window(store, now, controls), now, controls))
     return export_csv(rows, ["parsed_time", "seq"], folder, HISTORY.name, now)

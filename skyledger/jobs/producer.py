@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skyledger.jobs.incident_log import failures_recorded
 from skyledger.operators import responses as provider
 from skyledger.operators.enrich import missing_field
 from skyledger.operators.incidents import as_incidents
@@ -14,19 +15,21 @@ from skyledger.sources.store import Store
 from skyledger.sources.tables import FAILED_POLLS, INCIDENTS, POLLS, SKIPPED_RECORDS
 from skyledger.sources.topic import POLL_ORIGIN, Topic
 
-FAILED_POLL = "failed_poll"
+FAILED_POLL, UNKNOWN_LIST = "failed_poll", "unknown_list"
+CRASH_HEADING = "Producer unexpected error"
+_JOB = "producer"
 
 
 def produce(store: Store, topic: Topic, responses: DataFrame, poll_lists: DataFrame, register: Register) -> None:
     """Publish one message, keyed by city, for every complete record of the polls not yet handled.
 
     The store gets a tally of each poll, the records skipped for a missing field, and the responses that
-    couldn't be used, with an incident each. Polls are recorded only after their messages are out, so a
-    failed run loses none. Its rerun repeats none either on a folder topic, and may on a broker.
+    couldn't be used, with an incident each. Those are recorded first, so they stay even if publishing fails,
+    which is an incident too. Polls are recorded only after their messages are out, so a failed run loses none.
+    Its rerun repeats none either on a folder topic, and may on a broker.
     """
-    with store.transaction() as transaction:
-        polls = provider.parse_polls(transaction.unseen(POLLS, responses), poll_lists)
-        failed = polls.filter(F.col("status") != provider.OK)
+    with failures_recorded(store, CRASH_HEADING), store.transaction(_JOB) as transaction:
+        polls = provider.parse_polls(store.unseen(POLLS, responses), poll_lists)
 
         def publish() -> None:
             flat = provider.flatten(polls, poll_lists, register)
@@ -34,17 +37,21 @@ def produce(store: Store, topic: Topic, responses: DataFrame, poll_lists: DataFr
             transaction.append(SKIPPED_RECORDS, records.filter("missing_field IS NOT NULL"))
             topic.publish(records.filter("missing_field IS NULL"), ("fetched_at", *POLL_ORIGIN), POLL_ORIGIN)
 
-        concurrently(
-            store.spark,
-            publish,
-            lambda: transaction.append(POLLS, provider.tally(polls, poll_lists)),
-            lambda: transaction.append(FAILED_POLLS, failed),
-            lambda: transaction.append(INCIDENTS, _poll_incidents(failed)),
-        )
+        _set_aside(store, polls.filter(F.col("status") != provider.OK))
+        concurrently(store.spark, publish, lambda: transaction.append(POLLS, provider.tally(polls, poll_lists)))
+
+
+def _set_aside(store: Store, failed: DataFrame) -> None:
+    with store.transaction(FAILED_POLLS.name) as transaction:
+        new = store.unseen(FAILED_POLLS, failed)
+        transaction.append(FAILED_POLLS, new)
+        transaction.append(INCIDENTS, _poll_incidents(new))
 
 
 def _poll_incidents(failed: DataFrame) -> DataFrame:
     body = F.format_string(
         "Poll %d of list %d was not published: %s (HTTP status %s)", "response_id", "list_id", "status", "http_status"
     )
-    return as_incidents(failed, F.lit(FAILED_POLL), F.col("response_id"), body)
+    # An unknown list is a fault of the configuration, and not of the provider.
+    kind = F.when(F.col("status") == UNKNOWN_LIST, UNKNOWN_LIST).otherwise(FAILED_POLL)
+    return as_incidents(failed, kind, F.col("response_id"), body).heads

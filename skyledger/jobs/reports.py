@@ -10,11 +10,12 @@ from pyspark.sql import functions as F
 
 from skyledger.config import MAX_LAG
 from skyledger.functions.times import as_utc
+from skyledger.jobs.incident_log import raise_incidents
 from skyledger.operators import incidents, panels
 from skyledger.operators.current import stale_cities
 from skyledger.operators.quality import CRITICAL
-from skyledger.sources.store import Store, only_days
-from skyledger.sources.tables import CURRENT, INCIDENTS, SUMMARY_OUTBOX
+from skyledger.sources.store import Store, only
+from skyledger.sources.tables import CURRENT, SUMMARY_OUTBOX
 
 log = logging.getLogger(__name__)
 
@@ -28,21 +29,22 @@ def monitor_freshness(store: Store, now: datetime, max_lag: timedelta = MAX_LAG)
     seconds since 1970, so repeating a check adds nothing.
     """
     check_id = int(as_utc(now).timestamp())
-    with store.transaction() as transaction:
-        current = transaction.read(CURRENT)
-        stale = stale_cities(current, now, max_lag)
-        if current.isEmpty():
-            log.critical("%s in %s", _NO_DATA, store.root.location)
-            incident = incidents.single_incident(store.spark, CRITICAL, check_id, _NO_DATA)
-        else:
-            incident = incidents.stale_incident(stale, check_id)
-        transaction.append_new(INCIDENTS, incident)
+    current = store.read(CURRENT)
+    stale = stale_cities(current, now, max_lag)
+    if current.isEmpty():
+        log.critical("%s in %s", _NO_DATA, store.root.location)
+        incident = incidents.single_incident(store.spark, CRITICAL, check_id, _NO_DATA)
+    else:
+        incident = incidents.stale_incident(stale, check_id)
+    with store.transaction("monitor") as transaction:
+        raise_incidents(transaction, incident)
     return stale
 
 
 def write_daily_summary(store: Store, run_date: date) -> DataFrame:
     """Put a snapshot of every city in the outbox, in place of any earlier one of that date, and return it."""
     heading = {"subject": F.lit(f"🌦 Daily Weather Summary — {run_date:%d %B %Y}"), "summary_date": F.lit(run_date)}
-    with store.transaction() as transaction:
-        lines = panels.summary_lines(transaction.read(CURRENT)).withColumns(heading)
-        return transaction.replace(SUMMARY_OUTBOX, lines.orderBy("line_no"), only_days([run_date]))
+    with store.transaction(SUMMARY_OUTBOX.name) as transaction:
+        lines = panels.summary_lines(store.read(CURRENT)).withColumns(heading)
+        transaction.replace(SUMMARY_OUTBOX, lines.orderBy("line_no"), only([run_date]))
+    return store.read(SUMMARY_OUTBOX, only([run_date]))

@@ -31,19 +31,23 @@ def latest_per_city(readings: DataFrame) -> DataFrame:
     """Each city's reading with the highest `seq`, even if its time is older than another's.
 
     Finding the winners needs only two columns. While they fit a broadcast, they pick their rows out of a
-    second scan, which spares sorting and shuffling whole readings.
+    second scan, which spares sorting and shuffling all the other readings. A repeated reading counts once.
     """
     readings = with_city(readings)
     winners = materialize(readings.groupBy("city").agg(F.max("seq").alias("seq")).select("seq"))
     if fits_broadcast(winners):
-        return readings.join(F.broadcast(winners), "seq", "left_semi")
+        readings = readings.join(F.broadcast(winners), "seq", "left_semi")
     return last_per_key(readings, ["city"], "seq")
 
 
-def merge_current(stored: DataFrame, arrivals: DataFrame) -> DataFrame:
-    """Upsert by city. The highest `seq` replaces every column, and a stored row without one always yields."""
-    both = stored.unionByName(arrivals, allowMissingColumns=True).select(*stored.columns)
-    return last_per_key(both, ["city"], F.coalesce("seq", F.lit(BEFORE_ALL)))
+def merge_current(stored: DataFrame, arrivals: DataFrame, feed: str) -> DataFrame:
+    """Upsert by city, replacing every column. A stored row stays only if the same feed gave it a higher `seq`.
+
+    Each feed counts for itself, so the `seq` of another says nothing, and its row has arrived earlier.
+    """
+    both = stored.unionByName(arrivals.withColumn("feed", F.lit(feed)), allowMissingColumns=True)
+    order = F.coalesce(F.when(F.col("feed") == feed, F.col("seq")), F.lit(BEFORE_ALL))
+    return last_per_key(both.select(*stored.columns), ["city"], F.struct(order, -F.col("delivery")))
 
 
 def is_stale(now: datetime, max_lag: timedelta = MAX_LAG) -> Column:

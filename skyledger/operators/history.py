@@ -52,7 +52,8 @@ def reading_identity() -> list[Column]:
 def _one_per_reading(readings: DataFrame, pick: str, *totals: Column) -> DataFrame:
     timed = with_event_time(readings)
     rest = [name for name in timed.columns if name not in ("city", "event_time", "versions")]
-    copy = F.call_function(pick, F.struct(*rest), F.col("seq")).alias("_copy")
+    arrival = F.struct("delivery", "seq") if "delivery" in rest else F.col("seq")
+    copy = F.call_function(pick, F.struct(*rest), arrival).alias("_copy")
     return timed.groupBy(*reading_identity()).agg(copy, *totals).select("*", "_copy.*").drop("_copy", "_alone")
 
 

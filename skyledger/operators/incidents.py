@@ -1,99 +1,92 @@
 """Incidents for operators: quality digests, the stale-data digest and failures.
 
-A digest lists every issue, so it grows with the network. It is therefore built and stored as numbered
-pages of bounded length, and only `join_pages` ever puts a whole one into a single row.
+A digest lists every issue, so it grows with the network. An incident is therefore one short row, and its lines are
+rows of their own. Only `Incidents.whole` and `issue_digests` ever put a digest into a single row.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import lookup, named, text
 from skyledger.operators.quality import CRITICAL, WARNING
-from skyledger.runtime import PAGE_LINES
+from skyledger.schemas import empty_frame
 
 FAILURE, STALE = "failure", "stale"
 
+INCIDENT_KEY = {"kind": "string", "source_id": "bigint"}
+INCIDENT = {**INCIDENT_KEY, "batch_label": "string", "body": "string"}
+INCIDENT_LINE = {**INCIDENT_KEY, "line_no": "bigint", "line": "string"}
+
 # How a digest's heading and its lines name each severity.
 _HEADINGS = {CRITICAL: "critical issues", WARNING: "warnings"}
 _LINE_TAGS = {CRITICAL: "[CRITICAL] ", WARNING: "[WARNING] "}
 
 
-def _in_order(number: str, line: Column) -> Column:
-    """An aggregate that joins lines with line feeds, in the order of their numbers."""
-    return F.array_join(F.sort_array(F.collect_list(F.struct(number, line.alias("line"))))["line"], "\n")
+class Incidents(NamedTuple):
+    """A row of `INCIDENT` for each incident, and the rows of `INCIDENT_LINE` that follow its body."""
 
+    heads: DataFrame
+    lines: DataFrame
 
-def _pages(rows: DataFrame, keys: Sequence[str], number: str, heading: Column, line: Column) -> DataFrame:
-    """Gather numbered lines into pages, with `lines` and `body`. Page 0 starts with the heading."""
-    page_no = F.expr(f"({number} - 1) DIV {max(PAGE_LINES.get(rows.sparkSession), 2)}").alias("page_no")
-    pages = rows.groupBy(*keys, page_no).agg(*named(lines=F.count("*"), body=_in_order(number, line)))
-    return pages.withColumn("body", F.concat_ws("\n", F.when(F.col("page_no") == 0, heading), "body"))
+    def union(self, other: Incidents) -> Incidents:
+        return Incidents(self.heads.union(other.heads), self.lines.union(other.lines))
 
+    def whole(self) -> DataFrame:
+        """Each incident with its lines joined to its `body`, and their number, `line_count`."""
+        listed = F.array_join(F.sort_array(F.collect_list(F.struct("line_no", "line")))["line"], "\n")
+        digests = self.lines.groupBy(*INCIDENT_KEY).agg(*named(listed=listed, line_count=F.count("*")))
+        body = F.coalesce(text(F.col("body"), "\n", F.col("listed")), F.col("body"))
+        return self.heads.join(digests, list(INCIDENT_KEY), "left").withColumn("body", body).drop("listed")
 
-def join_pages(pages: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
-    """Put each digest's pages together into one `body`."""
-    body = F.when(F.count("body") > 0, _in_order("page_no", F.col("body")))
-    return pages.groupBy(*keys).agg(*totals, body.alias("body"))
 
+def as_incidents(
+    rows: DataFrame, kind: Column, source_id: Column, body: Column, batch_id: Column | None = None
+) -> Incidents:
+    """One incident without lines for each row."""
+    batch = F.lit(None) if batch_id is None else batch_id
+    label = F.coalesce(text("Batch ", batch.cast("string")), F.lit("Unknown batch"))
+    heads = rows.select(*named(kind=kind, source_id=source_id.cast("long"), batch_label=label, body=body))
+    return Incidents(heads, empty_frame(rows.sparkSession, INCIDENT_LINE))
 
-def _issue_pages(issues: DataFrame) -> DataFrame:
-    severity = F.col("severity")
-    heading = text("Batch ", F.col("batch_id").cast("string"), " ", lookup(severity, _HEADINGS), ":\n")
+
+def quality_incidents(issues: DataFrame) -> Incidents:
+    """One incident per batch and severity that has issues, with a line for each issue."""
+    severity, batch_id = F.col("severity"), F.col("batch_id")
+    heading = text("Batch ", batch_id.cast("string"), " ", lookup(severity, _HEADINGS), ":\n")
     line = text(lookup(severity, _LINE_TAGS), F.col("check_name"), ": ", F.col("message"))
-    return _pages(issues, ["batch_id", "severity"], "issue_no", heading, line)
+    raised = as_incidents(issues.select(severity, batch_id).distinct(), severity, batch_id, heading, batch_id)
+    return raised._replace(lines=issues.select(severity, batch_id, "issue_no", line).toDF(*INCIDENT_LINE))
 
 
 def issue_digests(issues: DataFrame, readings: DataFrame) -> DataFrame:
     """One whole digest per batch and severity, and a `passed` row for each batch without issues."""
-    digests = join_pages(_issue_pages(issues), ["batch_id", "severity"], F.sum("lines").alias("issue_count"))
+    digests = quality_incidents(issues).whole().select("source_id", "kind", "line_count", "body")
     return (
         readings.select("batch_id")
         .distinct()
-        .join(digests, "batch_id", "left")
+        .join(digests.toDF("batch_id", "severity", "issue_count", "digest"), "batch_id", "left")
         .fillna({"severity": "passed", "issue_count": 0})
-        .withColumnRenamed("body", "digest")
     )
 
 
-def as_incidents(
-    rows: DataFrame, kind: Column, source_id: Column, body: Column, batch_id: Column | None = None
-) -> DataFrame:
-    """Shape rows for the incidents table. Rows without a `page_no` are incidents of one page."""
-    batch = F.lit(None) if batch_id is None else batch_id
-    return rows.select(
-        *named(
-            kind=kind,
-            source_id=source_id.cast("long"),
-            page_no=F.col("page_no") if "page_no" in rows.columns else F.lit(0).cast("long"),
-            batch_label=F.coalesce(text("Batch ", batch.cast("string")), F.lit("Unknown batch")),
-            body=body,
-        )
-    )
-
-
-def quality_incidents(issues: DataFrame) -> DataFrame:
-    """One incident per batch and severity that has issues."""
-    batch_id = F.col("batch_id")
-    return as_incidents(_issue_pages(issues), F.col("severity"), batch_id, F.col("body"), batch_id)
-
-
-def stale_incident(stale: DataFrame, source_id: int = 0) -> DataFrame:
-    """One incident that lists all stale cities, or none if there are none."""
-    pages = _pages(stale, [], "line_no", F.lit("Stale data detected:"), F.col("label"))
-    return as_incidents(pages, F.lit(STALE), F.lit(source_id), F.col("body"))
+def stale_incident(stale: DataFrame, source_id: int = 0) -> Incidents:
+    """One incident with a line for each stale city, or none if there are none."""
+    key = F.lit(STALE), F.lit(source_id).cast("long")
+    raised = as_incidents(stale.limit(1), *key, F.lit("Stale data detected:"))
+    return raised._replace(lines=stale.select(*key, "line_no", "label").toDF(*INCIDENT_LINE))
 
 
-def failure_incidents(job_failures: DataFrame) -> DataFrame:
+def failure_incidents(job_failures: DataFrame) -> Incidents:
     """One incident per reported job failure."""
     return as_incidents(job_failures, F.lit(FAILURE), F.col("failure_id"), F.col("error_text"), F.col("batch_id"))
 
 
 def single_incident(
     spark: SparkSession, kind: str, source_id: int, body: str, batch_id: int | None = None
-) -> DataFrame:
+) -> Incidents:
     """An incident that a job raises itself."""
     return as_incidents(spark.range(1, numPartitions=1), F.lit(kind), F.lit(source_id), F.lit(body), F.lit(batch_id))

@@ -182,6 +182,10 @@ def numbered_within(rows: DataFrame, keys: Sequence[str], order: Sequence[str],
     return OrderedGroups.plan(rows, keys, order).running(rows, **{name: Sum(F.lit(1), Span.UP_TO)})
 
 
+def place_in_task(increasing_id: Column) -> Column:
+    return increasing_id % (1 << _PLACE_BITS)
+
+
 def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     """Number all rows from 1 in an order without ties, by a distributed sort.
 
@@ -189,7 +193,7 @@ def numbered(rows: DataFrame, order: Sequence[str], name: str) -> DataFrame:
     more, the sizes of the tasks before it are added. That takes one count per task.
     """
     in_order = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    task, place = F.shiftright(name, _PLACE_BITS), F.col(name) % (1 << _PLACE_BITS)
+    task, place = F.shiftright(name, _PLACE_BITS), place_in_task(F.col(name))
     sizes = dict(in_order.groupBy(task).count().collect())
     first_numbers = accumulate((sizes.get(earlier, 0) for earlier in range(max(sizes, default=0))), initial=1)
     first_of_task = F.expr(f"array({', '.join(f'{number}L' for number in first_numbers)})")[task.cast("int")]

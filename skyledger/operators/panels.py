@@ -13,17 +13,15 @@ from skyledger.functions.columns import lookup, named, row_count, text
 from skyledger.functions.geo import on_the_globe
 from skyledger.functions.measures import DASH, label, measured
 from skyledger.operators.ordered import numbered, numbered_within
-from skyledger.runtime import materialize
 
 GRID_DEGREES = (4.0, 1.0, 0.25)
-# Temperatures up to this size can be added exactly as decimals.
-_DECIMAL_LIMIT = 1e9
 
 
 def _decimal_mean(value: Column) -> Column:
-    """The mean to one decimal, half away from zero, where binary error can't tip a tie."""
-    exact = F.round(F.try_avg(value.try_cast("decimal(38,18)")), 1).cast("double")
-    return F.when(F.max(F.abs(value)) < _DECIMAL_LIMIT, exact).otherwise(F.round(F.avg(value), 1))
+    """The mean to one decimal, half away from zero. Unless a decimal overflows, binary error can't tip a tie."""
+    decimal = value.try_cast("decimal(38,18)")
+    exact = F.when(F.count(decimal) == F.count(value), F.round(F.try_avg(decimal), 1).cast("double"))
+    return F.coalesce(exact, F.round(F.avg(value), 1))
 
 
 def headline(current: DataFrame, history: DataFrame) -> DataFrame:
@@ -102,7 +100,7 @@ def map_grid(current: DataFrame, sizes: Sequence[float] = GRID_DEGREES) -> DataF
 
 
 def temperature_series(recent_history: DataFrame) -> DataFrame:
-    """Every point of each city's temperature line, numbered in order of time."""
-    points = materialize(recent_history.selectExpr("city", "seq", "event_time AS reading_time", "temperature_c"))
+    """Every point of each city's temperature line, numbered in order of time. Reads the history more than once."""
+    points = recent_history.selectExpr("city", "seq", "event_time AS reading_time", "temperature_c")
     in_order = numbered_within(points, ["city"], ["reading_time", "seq"], "point_no")
     return in_order.select("city", "point_no", "seq", "reading_time", "temperature_c")

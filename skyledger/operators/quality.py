@@ -30,6 +30,11 @@ def _as_issues(rows: DataFrame, severity: str, *message: Column | str) -> DataFr
     return rows.withColumns({"severity": F.lit(severity), "message": text(*message)})
 
 
+def checked_columns(rules: QualityRules = QUALITY_RULES) -> list[str]:
+    """The columns that the checks judge."""
+    return list(dict.fromkeys(("batch_id", "city", "temperature_c", *rules.critical_fields)))
+
+
 def is_implausible(rules: QualityRules = QUALITY_RULES) -> Column:
     """Whether the temperature is outside the plausible range; null if it is null or NaN."""
     return ~measured("temperature_c").between(rules.temp_min, rules.temp_max)

@@ -1,24 +1,27 @@
-"""Answering many dashboard sessions at once. Each row of `views` holds one session's controls."""
+"""Answering one dashboard session, or many at once. Each row of `views` holds one session's controls."""
 
 from __future__ import annotations
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from skyledger.config import DEFAULT_HISTORY_HOURS
 from skyledger.functions.alerts import weather_description
-from skyledger.functions.columns import named
+from skyledger.functions.columns import lookup, named
 from skyledger.functions.measures import measured
 from skyledger.functions.times import HOUR, instant, micros_between, period_no, with_readable_time
 from skyledger.operators.enrich import with_city
 from skyledger.operators.skew import lookup_join, measure_bytes
-from skyledger.runtime import materialize
+from skyledger.runtime import SLICE_ROWS, materialize
 
 # Unicode white space and the four separator controls, at either end of an entry.
 _PADDING = r"(?U)^[\s\x1c-\x1f]++|(?<![\s\x1c-\x1f])[\s\x1c-\x1f]++\z"
 _COMPARED = ("temperature", "wind", "level", "description")
+_SIDE_BY_SIDE = [f"{name}_{side}" for name in ("city", *_COMPARED) for side in "ab"]
+_SERIES = ("side", "seq", "city", "event_time AS reading_time", "temperature_c")
 
 
 def split_city_filter(typed: str | None) -> tuple[str, ...]:
@@ -70,21 +73,50 @@ def selection_sizes(views: DataFrame, history: DataFrame, now: datetime) -> Data
     return covered.unionByName(controls.select(*view), allowMissingColumns=True).groupBy(*view).agg(*counts, *extremes)
 
 
+def _conditions(current: DataFrame) -> DataFrame:
+    return current.select(
+        "city",
+        *named(
+            temperature=measured("temperature_c"),
+            wind=F.coalesce(measured("wind_speed_kmh"), F.lit(0.0)),
+            level=F.col("alert_level"),
+            description=weather_description(),
+        ),
+    )
+
+
+def _first_cities(current: DataFrame) -> list[str]:
+    return [row.city for row in current.select("city").orderBy("city").take(2)]
+
+
+def chosen_pair(current: DataFrame, city_a: str | None, city_b: str | None) -> dict[str, str]:
+    """One session's two cities with their sides, by default the first two by name. Empty unless both have a reading."""
+    chosen = (default if own is None else own for own, default in zip((city_a, city_b), _first_cities(current)))
+    pair = dict(zip(chosen, "ab"))
+    is_default = city_a is None and city_b is None
+    found = pair if is_default else _first_cities(current.filter(F.col("city").isin(list(pair))))
+    return pair if len(found) == 2 else {}
+
+
+def _of_pair(rows: DataFrame, pair: dict[str, str]) -> DataFrame:
+    return rows.filter(F.col("city").isin(list(pair))).withColumn("side", lookup(F.col("city"), pair or {"": ""}))
+
+
+def compare_pair(current: DataFrame, pair: dict[str, str]) -> DataFrame:
+    """The two cities of a `chosen_pair` side by side, in one row or none."""
+    values = (F.max(F.when(F.col("side") == side, F.col(name))) for name in ("city", *_COMPARED) for side in "ab")
+    return _of_pair(_conditions(current), pair).agg(*values).toDF(*_SIDE_BY_SIDE).filter("city_a IS NOT NULL")
+
+
+def pair_history(chosen_history: DataFrame, pair: dict[str, str]) -> DataFrame:
+    """The temperature series of the two cities of a `chosen_pair`."""
+    return _of_pair(chosen_history, pair).selectExpr(*_SERIES)
+
+
 def _with_pairs(views: DataFrame, current: DataFrame) -> DataFrame:
     """The views whose two cities differ and both have a reading, with those cities' conditions."""
-    conditions = materialize(
-        current.select(
-            "city",
-            *named(
-                temperature=measured("temperature_c"),
-                wind=F.coalesce(measured("wind_speed_kmh"), F.lit(0.0)),
-                level=F.col("alert_level"),
-                description=weather_description(),
-            ),
-        )
-    )
-    first_two = [row.city for row in conditions.select("city").orderBy("city").take(2)]
-    defaults = dict(zip(("city_a", "city_b"), first_two))
+    conditions = materialize(_conditions(current))
+    defaults = dict(zip(("city_a", "city_b"), _first_cities(conditions)))
     pairs = views.fillna(defaults).filter("city_a != city_b")
     size_bytes = measure_bytes(conditions)
     for side in "ab":
@@ -95,12 +127,14 @@ def _with_pairs(views: DataFrame, current: DataFrame) -> DataFrame:
 
 def compare_cities(views: DataFrame, current: DataFrame) -> DataFrame:
     """Each view's two cities side by side. A city left unchosen is the first or second by name."""
-    columns = [f"{name}_{side}" for name in ("city", *_COMPARED) for side in "ab"]
-    return _with_pairs(views, current).select("view_id", *columns)
+    return _with_pairs(views, current).select("view_id", *_SIDE_BY_SIDE)
 
 
 def compare_history(views: DataFrame, current: DataFrame, history: DataFrame, now: datetime) -> DataFrame:
-    """The temperature series of each view's two cities, within that view's hours and city filter."""
+    """The temperature series of each view's two cities, within that view's hours and city filter.
+
+    A city can be hot on both sides. So its views are dealt into shares, each of which meets all its readings.
+    """
     sides = materialize(
         _controls(_with_pairs(views, current))
         .selectExpr("view_id", "window_hours", "entries", "stack(2, 'a', city_a, 'b', city_b) AS (side, city)")
@@ -108,8 +142,10 @@ def compare_history(views: DataFrame, current: DataFrame, history: DataFrame, no
         .drop("entries")
     )
     points = _within_reach(history, sides, now).select("city", "age", "seq", "event_time", "temperature_c")
-    return (
-        lookup_join(points, sides, ["city"])
-        .filter("age <= window_hours")
-        .selectExpr("view_id", "side", "seq", "city", "event_time AS reading_time", "temperature_c")
-    )
+    share_count = F.ceil(F.count("*") / SLICE_ROWS.get(views.sparkSession)).alias("shares")
+    shares = materialize(sides.groupBy("city").agg(share_count))
+    with_shares = partial(lookup_join, lookup=shares, keys=["city"], lookup_bytes=measure_bytes(shares))
+    dealt = with_shares(sides, spread_by=["view_id"]).withColumn("share", F.expr("pmod(xxhash64(view_id), shares)"))
+    repeated = with_shares(points).withColumn("share", F.expr("explode(sequence(0L, shares - 1))"))
+    met = lookup_join(repeated.drop("shares"), dealt.drop("shares"), ["city", "share"])
+    return met.filter("age <= window_hours").selectExpr("view_id", *_SERIES)

@@ -8,6 +8,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import QUALITY_RULES
+from skyledger.jobs.incident_log import raise_incidents, read_incidents
 from skyledger.jobs.reports import monitor_freshness
 from skyledger.operators import batches, feeds, incidents, quality
 from skyledger.operators.current import latest_per_city, stale_cities
@@ -15,7 +16,7 @@ from skyledger.plans import sql_terms as sql
 from skyledger.plans.inputs import AS_OF, current_readings, new_store, observations, station_register
 from skyledger.runtime import concurrently, materialize
 from skyledger.sources.landed import read_landed
-from skyledger.sources.tables import CURRENT, INCIDENTS, QUALITY_ISSUES
+from skyledger.sources.tables import CURRENT, QUALITY_ISSUES
 
 _CITY = "coalesce(city, 'None')"
 _CRITICAL_FIELDS = list(QUALITY_RULES.critical_fields)
@@ -135,8 +136,8 @@ def incident_outbox(spark: SparkSession, data_dir: str, now: datetime = AS_OF) -
     )
     store = new_store(spark)
     with store.transaction() as transaction:
-        transaction.append_new(INCIDENTS, reduce(DataFrame.union, raised))
-    return incidents.join_pages(store.read(INCIDENTS), ["kind", "source_id", "batch_label"])
+        raise_incidents(transaction, reduce(incidents.Incidents.union, raised))
+    return read_incidents(store).whole().drop("line_count")
 
 
 INCIDENTS_SQL = f"""

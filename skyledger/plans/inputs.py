@@ -53,14 +53,18 @@ def new_store(spark: SparkSession) -> Store:
 
 
 def replay(
-    spark: SparkSession, data_dir: str, table: str, start: Callable[[DataFrame, Store, Trigger], StreamingQuery]
+    spark: SparkSession,
+    data_dir: str,
+    table: str,
+    start: Callable[[DataFrame, Store, Trigger], StreamingQuery],
+    deliveries: int = 2,
 ) -> Store:
-    """Stream a whole landed table, in `seq` order and in two or more deliveries, into a new store.
+    """Stream a whole landed table, in `seq` order and in the given number of deliveries, into a new store.
 
     The stream stops after each delivery and resumes from its checkpoint for the next.
     """
     store, inbox = new_store(spark), Inbox(spark, scratch_folder(spark, table), LANDED_TABLES[table])
-    turn, turns = turns_by_arrival(read_landed(spark, data_dir, table))
-    for _ in inbox.deliver_in_turn(read_landed(spark, data_dir, table, spread=True), turn, turns):
+    rows = read_landed(spark, data_dir, table)
+    for _ in inbox.deliver_in_turn(rows, *turns_by_arrival(rows, deliveries)):
         start(inbox.stream(), store, UNTIL_CAUGHT_UP).awaitTermination()
     return store

@@ -8,7 +8,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from skyledger.config import DEFAULT_HISTORY_HOURS, RETENTION
-from skyledger.functions.times import as_utc, with_event_time
+from skyledger.functions.times import as_utc
 from skyledger.jobs import dashboard
 from skyledger.jobs.dashboard import DEFAULT_CONTROLS, Controls
 from skyledger.jobs.reports import write_daily_summary
@@ -21,7 +21,7 @@ from skyledger.runtime import materialize, scratch_folder
 from skyledger.schemas import ENRICHED_READING, Schema
 from skyledger.sources.csv_export import read_export
 from skyledger.sources.landed import read_landed
-from skyledger.sources.tables import ALERTS, CURRENT, HISTORY
+from skyledger.sources.tables import CURRENT, HISTORY
 
 
 def history_window(
@@ -182,15 +182,9 @@ def dashboard_refresh_job(
     spark: SparkSession, data_dir: str, now: datetime = AS_OF, controls: Controls = DEFAULT_CONTROLS
 ) -> DataFrame:
     """Write the data of every panel, and return the headline figures with the size of each panel."""
-    store = new_store(spark)
-    store.load(
-        {
-            CURRENT: current_table(spark, data_dir),
-            HISTORY: history.unexpired(with_city(observations(spark, data_dir)), now - RETENTION),
-            ALERTS: with_event_time(read_landed(spark, data_dir, "stored_alerts")),
-        }
-    )
-    return dashboard.refresh(store, new_store(spark), now, controls)
+    readings, alerts = with_city(observations(spark, data_dir)), read_landed(spark, data_dir, "stored_alerts")
+    current, retained = current_table(spark, data_dir), history.unexpired(readings, now - RETENTION)
+    return dashboard.write_panels(new_store(spark), current, retained, readings, alerts, now, controls)
 
 
 REFRESHED_DASHBOARD_SQL = f"""

@@ -39,8 +39,6 @@ BROADCAST_BYTES = Setting("spark.skyledger.broadcastBytes", 64 << 20)
 SLICE_ROWS = Setting("spark.skyledger.sliceRows", 2_048)
 # The most alert candidates of one city and level that are walked through in one array.
 FOLD_ROWS = Setting("spark.skyledger.foldRows", 250_000)
-# The most lines in one stored page of a digest.
-PAGE_LINES = Setting("spark.skyledger.pageLines", 50_000)
 
 
 def runs_in_one_process(spark: SparkSession) -> bool:

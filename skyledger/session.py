@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -34,4 +35,8 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
         "spark.ui.showConsoleProgress": "false",
+        # Listing local folders is quicker than starting a job to list them.
+        "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
+        # Without Hadoop's native library every new file starts a process to set its mode. Make that cheap.
+        "spark.driver.extraJavaOptions": "-Djdk.lang.Process.launchMechanism=VFORK" if sys.platform == "linux" else "",
     }

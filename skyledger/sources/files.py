@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
 
 
@@ -24,8 +26,15 @@ class Folder:
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
-    def create(self) -> None:
-        self._fs.mkdirs(self._path(""))
+    def is_folder(self, name: str) -> bool:
+        return self._fs.isDirectory(self._path(name))
+
+    def create(self, name: str = "") -> None:
+        if not self.is_folder(name) and not self._fs.mkdirs(self._path(name)):
+            raise OSError(f"Could not create {self / name}")
+
+    def create_empty_file(self, name: str) -> None:
+        self._fs.create(self._path(name), False).close()
 
     def remove(self, name: str = "") -> None:
         """Remove a file or folder. Only for what the calling run itself named and made."""
@@ -35,26 +44,53 @@ class Folder:
         return self._fs.getContentSummary(self._path(name)).getLength()
 
     def list(self, name: str = "") -> list[str]:
-        return sorted(status.getPath().getName() for status in self._fs.listStatus(self._path(name)))
+        """The names that Spark's readers would see in a folder, in order; none if it is missing."""
+        statuses = self._fs.listStatus(self._path(name)) if self.exists(name) else ()
+        return sorted(own for status in statuses if not (own := status.getPath().getName()).startswith(("_", ".")))
 
-    def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._path(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+    def touch_in_order(self, names: list[str]) -> None:
+        """Give the files strictly rising modification times."""
+        for name in names:
+            self._fs.setTimes(self._path(name), time.time_ns() // 1_000_000, -1)
+            time.sleep(0.001)
 
     def publish(self, draft: str, name: str) -> None:
         """Give a finished file or folder its name in one step. Raises `FileExistsError` if that is taken."""
         if self.exists(name) or not self._fs.rename(self._path(draft), self._path(name)):
             raise FileExistsError(self / name) if self.exists(name) else OSError(f"Could not create {self / name}")
 
-    def publish_text(self, name: str, content: str) -> None:
-        """Create a file that is complete as soon as it is visible."""
-        draft = f"{name}.draft-{uuid.uuid4().hex}"
-        stream = self._fs.create(self._path(draft), False)
+    def move(self, source: str, target: str) -> None:
+        """Rename to an unused name. It is no error if the source is gone, so a move can be repeated."""
+        try:
+            moved = self._fs.rename(self._path(source), self._path(target))
+        except Py4JJavaError:
+            if self.exists(source):
+                raise
+        else:
+            if not moved and self.exists(source):
+                raise OSError(f"Could not move {self / source} to {self / target}")
+
+    def claim(self, name: str, content: str) -> bool:
+        """Publish a text under a name, unless someone else does first. No two claims may have the same text.
+
+        Renaming a file may overwrite another, but a folder never replaces a full one. So the text travels in a folder.
+        """
+        parent = name.rpartition("/")[0]
+        draft = f"{parent}/_draft-{uuid.uuid4().hex}"
+        stream = self._fs.create(self._path(f"{draft}/text"), False)
         try:
             stream.write(content.encode())
         finally:
             stream.close()
-        self.publish(draft, name)
+        try:
+            self.publish(draft, name)
+        except FileExistsError:
+            self.remove(draft)
+        return self.claimed(name) == content
+
+    def claimed(self, name: str) -> str:
+        stream = self._fs.open(self._path(f"{name}/text"))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()

@@ -3,60 +3,66 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import count_at_or_below
-from skyledger.schemas import Schema, ddl
+from skyledger.schemas import Schema, ddl, empty_frame
 from skyledger.sources.files import Folder
 
-_ROWS_PER_TURN = 1_000_000_000
-_MOST_TURNS = 1_000
+DEFAULT_BATCH_BYTES = 4 << 30
 
 
 class Inbox:
     """Parquet deliveries under one folder.
 
-    A delivery is written under a hidden name and then renamed, so a stream gets it whole in one micro-batch,
-    however many files it has. Delivering in `seq` order therefore gives micro-batches in `seq` order.
+    A delivery is written under a hidden name and then renamed, so a stream never sees half of one. Its files hold
+    rising ranges of `seq` and have rising times, which is the order in which Spark takes them. Delivering in `seq`
+    order therefore gives micro-batches in `seq` order, wherever they split.
     """
 
     def __init__(self, spark: SparkSession, location: str, schema: Schema) -> None:
         self.spark = spark
         self.schema = schema
         self.folder = Folder(spark, location)
-        self.folder.create()
 
     def deliver(self, rows: DataFrame) -> None:
         name = f"delivery-{uuid.uuid4().hex}"
-        rows.write.parquet(self.folder / f"_{name}")
-        self.folder.publish(f"_{name}", name)
+        rows.repartitionByRange("seq").write.parquet(self.folder / f"_{name}")
+        self._reveal(f"_{name}", name)
 
     def deliver_in_turn(self, rows: DataFrame, turn: Column, turns: int) -> Iterator[int]:
         """Write the rows in one pass, then reveal those of each turn from 0 on, yielding after each."""
-        name = f"delivery-{uuid.uuid4().hex}"
-        rows.withColumn("turn", turn).write.partitionBy("turn").parquet(self.folder / f"_{name}")
+        name, files = f"delivery-{uuid.uuid4().hex}", turns * int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+        ranged = rows.withColumn("turn", turn).repartitionByRange(files, "turn", "seq")
+        ranged.write.partitionBy("turn").parquet(self.folder / f"_{name}")
         for number in range(turns):
             if self.folder.exists(draft := f"_{name}/turn={number}"):
-                self.folder.publish(draft, f"{name}-{number}")
+                self._reveal(draft, f"{name}-{number}")
             yield number
 
-    def read(self) -> DataFrame:
-        return self.spark.read.schema(ddl(self.schema)).parquet(self.folder.location, recursiveFileLookup=True)
+    def read(self, deliveries: Sequence[str] | None = None) -> DataFrame:
+        """The rows of the named deliveries, or of all."""
+        paths = [self.folder / name for name in (self.folder.list() if deliveries is None else deliveries)]
+        reader = self.spark.read.schema(ddl(self.schema))
+        return reader.parquet(*paths) if paths else empty_frame(self.spark, self.schema)
 
-    def stream(self) -> DataFrame:
-        return self.spark.readStream.schema(ddl(self.schema)).parquet(self.folder.location, recursiveFileLookup=True)
+    def stream(self, batch_bytes: int = DEFAULT_BATCH_BYTES) -> DataFrame:
+        """A micro-batch takes files of up to `batch_bytes`, one at least, and leaves the rest for the next."""
+        self.folder.create()
+        reader = self.spark.readStream.schema(ddl(self.schema)).option("maxBytesPerTrigger", batch_bytes)
+        return reader.parquet(self.folder.location, recursiveFileLookup=True)
 
+    def _reveal(self, draft: str, name: str) -> None:
+        files = sorted(self.folder.list(draft), key=lambda file: int(file.split("-")[1]))
+        self.folder.touch_in_order([f"{draft}/{file}" for file in files])
+        self.folder.publish(draft, name)
 
-def turns_by_arrival(rows: DataFrame, fewest: int = 2) -> tuple[Column, int]:
-    """Each row's turn, and the number of turns: consecutive ranges of `seq` with about as many rows each.
 
-    A large table gets more turns than the `fewest`, so that its micro-batches stay manageable.
-    """
-    shares = F.expr(f"array({', '.join(f'{step / _MOST_TURNS}D' for step in range(_MOST_TURNS))})")
-    count, marks = rows.agg(F.count("*"), F.percentile_approx("seq", shares)).first()
-    turns = min(max(fewest, count // _ROWS_PER_TURN), _MOST_TURNS)
-    starts = [marks[number * _MOST_TURNS // turns] for number in range(1, turns) if count]
-    return count_at_or_below(F.lit(starts).cast("array<bigint>"), turns, F.col("seq")), turns
+def turns_by_arrival(rows: DataFrame, turns: int, order: str = "seq") -> tuple[Column, int]:
+    """Each row's turn, and the number of turns: consecutive ranges of `order` with about as many rows each."""
+    shares = [number / turns for number in range(turns)]
+    starts = (rows.agg(F.percentile_approx(order, shares)).first()[0] or [])[1:]
+    return count_at_or_below(F.lit(starts).cast("array<bigint>"), turns, F.col(order)), turns

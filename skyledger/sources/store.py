@@ -1,8 +1,10 @@
-"""A set of Parquet tables that change together.
+"""Ordinary Parquet tables under one folder, and writing to several of them exactly once.
 
-Plain Parquet has no upsert, delete or transaction. So every write goes to a new folder, and a commit
-publishes one small JSON file that lists the folders of each table. Readers see all of a commit or none of
-it, and a job that dies leaves the tables as they were. No file is ever overwritten or removed.
+A table is a folder, partitioned or not, that `spark.read.parquet` reads as it is. One that is only ever replaced
+whole has numbered snapshots instead, of which the highest counts.
+
+A job writes its files aside, and then one small record of how far it has come and where the files belong. Before
+that record exists nothing has changed. After it, whoever opens the store next finishes moving the files.
 """
 
 from __future__ import annotations
@@ -12,267 +14,293 @@ import uuid
 from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
-from datetime import date, datetime
+from datetime import datetime
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.times import as_utc, utc_date
+from skyledger.functions.times import as_utc, utc_wall_clock
 from skyledger.operators.skew import fits_broadcast
-from skyledger.runtime import concurrently
+from skyledger.runtime import concurrently, scratch_scope
 from skyledger.schemas import Schema, ddl, empty_frame
 from skyledger.sources.files import Folder
 
 UNDATED = "undated"
+# Where replaced files go that an earlier run made. The library removes only those of its own run.
+RETIRED = "_retired"
+# The job name that all writers of the weather tables share, so that two of them can't overlap.
+WEATHER_JOB = "weather"
+
+# Readers that have begun get this many snapshots' time to finish.
+_SNAPSHOTS_KEPT = 3
+_PARTITION_NAMES = {"timestamp": "hour", "date": "day", "bigint": "batch", None: "all"}
 
 
 class ConflictError(RuntimeError):
-    """Another writer changed rows that a transaction had relied on. Running the job again is safe."""
+    """Another run of the same job committed first. Nothing was changed, and running again is safe."""
 
 
 @dataclass(frozen=True, eq=False)
 class Table:
-    """A declared table. If it is `dated_by` a date or timestamp, each UTC date gets folders of its own."""
+    """A declared table. It may be `partitioned_by` a timestamp's UTC hour, a date or a batch number."""
 
     name: str
     schema: Schema
     key: tuple[str, ...] = ()
-    dated_by: str | None = None
+    partitioned_by: str | None = None
+    is_snapshot: bool = False
 
-    def day(self) -> Column:
-        column = F.col(self.dated_by)
-        day = column if self.schema[self.dated_by] == "date" else utc_date(column)
-        # Capping the year at four digits keeps the folder names in date order.
-        return F.when(column.isNull(), UNDATED).otherwise(F.least(day, F.expr("DATE '9999-12-31'")).cast("string"))
+    @property
+    def partition_name(self) -> str:
+        return _PARTITION_NAMES[self.schema.get(self.partitioned_by)]
 
+    def partition(self) -> Column:
+        value = F.col(self.partitioned_by) if self.partitioned_by else F.lit(None)
+        if self.partition_name == "hour":
+            # Capping the year at four digits keeps the folder names in order of time.
+            capped = F.when(value.isNotNull(), F.least(value, F.expr("TIMESTAMP '9999-12-31 23:00:00Z'")))
+            value = F.translate(F.substring(utc_wall_clock(capped).cast("string"), 1, 13), " ", "T")
+        return F.coalesce(value.cast("string"), F.lit(UNDATED))
 
-@dataclass
-class Manifest:
-    """The folders of each table, and how far each stream or recurring step has come."""
 
-    version: int = 0
-    tables: dict[str, list[str]] = field(default_factory=dict)
-    applied: dict[str, int] = field(default_factory=dict)
+Partitions = Callable[[str], bool]
 
 
-Days = Callable[[str], bool]
+def everywhere(partition: str) -> bool:
+    return True
 
 
-def all_days(day: str) -> bool:
-    return True
+def only(partitions: Collection[object]) -> Partitions:
+    return {str(partition) for partition in partitions}.__contains__
 
 
-def only_days(days: Collection[date | str]) -> Days:
-    return {str(day) for day in days}.__contains__
+def hour_of(moment: datetime) -> str:
+    return as_utc(moment).isoformat()[:13]
 
 
-def days_since(moment: datetime) -> Days:
-    first = as_utc(moment).date().isoformat()
-    return lambda day: day != UNDATED and day >= first
+def hours_since(moment: datetime) -> Partitions:
+    return lambda hour: hour != UNDATED and hour >= hour_of(moment)
 
 
-def days_before(moment: datetime) -> Days:
-    end = as_utc(moment).date().isoformat()
-    return lambda day: day != UNDATED and day < end
+def hours_before(moment: datetime) -> Partitions:
+    return lambda hour: hour != UNDATED and hour < hour_of(moment)
 
 
-def day_of(folder: str) -> str:
-    return folder.partition("/day=")[2] or UNDATED
+@dataclass(frozen=True)
+class Commit:
+    """A job's latest record: how far each of its steps has come, and the renames of this commit alone."""
 
+    version: int = 0
+    staging: str = ""
+    positions: Mapping[str, int] = field(default_factory=dict)
+    moves: Collection[tuple[str, str]] = ()
 
-class Snapshot:
-    """The tables as they were at one commit."""
 
-    def __init__(self, store: Store) -> None:
-        self.store = store
-        self.manifest = store.manifest()
+class Store:
+    """The tables under one folder, on a file system with atomic renames."""
 
-    def folders(self, table: Table, days: Days = all_days) -> list[str]:
-        return [folder for folder in self.manifest.tables.get(table.name, []) if days(day_of(folder))]
+    def __init__(self, spark: SparkSession, location: str) -> None:
+        self.spark = spark
+        self.root = Folder(spark, location)
+        self._made: set[str] = set()
+        for job in self.root.list("_commits"):
+            self.last_commit(job)
 
-    def read(self, table: Table, days: Days = all_days) -> DataFrame:
-        """Scan some or all dates of a table. Columns that it lacks are null; an unwritten table is empty."""
-        return self.store.scan(table, self.folders(table, days))
+    def create(self, *tables: Table) -> list[Table]:
+        """Create the tables that are missing, empty, and return them."""
+        missing = [table for table in tables if not self.root.is_folder(table.name)]
+        for table in missing:
+            self.root.create(table.name)
+        return missing
 
-    def days_holding(self, table: Table, rows: DataFrame) -> Days:
-        """The stored dates on which `rows` fall, so that a merge reads only those."""
-        if table.dated_by is None or not self.folders(table):
-            return all_days
-        return only_days(rows.agg(F.collect_set(table.day())).first()[0])
+    def folders(self, table: Table, partitions: Partitions = everywhere) -> list[str]:
+        names = self.root.list(table.name)
+        if table.is_snapshot:
+            return [f"{table.name}/{name}" for name in names[-1:]]
+        if table.partitioned_by:
+            return [f"{table.name}/{name}" for name in names if partitions(name.partition("=")[2])]
+        return [table.name] if names else []
 
+    def files(self, table: Table, partitions: Partitions = everywhere) -> list[str]:
+        return [f"{folder}/{name}" for folder in self.folders(table, partitions) for name in self.root.list(folder)]
 
-class Transaction(Snapshot):
-    """Changes that become visible together. Reads show the tables as they were when it began."""
+    def scan(self, table: Table, paths: Collection[str]) -> DataFrame:
+        if not paths:
+            return empty_frame(self.spark, table.schema)
+        return self.spark.read.schema(ddl(table.schema)).parquet(*(self.root / path for path in paths))
 
-    def __init__(self, store: Store) -> None:
-        super().__init__(store)
-        self.applied: dict[str, int] = {}
-        self._added: dict[str, list[str]] = {}
-        self._retired: set[str] = set()
-        self._replaced: list[tuple[Table, Days]] = []
+    def read(self, table: Table, partitions: Partitions = everywhere) -> DataFrame:
+        """Scan some or all partitions of a table. Columns that it lacks are null; an unwritten table is empty."""
+        return self.scan(table, self.folders(table, partitions))
 
-    def create(self, table: Table) -> bool:
-        """Create the table, empty, unless it exists. Returns whether it was missing."""
-        missing = table.name not in self.manifest.tables
-        if missing:
-            self._added.setdefault(table.name, [])
-        return missing
+    def read_named(self, name: str) -> DataFrame:
+        """Read a snapshot table, such as a dashboard panel, with the columns that its files have."""
+        return self.spark.read.parquet(self.root / f"{name}/{self.root.list(name)[-1]}")
 
-    def advance(self, name: str, position: int) -> bool:
-        """Record that a stream or recurring step has reached a position. False if it had already."""
-        if name in self.manifest.applied and position <= self.manifest.applied[name]:
-            return False
-        self.applied[name] = position
-        return True
+    def read_added(self, table: Table, commit: Commit) -> DataFrame:
+        """Read only the files that a job's last commit put into the table."""
+        return self.scan(table, [target for _, target in commit.moves if target.startswith(f"{table.name}/")])
 
-    def append(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add rows, keeping those of the table's columns that they have. Returns them as written."""
-        folder = f"{table.name}/{uuid.uuid4().hex}"
-        present = rows.selectExpr(
-            *(f"CAST(`{name}` AS {kind}) AS `{name}`" for name, kind in table.schema.items() if name in rows.columns)
-        )
-        root = self.store.root
-        if table.dated_by is None:
-            present.write.parquet(root / folder)
-            written = [folder]
-        else:
-            present.withColumn("day", table.day()).write.partitionBy("day").parquet(root / folder)
-            written = [f"{folder}/{name}" for name in root.list(folder) if name.startswith("day=")]
-        self._added.setdefault(table.name, []).extend(written)
-        return self.store.scan(table, written)
+    def partitions_holding(self, table: Table, rows: DataFrame) -> Partitions:
+        """The stored partitions in which `rows` fall, so that a merge reads only those."""
+        if table.partitioned_by is None or not self.folders(table):
+            return everywhere
+        return only(rows.agg(F.collect_set(table.partition())).first()[0])
 
     def unseen(self, table: Table, rows: DataFrame) -> DataFrame:
-        """The rows whose key the table doesn't have. Rows with the same key must fall on the same date.
+        """The rows whose key the table doesn't have. Rows with the same key must fall in the same partition.
 
         A small delivery's keys are broadcast to pick out the stored ones, so the table isn't shuffled.
         """
         if not self.folders(table):
             return rows
         key = list(table.key)
-        stored = self.read(table, self.days_holding(table, rows)).select(*key)
+        stored = self.read(table, self.partitions_holding(table, rows)).select(*key)
         if fits_broadcast(delivered := rows.select(*key)):
             stored = stored.join(F.broadcast(delivered), key, "left_semi")
         return rows.join(stored, key, "left_anti")
 
-    def append_new(self, table: Table, rows: DataFrame) -> DataFrame:
-        """Add the rows whose key is new, so that delivering rows twice adds nothing."""
-        return self.append(table, self.unseen(table, rows))
-
-    def replace(self, table: Table, rows: DataFrame, days: Days = all_days) -> DataFrame:
-        """Put rows in place of the whole table, or of some of its dates."""
-        self._replaced.append((table, days))
-        self.retire(self.folders(table, days))
-        return self.append(table, rows)
-
-    def delete(self, table: Table, condition: Column, days: Days = all_days) -> None:
-        """Delete the rows of some dates that meet the condition, rewriting only the folders that hold any."""
-        folders = self.folders(table, days)
-        if not folders:
-            return
-        folder_of_row = F.regexp_extract("_metadata.file_path", f".*/({table.name}/.*)/", 1)
-        touched = self.store.scan(table, folders).filter(condition).agg(F.collect_set(folder_of_row)).first()[0]
-        if touched:
-            self.retire(touched)
-            self.append(table, self.store.scan(table, touched).filter(~condition.eqNullSafe(True)))
-
-    def retire(self, folders: Collection[str]) -> None:
-        """Take folders out of their table. Their files stay for readers that have already begun."""
-        self._retired.update(folders)
+    def load(self, contents: Mapping[Table, DataFrame]) -> None:
+        """Replace the contents of several tables in one commit."""
+        with self.transaction() as transaction:
+            concurrently(self.spark, *(partial(transaction.replace, table, rows) for table, rows in contents.items()))
 
-    def commit(self) -> None:
-        """Publish the changes on top of the latest commit, which other jobs may have added to meanwhile."""
-        while self._added or self._retired or self.applied:
-            latest = Snapshot(self.store)
-            self._check_against(latest)
-            tables = {
-                name: [folder for folder in folders if folder not in self._retired]
-                for name, folders in latest.manifest.tables.items()
-            }
-            for name, folders in self._added.items():
-                tables[name] = tables.get(name, []) + folders
-            manifest = Manifest(latest.manifest.version + 1, tables, latest.manifest.applied | self.applied)
-            if self.store.try_publish(manifest):
-                return
-
-    def _check_against(self, latest: Snapshot) -> None:
-        live = {folder for folders in latest.manifest.tables.values() for folder in folders}
-        changed = any(latest.folders(table, days) != self.folders(table, days) for table, days in self._replaced)
-        if changed or not self._retired <= live:
-            raise ConflictError(f"{self.store.root.location} was changed by another job")
+    @contextmanager
+    def transaction(self, job: str = WEATHER_JOB) -> Iterator[Transaction]:
+        """Commit the changes made in the block, unless it raises. The block's scratch files go when it ends.
 
+        Jobs of different names may run side by side if all that they share is appending to unpartitioned tables.
+        """
+        transaction = Transaction(self, job)
+        try:
+            with scratch_scope(self.spark):
+                yield transaction
+            transaction.commit()
+        finally:
+            if not transaction.is_in_doubt:
+                self.root.remove(transaction.staging)
+
+    def last_commit(self, job: str = WEATHER_JOB) -> Commit:
+        """The job's latest record. If its writer died while moving files, the rest are moved now."""
+        names = self.root.list(f"_commits/{job}")
+        commit = Commit(**json.loads(self.root.claimed(f"_commits/{job}/{names[-1]}"))) if names else Commit()
+        if any(self.root.exists(source) for source, _ in commit.moves[-1:]):
+            self._move_files(commit)
+        return commit
+
+    def try_commit(self, job: str, commit: Commit, made: Collection[str]) -> bool:
+        """Record the commit and carry it out, unless the job has moved on. `made` are the paths that it adds."""
+        earlier, record = (f"_commits/{job}/{version:012d}" for version in (commit.version - 2, commit.version))
+        is_next = self.last_commit(job).version == commit.version - 1
+        if not is_next or not self.root.claim(record, json.dumps(asdict(commit))):
+            return False
+        self._made.update(made, [record])
+        self._move_files(commit)
+        self._remove_if_own(earlier)
+        return True
 
-class Store:
-    """The tables under one folder, on a file system with atomic renames."""
+    def _move_files(self, commit: Commit) -> None:
+        for folder in {_parent(target) for source, target in commit.moves if source not in self._made}:
+            self.root.create(folder)
+        for source, target in commit.moves:
+            if not self._remove_if_own(source):
+                self.root.move(source, target)
+        for folder in {_parent(source) for source, _ in commit.moves} & self._made:
+            if not self.root.list(folder):
+                self._remove_if_own(folder)
+
+    def _remove_if_own(self, path: str) -> bool:
+        if is_own := path in self._made:
+            self.root.remove(path)
+            self._made.remove(path)
+        return is_own
+
+
+class Transaction:
+    """Changes that take effect together or not at all. Until then, the store shows the tables as they were."""
+
+    def __init__(self, store: Store, job: str) -> None:
+        self.store, self._job = store, job
+        self._before = store.last_commit(job)
+        self.version = self._before.version + 1
+        self.positions = dict(self._before.positions)
+        self.staging = f"_staging/{uuid.uuid4().hex}"
+        self.is_in_doubt = False
+        self._added: list[tuple[str, str]] = []
+        self._made: list[str] = []
+        self._retired: list[str] = []
 
-    def __init__(self, spark: SparkSession, location: str) -> None:
-        self.spark = spark
-        self.root = Folder(spark, location)
-        self._known = Manifest()
-
-    def manifest(self) -> Manifest:
-        """The latest commit. Versions have no gaps, so a galloping search finds it without a listing."""
-        known = self._known
-        version, stride = known.version, 1
-        while stride:
-            if self.root.exists(_commit_file(version + stride)):
-                version, stride = version + stride, stride * 2
-            else:
-                stride //= 2
-        if version != known.version:
-            known = self._known = Manifest(**json.loads(self.root.read_text(_commit_file(version))))
-        return known
-
-    def try_publish(self, manifest: Manifest) -> bool:
-        """Make the manifest the latest commit, unless another job has just taken its version."""
-        try:
-            self.root.publish_text(_commit_file(manifest.version), json.dumps(asdict(manifest)))
-        except FileExistsError:
+    def advance(self, name: str, position: int) -> bool:
+        """Record that a stream or recurring step has reached a position. False if it had already."""
+        if name in self.positions and position <= self.positions[name]:
             return False
-        self._known = manifest
+        self.positions[name] = position
         return True
 
-    def scan(self, table: Table, folders: Collection[str]) -> DataFrame:
-        if not folders:
-            return empty_frame(self.spark, table.schema)
-        return self.spark.read.schema(ddl(table.schema)).parquet(*(self.root / folder for folder in folders))
+    def append(self, table: Table, rows: DataFrame) -> None:
+        """Add rows, keeping those of the table's columns that they have. No rows add no file."""
+        root, name = self.store.root, table.partition_name
+        placed = self._conformed(table, rows).withColumn(name, table.partition())
+        # Otherwise every task would write a small file into each of the many hours or batches.
+        gathered = placed.hint("rebalance", name) if name in ("hour", "batch") else placed
+        staged = f"{self.staging}/{uuid.uuid4().hex}"
+        gathered.write.partitionBy(name).parquet(root / staged)
+
+        present = set(root.list(table.name)) if table.partitioned_by else None
+        for partition in root.list(staged):
+            source, target = f"{staged}/{partition}", table.name if present is None else f"{table.name}/{partition}"
+            files = [(f"{source}/{file}", f"{target}/{file}") for file in root.list(source)]
+            moves = files if present is None or partition in present else [(source, target)]
+            self._added += moves
+            self._made += (path for _, path in files + moves)
+
+    def append_new(self, table: Table, rows: DataFrame) -> None:
+        """Add the rows whose key is new, so that delivering rows twice adds nothing."""
+        self.append(table, self.store.unseen(table, rows))
 
-    def read(self, table: Table, days: Days = all_days) -> DataFrame:
-        return Snapshot(self).read(table, days)
+    def replace(self, table: Table, rows: DataFrame, partitions: Partitions = everywhere) -> None:
+        """Put rows in place of the whole table, or of some of its partitions."""
+        if not table.is_snapshot:
+            self.retire(self.store.files(table, partitions))
+            self.append(table, rows)
+            return
+        earlier = self.store.root.list(table.name)
+        staged, target = f"{self.staging}/{uuid.uuid4().hex}", f"{table.name}/{int(max(earlier, default=0)) + 1:012d}"
+        self._conformed(table, rows).write.parquet(self.store.root / staged)
+        self._added.append((staged, target))
+        self._made.append(target)
+        self.retire([f"{table.name}/{name}" for name in earlier[: 1 - _SNAPSHOTS_KEPT]])
+
+    def delete(self, table: Table, condition: Column, partitions: Partitions = everywhere) -> None:
+        """Delete the rows of some partitions that meet the condition, rewriting only the files that hold any."""
+        folders = self.store.folders(table, partitions)
+        file_of_row = F.regexp_extract("_metadata.file_path", f".*/({table.name}/.*)", 1)
+        matches = self.store.scan(table, folders).filter(condition)
+        if folders and (touched := matches.agg(F.collect_set(file_of_row)).first()[0]):
+            self.retire(touched)
+            self.append(table, self.store.scan(table, touched).filter(~condition.eqNullSafe(True)))
 
-    def read_named(self, name: str) -> DataFrame:
-        """Read a written table, such as a dashboard panel, with the columns that its files have."""
-        return self.spark.read.parquet(*(self.root / folder for folder in self.manifest().tables[name]))
+    def retire(self, paths: Collection[str]) -> None:
+        """Take files out of their table. Those that this run made are removed, and the others go to `RETIRED`."""
+        self._retired += paths
 
-    @contextmanager
-    def transaction(self) -> Iterator[Transaction]:
-        """Commit the changes made in the block, unless it raises."""
-        transaction = Transaction(self)
-        yield transaction
-        transaction.commit()
+    def commit(self) -> None:
+        moves = self._added + [(path, f"{RETIRED}/{path.replace('/', '.')}") for path in self._retired]
+        if not moves and self.positions == self._before.positions:
+            return
+        self.is_in_doubt = True
+        won = self.store.try_commit(self._job, Commit(self.version, self.staging, self.positions, moves), self._made)
+        self.is_in_doubt = False
+        if not won:
+            raise ConflictError(f"Another run of the {self._job} job changed {self.store.root.location}")
 
-    def create(self, *tables: Table) -> list[Table]:
-        """Create the tables that are missing, and return them."""
-        with self.transaction() as transaction:
-            return [table for table in tables if transaction.create(table)]
+    def _conformed(self, table: Table, rows: DataFrame) -> DataFrame:
+        """The table's columns that the rows have. Rows without a `delivery` get this commit's number."""
+        stamped = rows if "delivery" in rows.columns else rows.withColumn("delivery", F.lit(self.version))
+        present = filter(set(stamped.columns).__contains__, table.schema)
+        return stamped.selectExpr(*(f"CAST(`{name}` AS {table.schema[name]}) AS `{name}`" for name in present))
 
-    def load(self, contents: Mapping[Table, DataFrame]) -> None:
-        """Replace the contents of several tables in one commit."""
-        with self.transaction() as transaction:
-            concurrently(self.spark, *(partial(transaction.replace, table, rows) for table, rows in contents.items()))
 
-    def unused_folders(self) -> list[str]:
-        """The folders that no table lists: retired ones, and those of failed or still running writes."""
-        tables = self.manifest().tables
-        live = {folder for folders in tables.values() for folder in folders}
-        partly_live = {folder.rpartition("/")[0] for folder in live if "/day=" in folder}
-        unused = []
-        for name in filter(self.root.exists, tables):
-            for write in (f"{name}/{child}" for child in self.root.list(name)):
-                days = [f"{write}/{day}" for day in self.root.list(write) if day.startswith("day=")]
-                unused += [folder for folder in (days if write in partly_live else [write]) if folder not in live]
-        return [self.root / folder for folder in unused]
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:012d}.json"
+def _parent(path: str) -> str:
+    return path.rpartition("/")[0]

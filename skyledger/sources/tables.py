@@ -2,24 +2,28 @@
 
 from __future__ import annotations
 
+from skyledger.operators.incidents import INCIDENT, INCIDENT_KEY, INCIDENT_LINE
 from skyledger.schemas import ENRICHED_READING, HISTORY_READING, MESSAGE, OBSERVATION, READING
 from skyledger.sources.store import Table
 
-CURRENT = Table("current_weather", {"seq": "bigint", **ENRICHED_READING}, key=("city",))
+# A `seq` is unique and ordered only within its `feed`. A row's `delivery` is the commit that brought it.
+_ARRIVAL = {"seq": "bigint", "delivery": "bigint"}
+
+CURRENT = Table("current_weather", {**_ARRIVAL, "feed": "string", **ENRICHED_READING}, key=("city",), is_snapshot=True)
 
 # `versions` is null until compaction has merged a reading's copies.
 HISTORY = Table(
     "weather_history",
-    {"seq": "bigint", "batch_id": "bigint", **HISTORY_READING, "event_time": "timestamp", "versions": "bigint"},
+    {**_ARRIVAL, "batch_id": "bigint", **HISTORY_READING, "event_time": "timestamp", "versions": "bigint"},
     key=("seq",),
-    dated_by="event_time",
+    partitioned_by="event_time",
 )
 
 # An alert has its reading's `seq`, or an `alert_id` if it was imported from another log.
 ALERTS = Table(
     "weather_alerts",
     {
-        "seq": "bigint",
+        **_ARRIVAL,
         "alert_id": "bigint",
         "city": "string",
         "time_text": "string",
@@ -29,14 +33,14 @@ ALERTS = Table(
         "event_time": "timestamp",
     },
     key=("seq",),
-    dated_by="event_time",
+    partitioned_by="event_time",
 )
 
 WEATHER_TABLES = (CURRENT, HISTORY, ALERTS)
 
 # What the cooldown and the latch remember. They are apart from the alert log so that expiry resets nothing.
-COOLDOWNS = Table("alert_cooldowns", {"city": "string", "alert_level": "string", "event_time": "timestamp"})
-LATCHES = Table("notification_latches", {"city": "string", "alert_level": "string"})
+LATCHES = Table("notification_latches", {"city": "string", "alert_level": "string"}, is_snapshot=True)
+COOLDOWNS = Table("alert_cooldowns", {**LATCHES.schema, "event_time": "timestamp"}, is_snapshot=True)
 
 ALERT_OUTBOX = Table(
     "alert_outbox",
@@ -66,14 +70,11 @@ SUMMARY_OUTBOX = Table(
         "summary_date": "date",
     },
     key=("summary_date", "city"),
-    dated_by="summary_date",
+    partitioned_by="summary_date",
 )
 
-INCIDENTS = Table(
-    "incidents",
-    {"kind": "string", "source_id": "bigint", "page_no": "bigint", "batch_label": "string", "body": "string"},
-    key=("kind", "source_id", "page_no"),
-)
+INCIDENTS = Table("incidents", INCIDENT, key=tuple(INCIDENT_KEY))
+INCIDENT_LINES = Table("incident_lines", INCIDENT_LINE, key=tuple(INCIDENT_KEY))
 
 QUALITY_ISSUES = Table(
     "quality_issues",
@@ -85,8 +86,10 @@ QUALITY_ISSUES = Table(
         "seq": "bigint",
         "message": "string",
     },
-    key=("batch_id", "issue_no"),
+    partitioned_by="batch_id",
 )
+# The readings of every backlog so far, with just the fields that the quality checks need.
+APPLIED_READINGS = Table("applied_readings", OBSERVATION, key=("seq",), partitioned_by="batch_id")
 
 QUARANTINE = Table("quarantined_messages", {**MESSAGE, "status": "string"}, key=("seq",))
 VALID_READINGS = Table("valid_readings", OBSERVATION, key=("seq",))

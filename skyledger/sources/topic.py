@@ -2,57 +2,70 @@
 
 from __future__ import annotations
 
+import re
+import uuid
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from skyledger.functions.columns import named
+from skyledger.functions.columns import evaluate_once, named
 from skyledger.operators.messages import message_key, message_value
-from skyledger.operators.ordered import numbered_within
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.ordered import place_in_task
 from skyledger.schemas import MESSAGE
 from skyledger.sources.inbox import Inbox
 
 DEFAULT_TOPIC = "raw_weather"
-MAX_PARTITIONS = 1 << 16
+DEFAULT_BATCH_MESSAGES = 100_000_000
 
 # Where a message came from: a poll and a position in its list, or a reading that was replayed.
 POLL_ORIGIN = ("response_id", "station_idx")
 READING_ORIGIN = ("reading_seq",)
 
-
-def _arrival_order() -> Column:
-    """A unique `seq` that grows within a partition, and so for each city, since the city is the key."""
-    return F.expr(f"log_offset * {MAX_PARTITIONS} + partition_no")
+# A published delivery is named by its last `seq` and by the range of its messages' first origin column.
+_PUBLISHED = re.compile(r"published_(\d+)_(-?\d+)_(-?\d+)")
 
 
 class FolderTopic(Inbox):
-    """A topic kept as Parquet files, for one publisher at a time. Messages also record their origin."""
+    """A topic kept as Parquet files, for one publisher at a time. Messages also record their origin.
+
+    A folder is a single log: published messages are in partition 0, at the offset of their `seq`, which has gaps.
+    """
 
-    def __init__(self, spark: SparkSession, location: str, partitions: int = 64) -> None:
+    def __init__(self, spark: SparkSession, location: str) -> None:
         super().__init__(spark, location, MESSAGE | dict.fromkeys((*POLL_ORIGIN, *READING_ORIGIN), "bigint"))
-        self.partitions = partitions
 
     def end_offsets(self) -> DataFrame:
         """The highest offset in each partition, as `position`."""
         return self.read().groupBy("partition_no").agg(F.max("log_offset").alias("position"))
 
     def publish(self, readings: DataFrame, order: Sequence[str], origin: Sequence[str]) -> None:
-        """Append one keyed message per reading, each city's in `order`, skipping origins already here."""
-        fresh = readings.join(self.read().select(*origin), list(origin), "left_anti")
-        placed = fresh.withColumn("partition_no", F.pmod(F.xxhash64(message_key()), self.partitions))
-        queued = numbered_within(placed, ["partition_no"], order, "place")
-        appended = lookup_join(queued, self.end_offsets(), ["partition_no"], "left", spread_by=["place"])
-        self.deliver(
-            appended.withColumn("log_offset", F.expr("coalesce(position, -1) + place")).select(
-                "partition_no",
-                "log_offset",
-                *named(seq=_arrival_order(), arrived_at=F.now(), msg_key=message_key(), msg_value=message_value()),
-                *origin,
-            )
-        )
+        """Append one keyed message per reading, in `order`, skipping origins already here.
+
+        Only the earlier deliveries whose range of origins overlaps that of the readings are read.
+        """
+        self.folder.create()
+        count, low, high = readings.agg(F.count("*"), F.min(origin[0]), F.max(origin[0])).first()
+        if not count:
+            return
+        earlier = list(filter(None, map(_PUBLISHED.fullmatch, self.folder.list())))
+        related = self.read([name[0] for name in earlier if int(name[2]) <= high and low <= int(name[3])])
+        fresh = readings.join(related.select(*origin), list(origin), "left_anti").orderBy(*order)
+
+        first_seq = max((int(name[1]) + 1 for name in earlier), default=0)
+        seq = first_seq + F.spark_partition_id().cast("long") * count + place_in_task(F.monotonically_increasing_id())
+        draft = f"_published-{uuid.uuid4().hex}"
+        fresh.withColumn("seq", seq).select(
+            *named(seq=F.col("seq"), partition_no=F.lit(0).cast("long"), log_offset=F.col("seq"), arrived_at=F.now()),
+            *named(msg_key=message_key(), msg_value=message_value()),
+            *origin,
+        ).write.parquet(self.folder / draft)
+        last_seq = self.read([f"{draft}/part-*"]).agg(F.max("seq")).first()[0]
+        if last_seq is None:
+            self.folder.remove(draft)
+        else:
+            self._reveal(draft, f"published_{last_seq:019d}_{low}_{high}")
 
 
 @dataclass(frozen=True)
@@ -65,8 +78,12 @@ class KafkaTopic:
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
 
     def source_options(self) -> dict[str, str]:
-        """A new stream starts at the latest offsets, and carries on if the broker has lost some."""
-        defaults = {"startingOffsets": "latest", "failOnDataLoss": "false"}
+        """A new stream starts at the latest offsets, carries on if the broker has lost some, and bounds its batches."""
+        defaults = {
+            "startingOffsets": "latest",
+            "failOnDataLoss": "false",
+            "maxOffsetsPerTrigger": str(DEFAULT_BATCH_MESSAGES),
+        }
         return {**defaults, **self.options, "kafka.bootstrap.servers": self.servers, "subscribe": self.name}
 
     def stream(self) -> DataFrame:
@@ -86,22 +103,27 @@ Topic = FolderTopic | KafkaTopic
 
 
 def as_messages(records: DataFrame) -> DataFrame:
-    """Give the Kafka connector's columns the names and types of a message."""
-    renamed = records.selectExpr(
+    """Give the Kafka connector's columns the names and types of a message.
+
+    A broker has no order across partitions, so there is no `seq`. Streams that need one number each micro-batch.
+    """
+    return records.selectExpr(
         "CAST(partition AS BIGINT) AS partition_no",
         "offset AS log_offset",
         "timestamp AS arrived_at",
         "key AS msg_key",
         "value AS msg_value",
     )
-    return renamed.withColumn("seq", _arrival_order()).select(*MESSAGE)
 
 
 def as_records(readings: DataFrame, order: Sequence[str], origin: Sequence[str]) -> DataFrame:
-    """Rows for the Kafka connector. A broker keeps a key's order only if one task sends all its messages."""
+    """Rows for the Kafka connector.
+
+    A broker keeps a key's order only if one task sends all its messages. They are encoded before they get there.
+    """
     headers = (F.struct(*named(key=F.lit(name), value=F.col(name).cast("string").cast("binary"))) for name in origin)
-    in_order = readings.repartition("city").sortWithinPartitions(*order)
-    return in_order.select(*named(key=message_key(), value=message_value(), headers=F.array(*headers)))
+    record = F.struct(*named(key=message_key(), value=message_value(), headers=F.array(*headers)))
+    return evaluate_once(readings, "record", record).repartition("city").sortWithinPartitions(*order).select("record.*")
 
 
 def open_topic(spark: SparkSession, address: str) -> Topic:

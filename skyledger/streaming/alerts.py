@@ -11,7 +11,7 @@ from skyledger.jobs import steps
 from skyledger.operators import cooldown
 from skyledger.operators.enrich import classify
 from skyledger.runtime import concurrently
-from skyledger.sources.store import Store, Transaction
+from skyledger.sources.store import WEATHER_JOB, Store, Transaction
 from skyledger.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 
 
@@ -24,7 +24,7 @@ def start_alert_log(
         steps.log_alerts(transaction, batch, rules)
 
     alerts = cooldown.candidates(classify(readings, rules)).select("seq", "city", "time_text", *LEVEL_INPUTS)
-    return start_stream(alerts, store, "alert_log", apply_batch, trigger)
+    return start_stream(alerts, store, "alert_log", apply_batch, trigger, job=WEATHER_JOB)
 
 
 def start_notifier(

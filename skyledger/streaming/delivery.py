@@ -15,15 +15,15 @@ from skyledger.runtime import cached
 from skyledger.schemas import READING
 from skyledger.sources.store import Store, Table, Transaction
 from skyledger.sources.topic import Topic
-from skyledger.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
+from skyledger.streaming.runner import EVERY_30_SECONDS, Trigger, in_arrival_order, start_stream
 
 UNIQUE_READINGS = Table(
     "unique_readings",
     {"seq": "bigint", **READING, "event_time": "timestamp"},
     key=("city", "event_time"),
-    dated_by="event_time",
+    partitioned_by="event_time",
 )
-START_POSITIONS = Table("start_positions", {"partition_no": "bigint", "position": "bigint"})
+START_POSITIONS = Table("start_positions", {"partition_no": "bigint", "position": "bigint"}, is_snapshot=True)
 # One row per 32,768 offsets, the size of Spark's bitmaps. `seen` has a bit for each consumed offset.
 OFFSET_BLOCKS = Table(
     "offset_blocks",
@@ -36,6 +36,7 @@ OFFSET_BLOCKS = Table(
         "last_offset": "bigint",
         "seen": "binary",
     },
+    is_snapshot=True,
 )
 _BLOCK_BITS = 15
 
@@ -43,16 +44,16 @@ _BLOCK_BITS = 15
 def start_deduplication(messages: DataFrame, store: Store, trigger: Trigger = EVERY_30_SECONDS) -> StreamingQuery:
     """Append only the first copy of each city and instant. Messages with an unreadable time all pass.
 
-    A copy may follow at any distance, so the output table is the memory. Copies share a date, and only the
-    dates in a micro-batch are looked at.
+    A copy may follow at any distance, so the output table is the memory. Copies share an hour, and only the
+    hours in a micro-batch are looked at.
     """
 
     def apply_batch(transaction: Transaction, batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
-            transaction.append(UNIQUE_READINGS, first_copies(transaction.unseen(UNIQUE_READINGS, batch)))
+        decoded = accepted(decode(in_arrival_order(transaction, batch)))
+        with cached(with_event_time(decoded).select(*UNIQUE_READINGS.schema)) as readings:
+            transaction.append(UNIQUE_READINGS, first_copies(store.unseen(UNIQUE_READINGS, readings)))
 
-    readings = with_event_time(accepted(decode(messages))).select(*UNIQUE_READINGS.schema)
-    return start_stream(readings, store, UNIQUE_READINGS.name, apply_batch, trigger)
+    return start_stream(messages, store, UNIQUE_READINGS.name, apply_batch, trigger)
 
 
 def _merged_counts() -> list[Column]:
@@ -69,9 +70,9 @@ def start_subscription(topic: Topic, store: Store, trigger: Trigger = EVERY_30_S
 
     Later starts resume where the last one stopped. Offsets without a message never stop the stream.
     """
-    with store.transaction() as transaction:
-        if transaction.create(START_POSITIONS):
-            transaction.append(START_POSITIONS, topic.end_offsets())
+    with store.transaction("subscription") as transaction:
+        if not store.folders(START_POSITIONS):
+            transaction.replace(START_POSITIONS, topic.end_offsets())
     offsets = topic.stream().select("partition_no", "log_offset")
     placed = lookup_join(offsets, store.read(START_POSITIONS), ["partition_no"], "left")
     consumed = F.expr("IF(position IS NULL OR log_offset > position, log_offset, NULL)")
@@ -86,7 +87,7 @@ def start_subscription(topic: Topic, store: Store, trigger: Trigger = EVERY_30_S
                 seen=F.bitmap_construct_agg(F.pmod(consumed, 1 << _BLOCK_BITS)),
             )
         )
-        merged = blocks.unionByName(transaction.read(OFFSET_BLOCKS)).groupBy("partition_no", "block")
+        merged = blocks.unionByName(store.read(OFFSET_BLOCKS)).groupBy("partition_no", "block")
         transaction.replace(OFFSET_BLOCKS, merged.agg(*_merged_counts(), F.bitmap_or_agg("seen").alias("seen")))
 
     return start_stream(placed, store, "subscription", apply_batch, trigger)

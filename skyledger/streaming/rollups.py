@@ -2,7 +2,7 @@
 
 None of them may drop a late row, so none can use a watermark, and Spark's state store would never shrink.
 Only state with one row per city is kept there. State that grows with time is the output table itself,
-of which each micro-batch reads and rewrites just the dates that it touches.
+of which each micro-batch reads and rewrites just the hours or delivery batches that it touches.
 """
 
 from __future__ import annotations
@@ -21,8 +21,8 @@ from skyledger.functions.times import EPOCH, HOUR, floor_time, instant, with_rea
 from skyledger.operators import feeds, quality
 from skyledger.operators.enrich import classify, with_city
 from skyledger.operators.messages import accepted, decode
-from skyledger.runtime import cached
-from skyledger.sources.store import Store, Table, Transaction, days_since
+from skyledger.runtime import cached, materialize
+from skyledger.sources.store import Store, Table, Transaction, hours_since
 from skyledger.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 
 COUNTRY_KPIS = Table(
@@ -34,6 +34,7 @@ COUNTRY_KPIS = Table(
         "max_wind_kmh": "double",
         "active_alerts": "bigint",
     },
+    is_snapshot=True,
 )
 HOURLY_ROLLUP = Table(
     "hourly_rollup",
@@ -49,7 +50,7 @@ HOURLY_ROLLUP = Table(
         "temperature_sum": "double",
         "temperatures": "bigint",
     },
-    dated_by="hour_start",
+    partitioned_by="hour_start",
 )
 QUALITY_COUNTS = Table(
     "quality_counts",
@@ -62,12 +63,13 @@ QUALITY_COUNTS = Table(
         "range_issues": "bigint",
         "passed": "boolean",
     },
+    is_snapshot=True,
 )
-BATCH_CITIES = Table("batch_cities", {"batch_id": "bigint", "city": "string"})
+BATCH_CITIES = Table("batch_cities", {"batch_id": "bigint", "city": "string"}, partitioned_by="batch_id")
 SESSIONS = Table(
     "reporting_sessions",
     {"city": "string", "session_start": "timestamp", "session_end": "timestamp", "messages": "bigint"},
-    dated_by="session_end",
+    partitioned_by="session_end",
 )
 
 
@@ -116,14 +118,14 @@ def start_hourly_rollup(
 
     def apply_batch(transaction: Transaction, batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
-            days = transaction.days_holding(HOURLY_ROLLUP, batch)
+            hours = store.partitions_holding(HOURLY_ROLLUP, batch)
             merged = (
-                batch.unionByName(transaction.read(HOURLY_ROLLUP, days).select(*batch.columns))
+                batch.unionByName(store.read(HOURLY_ROLLUP, hours).select(*batch.columns))
                 .groupBy("city", "hour_start")
                 .agg(*(merge(name).alias(name) for name, (_, merge) in figures.items()))
                 .withColumn("mean_temperature_c", F.try_divide("temperature_sum", "temperatures"))
             )
-            transaction.replace(HOURLY_ROLLUP, merged, days)
+            transaction.replace(HOURLY_ROLLUP, merged, hours)
 
     return start_stream(singles, store, HOURLY_ROLLUP.name, apply_batch, trigger)
 
@@ -147,7 +149,7 @@ def start_quality_counts(
             counts = (
                 arrived.withColumn("duplicate_issues", F.col("received"))
                 .unionByName(firsts, allowMissingColumns=True)
-                .unionByName(transaction.read(QUALITY_COUNTS), allowMissingColumns=True)
+                .unionByName(store.read(QUALITY_COUNTS), allowMissingColumns=True)
                 .groupBy("batch_id")
                 .agg(*(F.sum(name).alias(name) for name in totals))
                 .withColumn("is_short", F.col("received") < expected)
@@ -155,31 +157,35 @@ def start_quality_counts(
             )
             transaction.replace(QUALITY_COUNTS, counts)
 
-    checked = readings.select(*dict.fromkeys(("batch_id", "city", "temperature_c", *rules.critical_fields)))
+    checked = readings.select(quality.checked_columns(rules))
     return start_stream(checked, store, QUALITY_COUNTS.name, apply_batch, trigger)
 
 
 def _remember_cities(transaction: Transaction, readings: DataFrame) -> DataFrame:
     """Store and return the pairs of delivery batch and city that no earlier micro-batch had."""
-    lowest, highest = readings.agg(F.min("batch_id"), F.max("batch_id")).first()
-    seen = transaction.read(BATCH_CITIES).filter(F.col("batch_id").between(lowest, highest))
+    seen = transaction.store.read(BATCH_CITIES, transaction.store.partitions_holding(BATCH_CITIES, readings))
     same = F.expr("batch_id = seen_batch AND city <=> seen_city")
     pairs = readings.select("batch_id", "city").distinct()
-    return transaction.append(BATCH_CITIES, pairs.join(seen.toDF("seen_batch", "seen_city"), same, "left_anti"))
+    new = materialize(pairs.join(seen.toDF("seen_batch", "seen_city"), same, "left_anti"))
+    transaction.append(BATCH_CITIES, new)
+    return new
 
 
 def start_sessions(
     messages: DataFrame, store: Store, trigger: Trigger = EVERY_30_SECONDS, gap: timedelta = OUTAGE_GAP
 ) -> StreamingQuery:
-    """Keep each city's runs of messages that arrived at most `gap` apart, extending and merging stored ones."""
+    """Keep each city's runs of messages that arrived at most `gap` apart, extending and merging stored ones.
+
+    Sessions are stored by the hour of their end, so a batch doesn't touch those that closed before it.
+    """
 
     def apply_batch(transaction: Transaction, batch: DataFrame, _batch_id: int) -> None:
         with cached(batch):
             earliest = batch.agg(F.unix_micros(F.min("arrived_at"))).first()[0]
             if earliest is not None:
-                days = days_since(EPOCH + timedelta(microseconds=earliest) - gap)
-                spans = feeds.activity_spans(batch, "arrived_at", gap).unionByName(transaction.read(SESSIONS, days))
-                transaction.replace(SESSIONS, feeds.merge_spans(spans, gap), days)
+                hours = hours_since(EPOCH + timedelta(microseconds=earliest) - gap)
+                spans = feeds.activity_spans(batch, "arrived_at", gap).unionByName(store.read(SESSIONS, hours))
+                transaction.replace(SESSIONS, feeds.merge_spans(spans, gap), hours)
 
     arrivals = accepted(decode(messages)).select("city", "arrived_at")
     return start_stream(arrivals, store, SESSIONS.name, apply_batch, trigger)

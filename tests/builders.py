@@ -79,6 +79,13 @@ def observed(spark: SparkSession, readings: Iterable[Mapping], first_seq: int =
     return frame(spark, OBSERVATION, in_sequence(readings, first_seq))
 
 
+def stored_tables(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
+    """Another system's current readings of A and B, and its log of two alerts."""
+    alerts = [{**reading("A", -30), "alert_id": number, "alert_level": "warning"} for number in (1, 2)]
+    current = frame(spark, LANDED_TABLES["stored_current"], [reading("A"), reading("B")])
+    return current, frame(spark, LANDED_TABLES["stored_alerts"], alerts)
+
+
 def as_json(row: Mapping) -> bytes:
     return json.dumps({member: row[name] for name, member in MEMBER_NAMES.items()}).encode()
 

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.operators.stations import Register
-from skyledger.runtime import BROADCAST_BYTES, FOLD_ROWS, PAGE_LINES, SLICE_ROWS
+from skyledger.runtime import BROADCAST_BYTES, FOLD_ROWS, SLICE_ROWS
 from skyledger.schemas import LANDED_TABLES
 from skyledger.session import build_session, local_settings
 from skyledger.sources.store import Store
@@ -24,6 +24,8 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_root() -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds the sample tables")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -45,7 +47,7 @@ def odd_dir(tmp_path_factory) -> str:
 @pytest.fixture
 def as_if_huge(spark):
     """Lower every size limit, so that a few rows take the routes meant for hot keys and large tables."""
-    limits = {BROADCAST_BYTES: 0, SLICE_ROWS: 4, FOLD_ROWS: 20, PAGE_LINES: 3}
+    limits = {BROADCAST_BYTES: 0, SLICE_ROWS: 4, FOLD_ROWS: 20}
     partitions = spark.conf.get("spark.sql.shuffle.partitions")
     spark.conf.set("spark.sql.shuffle.partitions", 32)
     for setting, value in limits.items():

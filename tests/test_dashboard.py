@@ -17,7 +17,7 @@ from skyledger.plans.serving import history_window
 from skyledger.schemas import ENRICHED_READING
 from skyledger.sources.csv_export import read_export
 from skyledger.sources.store import Store
-from skyledger.sources.tables import CURRENT, HISTORY, SUMMARY_OUTBOX
+from skyledger.sources.tables import ALERTS, CURRENT, HISTORY, SUMMARY_OUTBOX
 from tests.builders import NAN, NOW, observed, reading
 from tests.compare import rows_of
 
@@ -44,7 +44,10 @@ def test_the_history_window_comes_in_order_of_time(spark, odd_dir):
     assert rows == sorted(rows) and {city for *_, city in rows} == {"Kano", "é"}
 
 
-@pytest.mark.parametrize(("temperatures", "mean"), [([0.1, 0.6], 0.4), ([-1.2, -1.1, NAN], -1.2), ([1e300], 1e300)])
+@pytest.mark.parametrize(
+    ("temperatures", "mean"),
+    [([0.1, 0.6], 0.4), ([-1.2, -1.1, NAN], -1.2), ([1e17, 0.2, 1.2, -1e17], 0.4), ([1e300], 1e300)],
+)
 def test_headline_ties_go_away_from_zero(spark, temperatures, mean):
     current = classify(observed(spark, [reading(temperature_c=each, wind_speed_kmh=0.35) for each in temperatures]))
     headline = panels.headline(current, current).first()
@@ -61,11 +64,13 @@ def test_an_unwritten_store_gives_an_empty_dashboard_and_no_exports(store, outpu
 
 def test_controls_narrow_the_charts_but_not_the_headline(spark, store, output, register):
     readings = enrich(observed(spark, [reading(city, minute) for minute in (-90, 0) for city in "ABC"]), register)
-    store.load({HISTORY: readings, CURRENT: readings.filter("seq > 3")})
+    alerts = enrich(observed(spark, [reading(city, level="severe") for city in "CEADB"]), register)
+    store.load({HISTORY: readings, CURRENT: readings.filter("seq > 3"), ALERTS: alerts})
     figures = dashboard.refresh(store, output, NOW, Controls(hours=1, cities_text="C, B", city_b="C")).first()
     assert (figures.city_count, figures.data_points, figures.series_points) == (3, 6, 2)
     assert rows_of(output.read_named("city_comparison").select("city_a", "city_b")) == [("A", "C")]
     assert rows_of(output.read_named("comparison_history").select("side", "seq")) == [("b", 6)]
+    assert [row.city for row in output.read_named("alert_panel").collect()] == list("ABCDE")
 
 
 def test_a_rerun_leaves_one_summary_per_date_in_city_order(spark, store):

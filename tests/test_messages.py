@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 
 from skyledger.jobs.producer import produce
 from skyledger.operators.messages import audit_members, decode
+from skyledger.operators.responses import parse_polls
 from skyledger.operators.stations import Register
 from skyledger.plans.ingest import encode_keyed_messages
-from skyledger.schemas import MEMBER_NAMES, READING
+from skyledger.schemas import LANDED_TABLES, MEMBER_NAMES, READING
 from skyledger.sources.landed import read_landed
 from skyledger.sources.store import Store
 from skyledger.sources.tables import FAILED_POLLS, INCIDENTS, POLLS, SKIPPED_RECORDS
-from skyledger.sources.topic import FolderTopic, KafkaTopic, as_messages, as_records, open_topic
-from tests.builders import NAN, column, messages, observed, reading
+from skyledger.sources.topic import READING_ORIGIN, FolderTopic, KafkaTopic, as_messages, as_records, open_topic
+from tests.builders import NAN, NOW, column, frame, messages, observed, reading
 from tests.compare import assert_same_rows, rows_of
 
 # Made up for the test; most are corrupted on purpose.
@@ -25,9 +26,14 @@ STATUSES = {
         *(b'{"city": "A"', b'{"city": "A",}', b'{"city": "A"} x', b'{"city": "A"}{}', b'{"city": "A"}, {}'),
         *(b'{"city": "A"}]}', b'{"city": "\xff"}', b'{"city": "A", "country": "B\n}', b'{"city": "A\\q"}'),
         *(b'{"city": "A", "latitude": 01}', b'{"city": "A", "extra": [1,]}', b'{"city": "A", "latitude": "x", '),
+        *(b'{"city":"A"},{"_end":true}]} junk', b'{}],"_objects":[{"city":"A"}'),
+        *(b'{"city": "A", "temperature_c": +INF}', b'{"city": "A", "extra": [-Infinity]}'),
     ],
     "no_city": [b"{}", b'{"city": null}', b'{"City": "A"}', b'{"relay": {"city": "A"}}'],
-    "accepted": [b'{"city": ""}', b' {\n"\\u0063ity" : "A" }\n', b'{"city": "A", "_end": 1, "_objects": []}'],
+    "accepted": [
+        *(b'{"city": ""}', b' {\n"\\u0063ity" : "A" }\n', b'{"city": "A", "_end": 1, "_objects": []}'),
+        b'{"city": "Infinity", "INF": NaN}',
+    ],
 }
 
 
@@ -63,7 +69,7 @@ def test_a_container_in_a_text_field_gives_its_json(spark):
 def test_the_audit_tells_types_apart_as_written(spark):
     value = b"""{"a": 1, "a": "1", "b": 3.0, "c": 1e2, "d": NaN, "e": -123456789012345678901234567890,
         "f": null, "g": "true", "h": false, "i": {"x": 1}, "j": [], "k": "{", "\\u006c:": ""}"""
-    audit = audit_members(messages(spark, [value, b'{"z": 1} cut', b"[]"]))
+    audit = audit_members(messages(spark, [value, b'{"z": 1} cut', *STATUSES["malformed"]]))
     assert column(audit, "member_name", "member_name") == [*"abcdefghijk", "l:"]
     assert column(audit, "json_type", "member_name") == (
         "string float float float integer null string boolean object array string string".split()
@@ -96,6 +102,7 @@ def test_a_broker_is_followed_from_its_latest_offsets_despite_losses(spark):
         "subscribe": "raw_weather",
         "startingOffsets": "latest",
         "failOnDataLoss": "false",
+        "maxOffsetsPerTrigger": "100000000",
     }
 
 
@@ -103,7 +110,7 @@ def test_the_producer_accounts_for_every_poll_and_publishes_once(spark, odd_dir,
     responses, poll_lists, stations = (
         read_landed(spark, odd_dir, table) for table in ("provider_responses", "poll_lists", "stations")
     )
-    topic, register = FolderTopic(spark, str(tmp_path / "topic"), partitions=3), Register.of(stations)
+    topic, register = FolderTopic(spark, str(tmp_path / "topic")), Register.of(stations)
     earlier = responses.filter("fetched_at < TIMESTAMP '2024-10-31 20:00:00Z'")
     produce(store, topic, earlier, poll_lists, register)
     # A run that died after publishing leaves messages whose polls the store doesn't know.
@@ -115,9 +122,33 @@ def test_the_producer_accounts_for_every_poll_and_publishes_once(spark, odd_dir,
     assert len(sent) == sum(poll.published for poll in polls) > 0
     assert store.read(SKIPPED_RECORDS).count() == sum(poll.total - poll.published for poll in polls) > 0
     assert store.read(FAILED_POLLS).count() == store.read(INCIDENTS).count() == sum(p.status != "ok" for p in polls)
-    for partition in range(3):
-        offsets = [message.log_offset for message in sent if message.partition_no == partition]
-        assert offsets == list(range(len(offsets)))
+    assert len({message.seq for message in sent}) == len(sent)
     for city in {message.city for message in sent}:
         order = [(m.time_text, m.response_id, m.station_idx) for m in sent if m.city == city]
         assert order == sorted(order)
+
+
+def test_a_forged_end_or_a_bare_infinity_spoils_a_response(spark):
+    # Made up for the test: two corrupted bodies and a sound one.
+    bodies = ['{"current":{}},{"_end":true}]} junk', '[{"current":{"temperature_2m":+INF}}]', '[{"current":{}}]']
+    poll = {"list_id": 1, "fetched_at": NOW, "http_status": 200}
+    landed = [{**poll, "response_id": number, "body": body} for number, body in enumerate(bodies)]
+    lists = frame(spark, LANDED_TABLES["poll_lists"], [{"list_id": 1, "station_idx": 0, "city": "A"}])
+    polls = parse_polls(frame(spark, LANDED_TABLES["provider_responses"], landed), lists)
+    assert column(polls, "status", "response_id") == ["malformed", "malformed", "ok"]
+
+
+def test_publishing_reads_no_unrelated_delivery(spark, tmp_path):
+    topic = FolderTopic(spark, str(tmp_path))
+
+    def publish(first_seq: int) -> None:
+        readings = observed(spark, [reading()] * 2, first_seq).withColumnRenamed("seq", *READING_ORIGIN)
+        topic.publish(readings, READING_ORIGIN, READING_ORIGIN)
+
+    publish(1)
+    # Made up for the test: damage that would fail any read of the first delivery.
+    for file in tmp_path.glob("*/part-*"):
+        file.write_text("damaged")
+    publish(3)
+    publish(4)
+    assert column(topic.read(topic.folder.list()[1:]), "reading_seq") == [3, 4, 5]

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+from skyledger.jobs.incident_log import read_incidents
 from skyledger.jobs.reports import monitor_freshness
 from skyledger.operators import incidents, quality
 from skyledger.sources.tables import CURRENT, INCIDENTS
@@ -34,9 +35,13 @@ def test_digests_list_issues_in_reporting_order(spark, any_size):
     )
 
 
-def test_stored_incidents_come_in_bounded_pages(spark, as_if_huge):
-    pages = incidents.quality_incidents(quality.run_checks(observed(spark, [reading()] * 9), expected=1))
-    assert [body.count("[WARNING]") for body in column(pages, "body", "page_no")] == [3, 3, 2]
+def test_a_large_network_gets_one_incident_with_every_stale_city(spark, store):
+    cities = spark.range(50_001).selectExpr("string(id) AS city", "'2024-10-31T23:00:00' AS time_text")
+    store.load({CURRENT: cities})
+    monitor_freshness(store, NOW)
+    heads, lines = read_incidents(store)
+    assert rows_of(heads.select("body")) == [("Stale data detected:",)]
+    assert column(lines, "line", "line_no") == [f"{city} (60m ago)" for city in sorted(map(str, range(50_001)))]
 
 
 def test_the_monitor_raises_one_incident_however_often_it_runs(spark, store):
@@ -44,7 +49,7 @@ def test_the_monitor_raises_one_incident_however_often_it_runs(spark, store):
     store.load({CURRENT: observed(spark, cities)})
     for _ in range(2):
         assert column(monitor_freshness(store, NOW), "city", "line_no") == ["Old", "Late"]
-    assert rows_of(store.read(INCIDENTS).select("kind", "batch_label", "body")) == [
+    assert rows_of(read_incidents(store).whole().select("kind", "batch_label", "body")) == [
         ("stale", "Unknown batch", "Stale data detected:\nOld (1500m ago)\nLate (10m ago)")
     ]
 

@@ -1,11 +1,15 @@
 from __future__ import annotations
 
+from pathlib import Path
+
 import pytest
 
 from skyledger.jobs import relational
-from skyledger.jobs.catch_up import catch_up
+from skyledger.jobs.catch_up import adopt, catch_up
 from skyledger.sources.jdbc import Database, open_database
-from tests.builders import NAN, NOW, at, column, observed, reading
+from skyledger.sources.tables import ALERTS
+from tests.builders import NAN, NOW, at, column, observed, reading, stored_tables
+from tests.compare import rows_of
 
 
 @pytest.fixture
@@ -44,6 +48,20 @@ def test_a_store_is_delivered_as_it_stands(spark, database, store, register):
     assert contents(database) == [[2, 3], [1, 2, 3], [1]]
 
 
+def test_an_adopted_store_loads_and_a_second_load_reads_only_what_is_new(spark, database, store, register):
+    adopt(store, *stored_tables(spark), register)
+    relational.sync_store(database, store, NOW)
+    loaded_files = store.files(ALERTS)
+    catch_up(store, observed(spark, [reading("A", -5, "severe")]), register, NOW)
+    # Made up for the test: damage that would fail any further read of the loaded files.
+    for file in loaded_files:
+        Path(store.root / file).write_text("damaged")
+    for _ in range(2):
+        relational.sync_store(database, store, NOW)
+    assert column(database.read("current_weather"), "seq", "city") == [1, None]
+    assert sorted(rows_of(database.read("weather_alerts").select("delivery", "row_id"))) == [(1, 1), (1, 2), (2, 1)]
+
+
 def test_the_connection_comes_from_configuration_and_is_never_printed(spark):
     with pytest.raises(RuntimeError, match="spark.skyledger.jdbc.url"):
         Database.from_config(spark)

@@ -6,12 +6,14 @@ import pytest
 
 from skyledger.functions.times import with_event_time
 from skyledger.jobs import maintenance, steps
-from skyledger.jobs.catch_up import catch_up
+from skyledger.plans.storage import STORED_HOURS_SQL, merge_small_files_job
+from skyledger.runtime import materialize
 from skyledger.sources import tables
-from skyledger.sources.store import ConflictError, Snapshot, Store, only_days
-from skyledger.sources.tables import ALERTS, CURRENT, HISTORY
+from skyledger.sources.files import Folder
+from skyledger.sources.store import RETIRED, ConflictError, Store, hours_since
+from skyledger.sources.tables import CURRENT, HISTORY
 from tests.builders import NOW, at, column, observed, reading
-from tests.compare import rows_of
+from tests.compare import assert_matches_sql, rows_of
 
 
 def history(spark, readings, first_seq=1):
@@ -27,16 +29,16 @@ def test_start_up_creates_only_what_is_missing(spark, store):
     store.load({CURRENT: observed(spark, [reading()])})
     assert store.read(HISTORY).isEmpty()
     assert column(maintenance.start_up(store), "created", "table_name") == [False, True, True]
-    version = store.manifest().version
+    version = store.last_commit().version
     assert column(maintenance.start_up(store), "row_count", "table_name") == [1, 0, 0]
-    assert store.manifest().version == version
+    assert store.last_commit().version == version
     assert store.read(CURRENT).first().alert_level is None
 
 
 def test_a_damaged_table_fails_the_read(spark, store):
     store.load({CURRENT: observed(spark, [reading()])})
     # Made up for the test: a file that isn't Parquet.
-    Path(store.root / Snapshot(store).folders(CURRENT)[0], "part-damaged.parquet").write_text("not a table at all")
+    Path(store.root / store.folders(CURRENT)[0], "part-damaged.parquet").write_text("not a table at all")
     with pytest.raises(Exception, match="FAILED_READ_FILE"):
         store.read(CURRENT).collect()
 
@@ -51,15 +53,38 @@ def test_readers_keep_the_table_they_began_with(spark, store):
     assert column(Store(spark, store.root.location).read(CURRENT), "city") == ["New"]
 
 
-def test_concurrent_appends_both_land_but_a_stale_replace_fails(spark, store):
-    other = Store(spark, store.root.location)
-    with store.transaction() as transaction:
-        transaction.append(HISTORY, history(spark, [reading("A")]))
-        append(other, HISTORY, history(spark, [reading("B")], 2))
+def test_different_jobs_append_side_by_side_but_an_overlapping_retry_adds_nothing(spark, store):
+    other, table = Store(spark, store.root.location), tables.REJECTED_READINGS
+    with store.transaction("another") as transaction:
+        transaction.append(table, observed(spark, [reading("A")]))
+        append(other, table, observed(spark, [reading("B")], 2))
+    retried = observed(spark, [reading("C")], 3)
     with pytest.raises(ConflictError), store.transaction() as transaction:
-        transaction.replace(HISTORY, transaction.read(HISTORY))
-        append(other, HISTORY, history(spark, [reading("C")], 3))
-    assert column(store.read(HISTORY), "city") == ["A", "B", "C"]
+        transaction.append_new(table, retried)
+        append(other, table, retried)
+    assert column(store.read(table), "city") == ["A", "B", "C"]
+
+
+def test_of_two_claims_that_both_found_the_name_free_only_the_first_wins(spark, tmp_path, monkeypatch):
+    folder = Folder(spark, str(tmp_path))
+    monkeypatch.setattr(folder, "exists", lambda _: False)
+    assert [folder.claim("log/1", text) for text in ("first", "second")] == [True, False]
+
+
+def test_a_long_run_leaves_nothing_behind_but_its_rows(spark, store):
+    rows, record_sizes = observed(spark, [reading()]), []
+    for batch in range(20):
+        with store.transaction() as transaction:
+            transaction.advance("stream", 100 + batch)
+            transaction.replace(CURRENT, rows)
+        record_sizes.append(len(str(store.last_commit().moves)))
+    with store.transaction() as transaction:
+        scratch = materialize(rows).inputFiles()
+        transaction.append(tables.REJECTED_READINGS, rows.filter("seq < 0"))
+    assert len(set(record_sizes[4:])) == 1
+    kept = {name: len(store.root.list(name)) for name in (CURRENT.name, "_commits/weather", "_staging", RETIRED, "")}
+    assert list(kept.values()) == [3, 2, 0, 0, 1]
+    assert not any(Path(file.removeprefix("file:")).exists() for file in scratch)
 
 
 def test_an_upsert_is_the_same_in_parts_and_when_repeated(spark, store):
@@ -77,26 +102,26 @@ def test_an_upsert_is_the_same_in_parts_and_when_repeated(spark, store):
 
 def test_one_date_can_be_read_alone(spark, store):
     append(store, HISTORY, history(spark, [reading(minute=-1), reading(minute=0), reading(time_text="junk")]))
-    one_day = store.read(HISTORY, only_days([NOW.date()]))
+    one_day = store.read(HISTORY, hours_since(NOW))
     assert column(one_day, "seq") == [2]
-    assert all("day=2024-11-01" in path for path in one_day.inputFiles())
+    assert all("hour=2024-11-01" in path for path in one_day.inputFiles())
 
 
-def test_retention_rewrites_only_folders_with_expired_rows(spark, store):
+def test_retention_rewrites_only_files_with_expired_rows_and_frees_them(spark, store):
     minutes = [-1440, -1440.01, -5000, 5000]
     odd_times = [reading(time_text=text) for text in (None, "junk", "9999-12-31T23:00:00-05:00")]
+    append(store, HISTORY, history(spark, [reading(minute=-1410)], 10))
+    (unexpired_file,) = store.files(HISTORY)
     append(store, HISTORY, history(spark, [reading(minute=minute) for minute in minutes] + odd_times))
-    append(store, HISTORY, history(spark, [reading(minute=-30)], 10))
-    recent_folder = Snapshot(store).folders(HISTORY)[-1]
 
     maintenance.enforce_retention(store, NOW)
     assert column(store.read(HISTORY), "seq") == [1, 4, 5, 6, 7, 10]
     maintenance.enforce_retention(store, at(1))
-    assert column(store.read(HISTORY), "seq") == [4, 5, 6, 7, 10]
-    assert recent_folder in Snapshot(store).folders(HISTORY)
-    version = store.manifest().version
+    assert column(spark.read.parquet(store.root / HISTORY.name), "seq") == [4, 5, 6, 7, 10]
+    assert unexpired_file in store.files(HISTORY) and not store.root.list(RETIRED)
+    version = store.last_commit().version
     maintenance.enforce_retention(store, at(1))
-    assert store.manifest().version == version
+    assert store.last_commit().version == version
 
 
 def test_compacting_again_removes_nothing(spark, store):
@@ -107,26 +132,28 @@ def test_compacting_again_removes_nothing(spark, store):
         assert sorted(rows_of(store.read(HISTORY).select("seq", "versions"))) == [(2, 2), (3, 1), (4, 1)]
 
 
-def test_merged_folders_are_listed_as_unused_and_left_in_place(spark, store):
+def test_a_merge_that_dies_midway_is_finished_later_and_spares_the_files_of_other_runs(spark, store, monkeypatch):
     for seq in (1, 2):
         append(store, HISTORY, history(spark, [reading()], seq))
-    maintenance.merge_folders(store, HISTORY)
-    assert column(store.read(HISTORY), "seq") == [1, 2]
-    (live,) = store.read(HISTORY).inputFiles()
-    unused = store.unused_folders()
-    assert len(unused) == 2 and all(Path(folder).exists() and folder not in live for folder in unused)
-
-
-def test_catching_up_gives_the_same_tables_after_a_failure_or_twice(spark, store, register, monkeypatch):
-    # The first alert expires at once, and must still suppress the second on a rerun.
-    alerts = [reading(minute=minute, level="severe") for minute in (-1450, -1430, -10)]
-    backlog = observed(spark, [*alerts, reading(None)])
-    watched = (CURRENT, HISTORY, ALERTS, tables.REJECTED_READINGS, tables.QUALITY_ISSUES)
-
-    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
-        patch.setattr(steps, "log_alerts", lambda *_: 1 / 0)
-        catch_up(store, backlog, register, NOW)
-    assert all(store.read(table).isEmpty() for table in watched)
-    for _ in range(2):
-        catch_up(store, backlog, register, NOW)
-        assert [column(store.read(table), "seq") for table in watched] == [[3], [2, 3], [3], [4], [2, 3]]
+    merging = Store(spark, store.root.location)
+
+    def move_one_file(source: str, target: str) -> None:
+        store.root.move(source, target)
+        raise OSError("power cut")
+
+    monkeypatch.setattr(merging.root, "move", move_one_file)
+    with pytest.raises(OSError, match="power cut"):
+        maintenance.merge_small_files(merging)
+
+    reopened = Store(spark, store.root.location)
+    (merged,) = reopened.files(HISTORY)
+    maintenance.merge_small_files(reopened)
+    append(reopened, HISTORY, history(spark, [reading()], 1))
+    assert column(reopened.read(HISTORY), "seq") == [1, 2]
+    assert reopened.files(HISTORY) == [merged] and len(store.root.list(RETIRED)) == 2
+
+
+def test_merging_leaves_one_file_an_hour_and_changes_no_row(spark, odd_dir):
+    hours = materialize(merge_small_files_job(spark, odd_dir))
+    assert_matches_sql(hours.drop("files_before", "files_after"), STORED_HOURS_SQL, odd_dir)
+    assert tuple(hours.selectExpr("max(files_before) > 1", "max(files_after)").first()) == (True, 1)

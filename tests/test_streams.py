@@ -9,18 +9,19 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from skyledger.jobs import steps
-from skyledger.plans import alerting, streams
+from skyledger.jobs.catch_up import catch_up
+from skyledger.plans import alerting, ingest, streams
 from skyledger.plans.inputs import AS_OF
 from skyledger.schemas import LANDED_TABLES
 from skyledger.sources import tables
 from skyledger.sources.inbox import Inbox, turns_by_arrival
 from skyledger.sources.landed import read_landed
 from skyledger.sources.store import Transaction
-from skyledger.sources.topic import FolderTopic
+from skyledger.sources.topic import FolderTopic, as_messages
 from skyledger.streaming import alerts, delivery, rollups
 from skyledger.streaming.consumer import Consumer
 from skyledger.streaming.runner import UNTIL_CAUGHT_UP, await_stream
-from tests.builders import NOW, at, column, messages, reading
+from tests.builders import NOW, as_json, at, column, messages, observed, reading
 from tests.compare import assert_same_rows, rows_of, run_sql
 
 # Each stream's input, how it starts, its output and the SQL for that.
@@ -46,9 +47,9 @@ def crash(start, monkeypatch, *, after_commit: bool) -> None:
 
     def commit(transaction: Transaction) -> None:
         nonlocal alive
-        if alive and (after_commit or not transaction.applied):
+        if alive and (after_commit or not transaction.positions):
             real_commit(transaction)
-        alive = alive and not transaction.applied
+        alive = alive and not transaction.positions
         if not alive:
             raise OSError("power cut")
 
@@ -63,7 +64,7 @@ def test_a_stream_recovers_from_crashes(spark, odd_dir, store, tmp_path, monkeyp
     inbox = Inbox(spark, str(tmp_path / "inbox"), LANDED_TABLES[source])
     start = partial(start_stream, inbox.stream(), store, UNTIL_CAUGHT_UP)
     rows = read_landed(spark, odd_dir, source)
-    deliveries = inbox.deliver_in_turn(rows, *turns_by_arrival(rows, fewest=3))
+    deliveries = inbox.deliver_in_turn(rows, *turns_by_arrival(rows, 3))
 
     next(deliveries)
     crash(start, monkeypatch, after_commit=True)
@@ -127,3 +128,58 @@ def test_a_failure_outside_any_batch_is_an_incident_too(spark, topic, store):
     with pytest.raises(StreamingQueryException):
         await_stream(rollups.start_sessions(topic.stream(), store, UNTIL_CAUGHT_UP), store)
     assert rows_of(store.read(tables.INCIDENTS).select("kind", "batch_label")) == [("failure", "Unknown batch")]
+
+
+def test_the_last_reading_to_arrive_wins_across_partitions_batches_and_feeds(spark, store, register, tmp_path):
+    kafka_columns = "partition int, offset long, timestamp timestamp, key binary, value binary"
+
+    def consume(*records: tuple) -> list:
+        """Each record is a partition, an offset, the minute of arrival and a temperature."""
+        rows = [(*place, at(minute), None, as_json(reading(temperature_c=heat))) for *place, minute, heat in records]
+        spark.createDataFrame(rows, kafka_columns).write.parquet(str(tmp_path / "broker"), mode="append")
+        stream = as_messages(spark.readStream.schema(kafka_columns).parquet(str(tmp_path / "broker")))
+        Consumer(store, register, clock=lambda: NOW, merge_every=2).start(stream, UNTIL_CAUGHT_UP).awaitTermination()
+        return rows_of(store.read(tables.CURRENT).select("seq", "temperature_c"))
+
+    assert consume((0, 900, -3, 1.0), (1, 5, -2, 2.0), (1, 6, -2, 3.0)) == [(3, 3.0)]
+    assert consume((2, 0, -1, 4.0)) == [(4, 4.0)]
+    assert len(store.files(tables.HISTORY)) == 1
+    catch_up(store, observed(spark, [reading(temperature_c=5.0)]), register, NOW)
+    assert column(store.read(tables.CURRENT), "temperature_c") == [5.0]
+    assert store.read(tables.HISTORY).count() == 5
+
+
+def test_bounded_batches_split_a_delivery_in_order(spark, topic, tmp_path):
+    rows = messages(spark, [reading()] * 40)
+    list(topic.deliver_in_turn(rows, *turns_by_arrival(rows, 2)))
+    batches = []
+    stream = topic.stream(batch_bytes=1).writeStream.foreachBatch(lambda batch, _: batches.append(column(batch, "seq")))
+    stream.trigger(**UNTIL_CAUGHT_UP).start(checkpointLocation=str(tmp_path / "checkpoint")).awaitTermination()
+    assert len(batches) >= 8 and sum(batches, []) == list(range(1, 41))
+
+
+def test_a_late_message_rewrites_only_its_hour(spark, topic, store):
+    files = []
+    for first_seq, minutes in ((1, (-150, -90, -30)), (4, (-80,))):
+        topic.deliver(messages(spark, [reading(minute=minute) for minute in minutes], first_seq))
+        rollups.start_hourly_rollup(topic.stream(), store, UNTIL_CAUGHT_UP).awaitTermination()
+        files.append(store.files(rollups.HOURLY_ROLLUP))
+    assert [before == after for before, after in zip(*files)] == [True, False, True]
+    assert column(store.read(rollups.HOURLY_ROLLUP), "readings", "hour_start") == [1, 2, 1]
+
+
+def test_a_crashed_producer_and_a_failed_start_up_are_reported_and_recovered_from(spark, odd_dir):
+    def count(statement: str) -> int:
+        return len(run_sql(statement, odd_dir)[1])
+
+    runs = streams.failure_recovery_job(spark, odd_dir).orderBy("run_no")
+    polls = count(f"FROM ({ingest.POLL_TALLY_SQL}) WHERE status IN ('request_failed', 'malformed', 'short')")
+    sent, cities = count(ingest.PUBLISHED_MESSAGES_SQL), count(streams.DASHBOARD_LINES_SQL)
+    ((kept,),) = run_sql(f"SELECT sum(history_rows) FROM ({streams.DASHBOARD_LINES_SQL})", odd_dir)[1]
+    assert rows_of(runs.drop("error_text")) == [
+        (1, True, "Unknown batch", "Producer unexpected error", 1, polls, 0, 0, 0),
+        (2, False, None, None, 1, polls, sent, 0, 0),
+        (3, True, "Unknown batch", "Database initialisation failed", 2, polls, sent, 0, 0),
+        (4, False, None, None, 2, polls, sent, cities, kept),
+    ]
+    assert [bool(text) for text in column(runs, "error_text", "run_no")] == [True, False, True, False]
