@@ -47,7 +47,7 @@ def test_hostile_texts_are_read_back_exactly_also_from_a_very_long_conversation(
         return role, "".join(rng.choices(pieces, k=rng.randint(0, 8)))
 
     conversations = {own: [turn() for _ in range(400 if own == 0 else rng.randint(1, 6))] for own in range(60)}
-    rows = [(own, 10 * number, *said) for own, all_said in conversations.items() for number, said in enumerate(all_said)]
+    rows = [(own, 10 * number, *said) for own, whole in conversations.items() for number, said in enumerate(whole)]
     rng.shuffle(rows)
     found = by_id(chat_digests(turns(spark, rows), template, part_turns=16), *DIGESTS)
     assert found == {own: digests(conversation) for own, conversation in conversations.items()}
