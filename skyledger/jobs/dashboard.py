@@ -8,7 +8,6 @@ from datetime import datetime
 from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from skyledger.config import ALERT_PANEL_SPAN, DEFAULT_HISTORY_HOURS
 from skyledger.functions.columns import row_count
