@@ -80,13 +80,16 @@ class Database:
         writer = rows.repartition(CONNECTIONS.get(self.spark), split_by).write.option("batchsize", 10_000)
         writer.jdbc(self.url, table, "append", dict(self.credentials))
 
-    def read(self, table: str, split_by: str = "seq") -> DataFrame:
-        """Read a table in parallel ranges of a whole-number column."""
-        properties = {"fetchsize": "10000", **self.credentials}
-        extent = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table}) extent"
+    def read(self, table: str, split_by: str = "seq", where: str = "1 = 1") -> DataFrame:
+        """Read the rows that meet an SQL condition, in parallel ranges of a whole-number column.
+
+        Spark's own filters aren't handed on, since a database may compare text in its own way or not at all.
+        """
+        properties = {"fetchsize": "10000", "pushDownPredicate": "false", **self.credentials}
+        extent = f"(SELECT MIN({split_by}) AS low, MAX({split_by}) AS high FROM {table} WHERE {where}) extent"
         low, high = self.spark.read.jdbc(self.url, extent, properties=properties).first()
-        parts = CONNECTIONS.get(self.spark)
-        rows = self.spark.read.jdbc(self.url, table, split_by, low or 0, high or 0, parts, properties=properties)
+        chosen, parts = f"(SELECT * FROM {table} WHERE {where}) chosen", CONNECTIONS.get(self.spark)
+        rows = self.spark.read.jdbc(self.url, chosen, split_by, low or 0, high or 0, parts, properties=properties)
         # Telling Spark that a table is empty spares the shuffle of any join with it.
         return rows.toDF(*map(str.lower, rows.columns)).filter(F.lit(low is not None))
 
