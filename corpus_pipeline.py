@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skyledger.llm import bpe
-from skyledger.llm.decontamination import benchmark_leaks
+from skyledger.llm.decontamination import find_contamination
 from skyledger.llm.jaccard_join import drop_near_duplicates
 from skyledger.llm.line_dedup import remove_repeated_lines
 from skyledger.llm.queries import TOXIC_FROM, default_vocabulary, toxicity_model
@@ -44,7 +44,8 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the rows that hold no item of the folder's benchmark. Repeats stay."""
-    return docs.filter(F.size(benchmark_leaks(F.col("text"), read_landed(spark, sf_dir, "benchmark"))) == 0)
+    found = find_contamination(docs.select("text", F.struct("*").alias("row")), read_landed(spark, sf_dir, "benchmark"))
+    return found.filter("NOT contaminated").select("row.*")
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
