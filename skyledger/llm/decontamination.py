@@ -2,14 +2,16 @@
 
 An item that occurs with at most k edits has one of its k + 1 pieces intact. One automaton finds the pieces of all
 items in a single pass over a text, and the bit-parallel algorithm of Myers (1999) measures the edit distance around
-the hits. Documents are never shuffled.
+the hits.
 """
 
 from __future__ import annotations
 
 import math
+import uuid
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from functools import reduce
 from itertools import pairwise
 
 import ahocorasick
@@ -18,39 +20,36 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.llm.tasks import map_values, type_of
+from skyledger.operators.skew import lookup_join, measure_bytes
+from skyledger.runtime import materialize
 
 # Pieces vouch for each other in groups of about this many.
 _GROUP_PIECES = 4
 
 
-def find_contamination(docs: DataFrame, benchmark: DataFrame, *, text_col: str = "text", **options) -> DataFrame:
-    """Every row, with its `leaks` (see `benchmark_leaks`) and whether it is `contaminated` by any.
-
-    Columns of those names are replaced and all others are kept. Each row is judged alone, so ids may be null or
-    repeated. No rows give no rows.
-    """
-    found = docs.withColumn("leaks", benchmark_leaks(F.col(text_col), benchmark, **options))
-    return found.withColumn("contaminated", F.size("leaks") > 0)
-
-
-def benchmark_leaks(
-    text: Column,
+def find_contamination(
+    docs: DataFrame,
     benchmark: DataFrame,
     *,
+    text_col: str = "text",
     item_id_col: str = "item_id",
     item_text_col: str = "text",
     error_rate: float = 0.1,
     min_item_chars: int = 20,
-    block_chars: int = 2_000_000,
-) -> Column:
-    """The items that occur in the text with at most `error_rate` edits per character of the item, by id.
+    block_chars: int = 1_000_000,
+) -> DataFrame:
+    """Every row, with its `leaks` and whether it is `contaminated` by any.
+
+    A leak is an item that occurs in the text with at most `error_rate` edits per character of the item. It has the
+    `item_id` and the smallest Levenshtein `distance` between the item and any part of the text. None is missed. Both
+    sides are compared in `normalized` form, and whole, whatever their length.
 
-    Each leak has the `item_id` and the smallest Levenshtein `distance` between the item and any part of the text.
-    None is missed. Both sides are compared in `normalized` form, and whole, whatever their length. A null or empty
-    text has no leaks. Items that are null or shorter than `min_item_chars` would occur by chance and match nothing;
-    repeated items count once.
+    A null or empty text has no leaks. Items that are null or shorter than `min_item_chars` would occur by chance and
+    match nothing; repeated items count once. Each row is judged alone, so rows may repeat. Columns with the names of
+    the results are replaced and all others are kept. No rows give no rows.
 
-    The benchmark is measured and broadcast in blocks of about `block_chars` characters, one automaton for each.
+    The benchmark is measured and broadcast in blocks of about `block_chars` characters, and a task holds only one.
+    The first block needs no shuffle. Each further one takes a scan of its own, whose hits are joined back.
     """
     if not 0 <= error_rate <= 0.25:
         raise ValueError("error_rate must lie between 0 and 0.25")
@@ -60,10 +59,20 @@ def benchmark_leaks(
 
     def leaks_from(block: int) -> Column:
         own = items.filter(F.pmod(F.xxhash64("text"), F.lit(blocks)) == block).collect()
-        index = benchmark.sparkSession.sparkContext.broadcast(_index(own, error_rate, max(min_item_chars, 1)))
-        return map_values(text, lambda value: _leaks(normalized(value), *index.value), result_type)
-
-    return F.sort_array(F.concat(*map(leaks_from, range(blocks))))
+        index = docs.sparkSession.sparkContext.broadcast(_index(own, error_rate, max(min_item_chars, 1)))
+        return map_values(F.col(text_col), lambda value: _leaks(normalized(value), *index.value), result_type)
+
+    content, further = (f"{name}_{uuid.uuid4().hex}" for name in ("content", "further"))
+    joined = docs.withColumn(further, F.array())
+    if blocks > 1:
+        digest = F.sha2(text_col, 256).alias(content)
+        scans = (docs.select(digest, F.explode(leaks_from(block)).alias("leak")) for block in range(1, blocks))
+        hits = materialize(reduce(DataFrame.union, scans).groupBy(content).agg(F.collect_set("leak").alias(further)))
+        size_bytes = measure_bytes(hits.select(content, F.inline(further)))
+        keyed, whole_row = docs.select("*", digest), [f"`{name}`" for name in docs.columns]
+        joined = lookup_join(keyed, hits, [content], "left", spread_by=whole_row, lookup_bytes=size_bytes)
+    leaks = F.sort_array(F.array_union(leaks_from(0), F.coalesce(further, F.array())))
+    return joined.withColumn("leaks", leaks).withColumn("contaminated", F.size("leaks") > 0).drop(content, further)
 
 
 def normalized(text: str | None) -> str:
