@@ -205,10 +205,10 @@ def _compact(spark: SparkSession, args: Namespace) -> None:
 
 @_command("tidy", "--store")
 def _tidy(spark: SparkSession, args: Namespace) -> None:
-    """Merge the consumer's small files. Stop the consumer first; while it runs, it merges them itself."""
+    """Merge a stopped consumer's small files, and list the replaced files that may be removed."""
     store = Store(spark, args.store)
     maintenance.merge_small_files(store)
-    print(f"{len(store.root.list(RETIRED))} replaced files and folders wait for removal in {store.root / RETIRED}")
+    print(*(store.root / f"{RETIRED}/{name}" for name in store.root.list(RETIRED)), sep="\n")
 
 
 @_command("query", "name", "--data", "--save")

@@ -33,7 +33,7 @@ def test_a_day_of_operation(spark, tiny_dir, store, tmp_path, capsys):
     main(f"expire {kept} --now 2024-11-03T00:00:00Z".split())
     main(f"tidy {kept}".split())
     assert store.read(tables.HISTORY).isEmpty()
-    assert "weather_history/" in capsys.readouterr().out
+    assert "_retired/weather_history." in capsys.readouterr().out
 
 
 def test_one_response_for_the_starter_network_reaches_the_dashboard(spark, store, tmp_path):
