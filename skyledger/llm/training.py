@@ -14,7 +14,8 @@ def labelled_sample(
 ) -> DataFrame:
     """The distinct pairs of `text` and `label` of at most `max_rows` labelled ids, chosen by a hash of the id.
 
-    Labels other than 0 and 1 are left out, as are null ids and texts. The choice is the same on every run.
+    Labels other than 0 and 1 are left out, as are null ids and texts. An id with several texts gives only one. The
+    choice is the same on every run.
     """
     known = labels.select(*named(id=F.col(id_col), label=F.col(label_col).try_cast("int")))
     known = known.filter("id IS NOT NULL AND label IN (0, 1)")
@@ -22,7 +23,8 @@ def labelled_sample(
     thinned = known.filter(F.pmod(F.xxhash64("id"), F.lit(max(known.count() // (2 * max_rows), 1))) == 0)
     chosen = thinned.orderBy(F.xxhash64("id"), "label").limit(max_rows)
     texts = docs.select(*named(id=F.col(id_col), text=F.col(text_col))).filter("text IS NOT NULL")
-    return texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
+    examples = texts.join(F.broadcast(chosen), "id").groupBy("id", "label").agg(F.min("text").alias("text"))
+    return examples.select("text", "label").distinct()
 
 
 def logistic(log_odds: np.ndarray | float) -> np.ndarray:
