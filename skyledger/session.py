@@ -35,6 +35,8 @@ def local_settings(cores: int, memory: str = "4g") -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
         "spark.ui.showConsoleProgress": "false",
+        # A small shuffle may still end in hundreds of files, which one task would write one by one.
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "32k",
         # Listing local folders is quicker than starting a job to list them.
         "spark.sql.sources.parallelPartitionDiscovery.threshold": "4096",
         # Without Hadoop's native library every new file starts a process to set its mode. Make that cheap.
