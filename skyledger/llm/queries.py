@@ -47,10 +47,10 @@ def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it was held out of training, its toxicity, the verdict and its matched clauses."""
+    """Per document: whether it was held out of training, its toxicity, the prediction and its matched clauses."""
     scored = toxicity_model(spark, data_dir).score(_documents(spark, data_dir))
-    verdicts = _verdicts(F.col("toxicity.score"), TOXIC_FROM, held_out=_in_fold(0, of=5))
-    return scored.select(*verdicts, F.size("toxicity.clauses").alias("n_clauses"))
+    predictions = _predictions(F.col("toxicity.score"), TOXIC_FROM, held_out=_in_fold(0, of=5))
+    return scored.select(*predictions, F.size("toxicity.clauses").alias("n_clauses"))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -80,13 +80,13 @@ def warc_read_back(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per document: whether it was held out of training, its quality, the verdict and its good and bad lines."""
+    """Per document: whether it was held out of training, its quality, the prediction and its good and bad lines."""
     held_out = _in_fold(2, of=4)
     labels = read_landed(spark, data_dir, "labels").filter(~held_out)
     scored = QualityModel.fit(read_landed(spark, data_dir, "documents"), labels).score(_documents(spark, data_dir))
     bad_lines = F.filter("quality.lines", lambda line: line.good < 0.5)
     lines = named(n_lines=F.size("quality.lines"), n_bad_lines=F.size(bad_lines))
-    return scored.select(*_verdicts(F.col("quality.score"), GOOD_FROM, held_out), *lines)
+    return scored.select(*_predictions(F.col("quality.score"), GOOD_FROM, held_out), *lines)
 
 
 def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -185,5 +185,5 @@ def _in_fold(remainder: int, of: int) -> Column:
     return F.crc32(F.col("doc_id").cast("string")) % of == remainder
 
 
-def _verdicts(score: Column, threshold: float, held_out: Column) -> list[Column]:
+def _predictions(score: Column, threshold: float, held_out: Column) -> list[Column]:
     return named(doc_id=F.col("doc_id"), held_out=held_out, score=score, predicted=(score >= threshold).cast("int"))
