@@ -17,7 +17,10 @@ from tests.odd_network import land_odd_network
 @pytest.fixture(scope="session")
 def spark():
     """A session in an awkward time zone, on which no result may depend."""
-    session = build_session("skyledger-tests", local_settings(4) | {"spark.sql.session.timeZone": "America/St_Johns"})
+    settings = local_settings(4) | {"spark.sql.session.timeZone": "America/St_Johns"}
+    # The tests run thousands of tiny jobs, for which the JVM's optimizing compiler costs more than it gains.
+    settings["spark.driver.extraJavaOptions"] += " -XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m"
+    session = build_session("skyledger-tests", settings)
     session.sparkContext.setLogLevel("OFF")
     return session
 
