@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.llm.components import components
-from skyledger.llm.groups import with_totals
+from skyledger.llm.groups import group_totals, join_totals, with_totals
 from skyledger.llm.linking import Copies, links_in_tiles
 from skyledger.llm.tasks import map_values
 from skyledger.operators.skew import lookup_join
@@ -169,8 +169,9 @@ def _partners(candidates: DataFrame) -> DataFrame:
     """Each `node` with each `partner` block, its own included, in which it has a candidate."""
     entries = candidates.select("node", "block", F.explode("buckets").alias("bucket"))
     present = entries.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes"))
-    met = with_totals(present, ["bucket"], ["block"], partners=F.collect_list("block"))
-    pairs = met.select("block", "nodes", F.explode("partners").alias("partner"))
+    salted = group_totals(present, ["bucket"], ["block"])
+    partners = present.selectExpr("bucket", "block AS partner").join(salted, "bucket")
+    pairs = join_totals(present, partners, ["bucket"], ["block"])
     nodes = F.array_distinct(F.flatten(F.collect_list("nodes")))
     tiles = pairs.filter("block != partner OR size(nodes) > 1").groupBy("block", "partner").agg(nodes.alias("nodes"))
     return tiles.select(F.explode("nodes").alias("node"), "partner")
