@@ -15,7 +15,8 @@ from collections.abc import Callable, Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from datetime import datetime
-from functools import partial
+from functools import cache, partial
+from threading import Lock
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -140,7 +141,8 @@ class Store:
 
     def read_added(self, table: Table, commit: Commit) -> DataFrame:
         """Read only the files that a job's last commit put into the table."""
-        return self.scan(table, [target for _, target in commit.moves if target.startswith(f"{table.name}/")])
+        added = {target for _, target in commit.moves if target.startswith(f"{table.name}/")}
+        return self.scan(table, [path for path in added if _parent(path) not in added])
 
     def partitions_holding(self, table: Table, rows: DataFrame) -> Partitions:
         """The stored partitions in which `rows` fall, so that a merge reads only those."""
@@ -201,10 +203,10 @@ class Store:
         return True
 
     def _move_files(self, commit: Commit) -> None:
-        for folder in {_parent(target) for source, target in commit.moves if source not in self._made}:
-            self.root.create(folder)
+        create_once = cache(self.root.create)
         for source, target in commit.moves:
             if not self._remove_if_own(source):
+                create_once(_parent(target))
                 self.root.move(source, target)
         for folder in {_parent(source) for source, _ in commit.moves} & self._made:
             if not self.root.list(folder):
@@ -228,8 +230,9 @@ class Transaction:
         self.staging = f"_staging/{uuid.uuid4().hex}"
         self.is_in_doubt = False
         self._added: list[tuple[str, str]] = []
-        self._made: list[str] = []
+        self._made: set[str] = set()
         self._retired: list[str] = []
+        self._planning = Lock()
 
     def advance(self, name: str, position: int) -> bool:
         """Record that a stream or recurring step has reached a position. False if it had already."""
@@ -251,9 +254,12 @@ class Transaction:
         for partition in root.list(staged):
             source, target = f"{staged}/{partition}", table.name if present is None else f"{table.name}/{partition}"
             files = [(f"{source}/{file}", f"{target}/{file}") for file in root.list(source)]
-            moves = files if present is None or partition in present else [(source, target)]
-            self._added += moves
-            self._made += (path for _, path in files + moves)
+            with self._planning:
+                # A partition that doesn't exist yet takes one rename, however many files it has.
+                is_new = present is not None and partition not in present and target not in self._made
+                moves = [(source, target)] if is_new else files
+                self._added += moves
+                self._made.update(path for _, path in files + moves)
 
     def append_new(self, table: Table, rows: DataFrame) -> None:
         """Add the rows whose key is new, so that delivering rows twice adds nothing."""
@@ -269,7 +275,7 @@ class Transaction:
         staged, target = f"{self.staging}/{uuid.uuid4().hex}", f"{table.name}/{int(max(earlier, default=0)) + 1:012d}"
         self._conformed(table, rows).write.parquet(self.store.root / staged)
         self._added.append((staged, target))
-        self._made.append(target)
+        self._made.add(target)
         self.retire([f"{table.name}/{name}" for name in earlier[: 1 - _SNAPSHOTS_KEPT]])
 
     def delete(self, table: Table, condition: Column, partitions: Partitions = everywhere) -> None:

@@ -65,6 +65,13 @@ def test_different_jobs_append_side_by_side_but_an_overlapping_retry_adds_nothin
     assert column(store.read(table), "city") == ["A", "B", "C"]
 
 
+def test_two_appends_of_one_commit_can_open_the_same_hour(spark, store):
+    with store.transaction() as transaction:
+        for seq in (1, 2):
+            transaction.append(HISTORY, history(spark, [reading()], seq))
+    assert column(store.read(HISTORY), "seq") == column(store.read_added(HISTORY, store.last_commit()), "seq") == [1, 2]
+
+
 def test_of_two_claims_that_both_found_the_name_free_only_the_first_wins(spark, tmp_path, monkeypatch):
     folder = Folder(spark, str(tmp_path))
     monkeypatch.setattr(folder, "exists", lambda _: False)
