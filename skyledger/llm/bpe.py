@@ -32,7 +32,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
-from skyledger.llm.tasks import map_groups, map_rows, type_of
+from skyledger.llm.tasks import arrow_function, map_groups, map_rows, type_of
 from skyledger.runtime import materialize
 
 # The published split pattern of the common byte-level vocabularies: contractions, letters, digits, marks, spaces.
@@ -140,7 +140,7 @@ def decode(rows: DataFrame, vocabulary: Vocabulary, *, ids_col: str = "token_ids
         pieces = pa.ListArray.from_arrays(offsets, tokens.value["token_bytes"].take(matches), mask=lists.is_null())
         return pc.binary_join(pieces, b"")
 
-    @F.arrow_udf("binary")
+    @arrow_function("binary")
     def token_bytes(batch: pa.Array) -> pa.Array:
         parts = [joined(batch.slice(start, _ROWS_AT_ONCE)) for start in range(0, len(batch), _ROWS_AT_ONCE)]
         return pa.chunked_array(parts, pa.binary()).combine_chunks()

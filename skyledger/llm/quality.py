@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from skyledger.llm.chain_crf import ChainCrf
-from skyledger.llm.tasks import map_rows
+from skyledger.llm.tasks import arrow_function, map_rows
 from skyledger.llm.training import labelled_sample
 
 # The kinds of character whose shares describe a line. A character is of the first kind that it passes.
@@ -95,7 +95,7 @@ class QualityModel:
         line_type = pa.struct([("number", pa.int32()), ("good", pa.float64())])
         result_type = pa.struct([("score", pa.float64()), ("lines", pa.list_(line_type))])
 
-        @F.arrow_udf("score double, lines array<struct<number: int, good: double>>")
+        @arrow_function("score double, lines array<struct<number: int, good: double>>")
         def label_lines(texts: pa.Array) -> pa.Array:
             parts = (texts.slice(start, _DOCUMENTS_AT_ONCE) for start in range(0, len(texts), _DOCUMENTS_AT_ONCE))
             judged = [pa.array(list(_judged(crf, part.to_pylist())), result_type) for part in parts]

@@ -8,7 +8,7 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import DataType
@@ -17,6 +17,13 @@ Transform = Callable[[Iterator[tuple]], Iterable[tuple]]
 
 _BATCH_ROWS = 8_192
 _BATCH_BYTES = 2 << 20
+_INPUT_BYTES_KEY = "spark.sql.execution.arrow.maxBytesPerBatch"
+
+
+def arrow_function(result_type: DataType | str) -> Callable[[Callable[[pa.Array], pa.Array]], Callable[..., Column]]:
+    """`arrow_udf` for functions of long values, such as texts."""
+    _bound_input_batches(SparkSession.active())
+    return F.arrow_udf(result_type)
 
 
 def map_values(values: Column, function: Callable, result_type: str) -> Column:
@@ -24,7 +31,7 @@ def map_values(values: Column, function: Callable, result_type: str) -> Column:
     spark_type = DataType.fromDDL(result_type)
     arrow_type = to_arrow_type(spark_type)
 
-    @F.arrow_udf(spark_type)
+    @arrow_function(spark_type)
     def over_batch(batch: pa.Array) -> pa.Array:
         return pa.array([function(value.as_py()) for value in batch], arrow_type)
 
@@ -35,6 +42,7 @@ def map_rows(rows: DataFrame, transform: Transform, schema: str) -> DataFrame:
     """Pass each partition through `transform` as an iterator of tuples."""
     spark_schema = DataType.fromDDL(schema)
     arrow_schema = to_arrow_schema(spark_schema)
+    _bound_input_batches(rows.sparkSession)
     return rows.mapInArrow(lambda batches: _batched(transform(_tuples(batches)), arrow_schema), spark_schema)
 
 
@@ -59,6 +67,15 @@ def type_of(rows: DataFrame, name: str) -> str:
     return rows.select(name).schema[0].dataType.simpleString()
 
 
+def _bound_input_batches(spark: SparkSession) -> None:
+    """Have Spark send small batches too, unless the session has a size of its own. That changes no result.
+
+    A batch of the default size is copied several times outside the heap, where executors have little room.
+    """
+    if spark.conf.get(_INPUT_BYTES_KEY, None) is None:
+        spark.conf.set(_INPUT_BYTES_KEY, 2 * _BATCH_BYTES)
+
+
 def _tuples(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:
     for batch in batches:
         step = max(1, len(batch) * _BATCH_BYTES // max(batch.nbytes, 1))
