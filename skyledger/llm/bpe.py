@@ -173,12 +173,27 @@ def merge_pairs(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def _pack(numbers: Iterable[int]) -> bytes:
-    """Compress 32-bit numbers. Their high bytes are mostly zero, so bytes of equal rank are put together first."""
-    return zstandard.compress(np.asarray(numbers, "<u4").view(np.uint8).reshape(-1, 4).T.tobytes(), 1)
+    """Compress mostly small numbers. Each gives seven bits at a time, with an eighth that says whether more follow.
+
+    The first bytes of all numbers come first, then the second ones, so that bytes of like frequency lie together.
+    """
+    rest, digits = np.asarray(numbers, np.uint32), []
+    while len(rest):
+        goes_on = rest > 127
+        digits.append((rest.astype(np.uint8) & 127 | goes_on.view(np.uint8) << 7).tobytes())
+        rest = rest[goes_on] >> 7
+    return zstandard.compress(b"".join(digits), 1)
 
 
 def _unpack(packed: bytes) -> np.ndarray:
-    return np.frombuffer(np.frombuffer(zstandard.decompress(packed), np.uint8).reshape(4, -1).T.tobytes(), "<u4")
+    def numbers_of(digits: np.ndarray) -> np.ndarray:
+        firsts = digits[: np.count_nonzero(digits < 128)]
+        numbers = (firsts & 127).astype(np.uint32)
+        if len(firsts) < len(digits):
+            numbers[firsts > 127] |= numbers_of(digits[len(firsts) :]) << 7
+        return numbers
+
+    return numbers_of(np.frombuffer(zstandard.decompress(packed), np.uint8))
 
 
 def _pack_words(words: Iterable[bytes]) -> bytes:
