@@ -5,12 +5,12 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from skyledger.config import ALERT_PANEL_SPAN, DEFAULT_HISTORY_HOURS
-from skyledger.functions.columns import row_count
 from skyledger.functions.times import with_event_time
 from skyledger.operators import alert_log, history, panels, views
 from skyledger.operators.current import is_stale, with_row_counts
@@ -21,6 +21,13 @@ from skyledger.sources.store import Store, Table, hours_since
 from skyledger.sources.tables import ALERTS, CURRENT, HISTORY
 
 _READ_ATTEMPTS = 3
+# The panels whose numbers of rows a refresh reports, and the column for each.
+_SIZE_COLUMNS = {
+    "alert_panel": "alert_panel_rows",
+    "temperature_series": "series_points",
+    "wind_ranking": "wind_bars",
+    "map_points": "map_markers",
+}
 
 
 @dataclass(frozen=True)
@@ -98,15 +105,11 @@ def write_panels(
             return table
 
         tables = concurrently(output.spark, *(partial(write, *panel) for panel in builders.items()))
-    written = {table.name: output.read(table) for table in tables}
-    return written["headline"].withColumns(
-        {
-            "alert_panel_rows": row_count(written["alert_panel"]),
-            "series_points": row_count(written["temperature_series"]),
-            "wind_bars": row_count(written["wind_ranking"]),
-            "map_markers": row_count(written["map_points"]),
-        }
-    )
+    written = {table.name: table for table in tables}
+    tagged = (output.read(written[panel]).select(F.lit(panel).alias("panel")) for panel in _SIZE_COLUMNS)
+    counts = (F.count_if(F.col("panel") == panel).alias(column) for panel, column in _SIZE_COLUMNS.items())
+    sizes = reduce(DataFrame.union, tagged).agg(F.struct(*counts)).scalar()
+    return output.read(written["headline"]).withColumn("sizes", sizes).select("*", "sizes.*").drop("sizes")
 
 
 def city_lines(store: Store, now: datetime) -> DataFrame:

@@ -14,7 +14,7 @@ from skyledger.functions.measures import fixed
 from skyledger.functions.times import MINUTE, instant, micros, micros_between, with_event_time
 from skyledger.operators.enrich import with_city
 from skyledger.operators.ordered import numbered
-from skyledger.operators.skew import fits_broadcast
+from skyledger.operators.skew import fits_broadcast, lookup_join
 from skyledger.runtime import materialize
 
 # The `seq` under which rows remembered from earlier runs sort ahead of every new reading.
@@ -40,6 +40,12 @@ def latest_per_city(readings: DataFrame) -> DataFrame:
     return last_per_key(readings, ["city"], "seq")
 
 
+def latest_in_city_order(readings: DataFrame, number: str) -> DataFrame:
+    """`latest_per_city`, numbered from 1 by name. Only the winners' keys are sorted and written down."""
+    winners = numbered(with_city(readings).groupBy("city").agg(F.max("seq").alias("seq")), ["city"], number)
+    return last_per_key(lookup_join(readings, winners, ["city", "seq"], spread_by=()), ["city"], "seq")
+
+
 def merge_current(stored: DataFrame, arrivals: DataFrame, feed: str) -> DataFrame:
     """Upsert by city, replacing every column. A stored row stays only if the same feed gave it a higher `seq`.
 
