@@ -92,7 +92,8 @@ def encode(
 
     A null or empty text has no tokens, and texts of any length are encoded whole. Ids are only carried along, so they
     may be null or repeated. Other columns are ignored, and no rows give no rows. A block closes after `block_chars`
-    characters, which bounds a task's memory and changes no result.
+    characters, which bounds a task's memory and changes no result. The result reads the blocks from shared scratch
+    space, where they stay unless a `scratch_scope` surrounds the work.
     """
     spark, id_type = docs.sparkSession, type_of(docs, id_col)
     split = map_rows(
