@@ -1,9 +1,9 @@
 """Near-duplicate vectors by sorted projection passes (Charikar, 2002).
 
-Each pass gives every vector a key of 64 random-hyperplane bits, sorts all vectors by it, and verifies each
-against the next `window` ones. Close vectors share a long prefix in some pass, so they become neighbours. The
-union of the verified pairs of all passes gives the components. A window can't hold a large crowd of near copies,
-so the links inside each component are then counted exactly.
+Each pass gives every vector a key of 64 random-hyperplane bits, sorts all vectors by it, and compares each with
+the next `window` ones: first by key, then by cosine. Close vectors share a long prefix in some pass, so they become
+neighbours. The union of the verified pairs of all passes gives the components. A window can't hold a large crowd of
+near copies, so the links inside each component are then counted exactly.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import math
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -67,7 +68,8 @@ def near_duplicate_vectors(
         nodes = copies.nodes.select("node", "copies", "detail.*")
         largest_scope = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
         passes = passes_for_recall(largest_scope, threshold, window, recall)
-        found = components(_verified_neighbours(nodes, space, passes, window))
+        suspects = _suspects(nodes, space, passes, window, _most_differing_bits(threshold, recall))
+        found = components(_verified(suspects.join(nodes.select("node", "vector"), "node"), space, window))
         links = links_in_tiles(_meetings_in_components(nodes, found, block_rows), ["vector"], space.links)
         return keep(copies.report(links, found, id_col))
 
@@ -84,6 +86,13 @@ def passes_for_recall(vectors: int, threshold: float, window: int, recall: float
     return math.ceil(math.log1p(-recall) / math.log1p(-found_in_one))
 
 
+def _most_differing_bits(threshold: float, recall: float) -> int:
+    """With probability `recall`, the keys of a pair at the threshold differ in no more bits than this."""
+    flip = math.acos(threshold) / math.pi
+    chances = (math.comb(_KEY_BITS, bits) * flip**bits * (1 - flip) ** (_KEY_BITS - bits) for bits in range(_KEY_BITS))
+    return sum(chance < recall for chance in accumulate(chances))
+
+
 @dataclass(frozen=True)
 class _Space:
     """Arithmetic on vectors that travel as the bytes of their components."""
@@ -132,7 +141,32 @@ class _Space:
         return projection_keys(vector)
 
 
-def _verified_neighbours(nodes: DataFrame, space: _Space, passes: int, window: int) -> DataFrame:
+def _suspects(nodes: DataFrame, space: _Space, passes: int, window: int, most_bits: int) -> DataFrame:
+    """The `stretch`, `place` and `node` of each sorted row that has a similar key within its window.
+
+    Only keys are sorted and compared here, so most vectors needn't be shuffled once for every pass.
+    """
+
+    def screen(stretch: Iterator[tuple]) -> Iterator[tuple]:
+        rows = list(stretch)
+        keys, suspect = np.array([row[-1] for row in rows], np.int64).view(np.uint64), np.zeros(len(rows), bool)
+        for gap in range(1, min(window + 1, len(rows))):
+            similar = np.bitwise_count(keys[:-gap] ^ keys[gap:]) <= most_bits
+            suspect[:-gap] |= similar
+            suspect[gap:] |= similar
+        return (rows[index][:-1] for index in np.flatnonzero(suspect))
+
+    keys = nodes.select("node", "scope", F.posexplode(space.sort_keys(F.col("vector"), passes)).alias("pass_no", "key"))
+    length = window * _WINDOWS_PER_STRETCH
+    number = F.expr(f"explode(array_distinct(array(place div {length}, (place + {window}) div {length})))")
+    placed = numbered(keys, ["pass_no", "scope", "key", "node"], "place").withColumn("number", number)
+    stretch = F.xxhash64("pass_no", "scope", "number")
+    stretches = placed.select(*named(group=stretch, stretch=stretch), "place", "node", "key")
+    schema = f"stretch long, place long, node {type_of(nodes, 'node')}"
+    return map_groups(stretches, ["group"], ["place"], screen, schema)
+
+
+def _verified(suspects: DataFrame, space: _Space, window: int) -> DataFrame:
     """Edges that connect exactly what the verified pairs of all passes connect: at most one per sorted row."""
 
     def verify(stretch: Iterator[tuple]) -> Iterator[tuple]:
@@ -147,14 +181,8 @@ def _verified_neighbours(nodes: DataFrame, space: _Space, passes: int, window: i
         roots = smallest_reachable(len(names), rank[firsts], rank[firsts + gaps])
         return ((names[by_name[own]], names[by_name[root]]) for own, root in enumerate(roots) if own != root)
 
-    # Only the keys are sorted. The vectors join them afterwards.
-    keys = nodes.select("node", "scope", F.posexplode(space.sort_keys(F.col("vector"), passes)).alias("pass_no", "key"))
-    placed = numbered(keys, ["pass_no", "scope", "key", "node"], "place").join(nodes.select("node", "vector"), "node")
-    length = window * _WINDOWS_PER_STRETCH
-    stretch = F.expr(f"explode(array_distinct(array(place div {length}, (place + {window}) div {length})))")
-    stretches = placed.select(stretch.alias("stretch"), "pass_no", "scope", "place", "node", "vector")
-    schema = "node {0}, other {0}".format(type_of(nodes, "node"))
-    return map_groups(stretches, ["stretch", "pass_no", "scope"], ["place"], verify, schema)
+    schema = "node {0}, other {0}".format(type_of(suspects, "node"))
+    return map_groups(suspects.select("stretch", "place", "node", "vector"), ["stretch"], ["place"], verify, schema)
 
 
 def _meetings_in_components(nodes: DataFrame, found: DataFrame, block_rows: int) -> DataFrame:
