@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import time
 import uuid
+from collections.abc import Callable
+from functools import cached_property
 
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import SparkSession
@@ -13,7 +15,8 @@ class Folder:
     """A folder that every executor can reach. Nothing here overwrites a file."""
 
     def __init__(self, spark: SparkSession, location: str) -> None:
-        self._path_class = spark._jvm.org.apache.hadoop.fs.Path
+        self._jvm = spark._jvm
+        self._path_class = getattr(self._jvm, "org.apache.hadoop.fs.Path")
         self._fs = self._path_class(location).getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
         self.location = location.rstrip("/")
 
@@ -23,6 +26,13 @@ class Folder:
     def _path(self, name: str):
         return self._path_class(self / name)
 
+    @cached_property
+    def _paths_of(self) -> Callable[[object], list[str]]:
+        """Fetches a whole listing from the JVM as one text. Asking for each name would take five calls per file."""
+        as_paths = getattr(self._jvm, "org.apache.hadoop.fs.FileUtil").stat2Paths
+        as_sequence = getattr(self._jvm, "scala.collection.immutable.ArraySeq").unsafeWrapArray
+        return lambda statuses: as_sequence(as_paths(statuses)).mkString("\0").split("\0")
+
     def exists(self, name: str) -> bool:
         return self._fs.exists(self._path(name))
 
@@ -45,8 +55,10 @@ class Folder:
 
     def list(self, name: str = "") -> list[str]:
         """The names that Spark's readers would see in a folder, in order; none if it is missing."""
-        statuses = self._fs.listStatus(self._path(name)) if self.exists(name) else ()
-        return sorted(own for status in statuses if not (own := status.getPath().getName()).startswith(("_", ".")))
+        folder = self._path(name)
+        paths = self._paths_of(self._fs.listStatus(folder)) if self._fs.exists(folder) else ()
+        names = (path.rpartition("/")[2] for path in paths if path)
+        return sorted(own for own in names if not own.startswith(("_", ".")))
 
     def touch_in_order(self, names: list[str]) -> None:
         """Give the files strictly rising modification times."""
