@@ -25,7 +25,7 @@ from skyledger.llm.groups import with_totals
 from skyledger.llm.linking import Copies, links_in_tiles
 from skyledger.llm.tasks import map_groups, type_of
 from skyledger.operators.ordered import numbered
-from skyledger.runtime import scratch_scope
+from skyledger.runtime import materialize, scratch_scope
 
 _KEY_BITS = 64
 # The sorted vectors are verified in stretches of this many windows, which overlap by one window.
@@ -59,13 +59,12 @@ def near_duplicate_vectors(
     space = _Space("float32" if type_of(vectors, vector_col) == "array<float>" else "float64", threshold)
     label = F.col(label_col) if label_col else F.lit(0)
     packed = vectors.select(*named(id=F.col(id_col), label=label, vector=space.pack(F.col(vector_col))))
-    scope = F.xxhash64("label", F.length("vector"))
-    content = F.when(F.expr("label IS NOT NULL AND vector IS NOT NULL"), F.struct(scope, F.unhex(F.sha1("vector"))))
-    rows = packed.select("id", *named(content=content, detail=F.struct(scope.alias("scope"), "vector")))
+    content = F.struct(*named(scope=F.xxhash64("label", F.length("vector")), digest=F.unhex(F.sha1("vector"))))
+    rows = packed.withColumn("content", F.when(F.expr("label IS NOT NULL AND vector IS NOT NULL"), content))
 
     with scratch_scope(vectors.sparkSession) as keep:
-        copies = Copies.collapse(rows)
-        nodes = copies.nodes.select("node", "copies", "detail.*")
+        copies = Copies.collapse(rows.selectExpr("id", "content", "content.scope AS detail"))
+        nodes = materialize(_with_vectors(copies.nodes, rows))
         largest_scope = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
         passes = passes_for_recall(largest_scope, threshold, window, recall)
         suspects = _suspects(nodes, space, passes, window, _most_differing_bits(threshold, recall))
@@ -103,13 +102,17 @@ class _Space:
     def pack(self, vector: Column) -> Column:
         """The vector's bytes, or null if it has no direction."""
 
-        def bytes_of(value: pa.ListScalar) -> bytes | None:
-            values = value.values.to_numpy(zero_copy_only=False) if value.is_valid else np.zeros(0)
-            return values.astype(self.dtype).tobytes() if values.any() and np.isfinite(values).all() else None
-
         @F.arrow_udf("binary")
         def pack_vectors(batch: pa.Array) -> pa.Array:
-            return pa.array([bytes_of(value) for value in batch], pa.binary())
+            values = batch.flatten().to_numpy(zero_copy_only=False).astype(self.dtype)
+            offsets = np.append(0, np.cumsum(batch.value_lengths().fill_null(0)))
+
+            def holds_any(flags: np.ndarray) -> np.ndarray:
+                return np.diff(np.append(0, np.cumsum(flags))[offsets]) > 0
+
+            buffers = [None, pa.py_buffer((offsets * values.itemsize).astype(np.int32)), pa.py_buffer(values)]
+            has_direction = holds_any(values != 0) & ~holds_any(~np.isfinite(values))
+            return pc.if_else(has_direction, pa.Array.from_buffers(pa.binary(), len(batch), buffers), None)
 
         return pack_vectors(vector.cast("array<double>"))
 
@@ -141,6 +144,13 @@ class _Space:
         return projection_keys(vector)
 
 
+def _with_vectors(nodes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Fetch each node's vector from the input. Copies are found by digest alone, which spares a shuffle."""
+    key = ["node", "content"]
+    fetched = rows.selectExpr("id AS node", "content", "vector").join(nodes.select(*key, "copies"), key)
+    return fetched.dropDuplicates(key).select("node", "copies", "content.scope", "vector")
+
+
 def _suspects(nodes: DataFrame, space: _Space, passes: int, window: int, most_bits: int) -> DataFrame:
     """The `stretch`, `place` and `node` of each sorted row that has a similar key within its window.
 

@@ -41,6 +41,12 @@ def test_odd_rows(spark):
     assert found == alone | {1: (2, 1, True), 2: (2, 1, False), 3: (2, 1, False)}
 
 
+def test_of_several_vectors_under_one_id_a_single_one_stands_for_all(spark):
+    rows = [(1, [1.0, 0.0], 1), (1, [0.0, 1.0], 1)] * 3 + [(2, [1.0, 0.01], 1), (3, [0.01, 1.0], 1)]
+    found = by_id(near_duplicate_vectors(vectors(spark, rows), label_col="label"), "n_links", "n_rows")
+    assert found[1] == (1, 6) and sorted([found[2], found[3]]) == [(0, 1), (1, 1)]
+
+
 def test_no_rows_give_no_rows(spark):
     assert near_duplicate_vectors(vectors(spark, [])).isEmpty()
 
