@@ -20,7 +20,7 @@ _SALTS_PER_TASK = 4
 
 def group_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: Column) -> DataFrame:
     """One row per group with the named aggregates. It may be filtered and extended before `join_totals`."""
-    return rows.groupBy(*keys).agg(*named(**aggregates, _salts=F.collect_set(_salt(rows, spread_by))))
+    return rows.groupBy(*keys).agg(*named(**aggregates, _salts=F.collect_set(salt(rows, spread_by))))
 
 
 def join_totals(
@@ -28,7 +28,7 @@ def join_totals(
 ) -> DataFrame:
     """Join the `group_totals` of some rows back to them. As in any join, null keys match nothing."""
     repeated = totals.withColumn("_salt", F.explode("_salts")).drop("_salts")
-    return rows.withColumn("_salt", _salt(rows, spread_by)).join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return rows.withColumn("_salt", salt(rows, spread_by)).join(repeated, [*keys, "_salt"], how).drop("_salt")
 
 
 def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str], **aggregates: Column) -> DataFrame:
@@ -36,6 +36,7 @@ def with_totals(rows: DataFrame, keys: Sequence[str], spread_by: Sequence[str],
     return join_totals(rows, group_totals(rows, keys, spread_by, **aggregates), keys, spread_by)
 
 
-def _salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+def salt(rows: DataFrame, spread_by: Sequence[str]) -> Column:
+    """A number that spreads one group's rows over all tasks."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return F.pmod(F.xxhash64(*spread_by), F.lit(_SALTS_PER_TASK * tasks)).cast("int")

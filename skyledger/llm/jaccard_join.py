@@ -2,13 +2,13 @@
 
 Documents that agree in all rows of a band share a *bucket* and are candidates. Candidates are verified on their
 full n-gram sets. The pairs of a bucket are never listed: its documents are sorted into blocks, and only blocks
-that share a bucket meet in a tile (see `linking`).
+that share a bucket meet in a tile. The blocks of one core needn't meet each other (see `linking`).
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from skyledger.functions.columns import named
 from skyledger.llm.components import components
 from skyledger.llm.groups import group_totals, join_totals, with_totals
-from skyledger.llm.linking import Copies, links_in_tiles
+from skyledger.llm.linking import ROUNDING_MARGIN, Copies, find_cores, links_in_cores, links_in_tiles
 from skyledger.llm.tasks import map_values
 from skyledger.operators.skew import lookup_join
 from skyledger.runtime import materialize, scratch_scope
@@ -87,15 +87,20 @@ def jaccard_join(
         common, sizes = _overlaps(sets), np.array([len(own) for own in sets])
         return candidates & (common / (np.add.outer(sizes, sizes) - common) >= threshold)
 
+    def close_to(pivot_text: str) -> Callable[[str], bool]:
+        centre, least = gram_hashes(pivot_text, n), (1 + threshold) / 2 + ROUNDING_MARGIN
+        return lambda text: _similarity(gram_hashes(text, n), centre) >= least
+
     with scratch_scope(docs.sparkSession) as keep:
         copies = Copies.collapse(rows)
-        candidates = _in_blocks(copies.nodes.select("node", "copies", "detail.*"), block_grams)
-        names = ["node", "version"]
-        wanted = lookup_join(
-            texts.withColumnRenamed("id", "node"), candidates.select(names), names, "left_semi", spread_by=()
-        )
-        meetings = wanted.dropDuplicates(["node"]).join(candidates, "node").join(_partners(candidates), "node")
-        links = materialize(links_in_tiles(meetings, ["buckets", "text"], verify))
+        candidates = _candidates(copies.nodes.select("node", "copies", "detail.*"), block_grams)
+        sized = with_totals(candidates, ["pivot"], ["node"], crowd_load=F.sum("load"))
+        crowds = materialize(sized.filter(F.col("crowd_load") > block_grams).select("node", "copies", "pivot"))
+        compared = candidates.join(crowds.selectExpr("explode(array(node, pivot)) AS node").distinct(), "node")
+        cores = find_cores(crowds, _texts_of(compared, texts).selectExpr("node", "text AS value"), close_to)
+        blocks = _in_blocks(candidates, cores, block_grams)
+        meetings = _texts_of(candidates, texts).join(blocks, "node").join(_partners(blocks), "node")
+        links = materialize(links_in_tiles(meetings, ["buckets", "text"], verify).union(links_in_cores(cores)))
         return keep(copies.report(links, components(links), id_col))
 
 
@@ -147,34 +152,60 @@ def _signature(text: Column, n: int, banding: Banding) -> Column:
     return map_values(text, sign, "content binary, grams long, buckets array<long>")
 
 
-def _in_blocks(nodes: DataFrame, block_grams: int) -> DataFrame:
-    """The nodes that share any bucket, each with those `buckets` and a `block`.
+def _candidates(nodes: DataFrame, block_grams: int) -> DataFrame:
+    """The nodes that share any bucket, each with those `buckets` and the `load` that it puts on a block.
 
-    Nodes whose largest bucket is the same go together, so most near copies meet in one tile instead of once for
-    every band. A crowd is split into as many blocks as its n-grams need.
+    A node's `anchor` is its largest bucket, and its `pivot` the node that is the smallest in most of its buckets.
     """
     entries = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = with_totals(entries, ["bucket"], ["node"], size=F.count("*")).filter("size > 1")
+    shared = with_totals(entries, ["bucket"], ["node"], size=F.count("*"), smallest=F.min("node")).filter("size > 1")
     anchored = shared.groupBy("node").agg(
-        *named(anchor=F.max(F.struct("size", "bucket"))["bucket"], buckets=F.collect_set("bucket"))
+        *named(anchor=F.max(F.struct("size", "bucket"))["bucket"], buckets=F.collect_set("bucket")),
+        F.mode("smallest", deterministic=True).alias("pivot"),
     )
     load = F.greatest("grams", F.lit(math.ceil(block_grams / _BLOCK_DOCUMENTS)))
-    loaded = materialize(anchored.join(nodes.select("node", "copies", "version", load.alias("load")), "node"))
-    sized = with_totals(loaded, ["anchor"], ["node"], blocks=F.ceil(F.sum("load") / block_grams))
-    block = F.xxhash64("anchor", F.pmod(F.xxhash64("node"), "blocks"))
-    return materialize(sized.select("node", "copies", "version", "buckets", block.alias("block")))
+    return materialize(anchored.join(nodes.select("node", "copies", "version", load.alias("load")), "node"))
+
+
+def _texts_of(nodes: DataFrame, texts: DataFrame) -> DataFrame:
+    key = ["node", "version"]
+    wanted = lookup_join(texts.withColumnRenamed("id", "node"), nodes.select(key), key, "left_semi", spread_by=())
+    return wanted.select("node", "text").dropDuplicates(["node"])
+
 
+def _in_blocks(candidates: DataFrame, cores: DataFrame, block_grams: int) -> DataFrame:
+    """Each candidate with its `block` and its `party`: the range of all blocks of its core, or of its own alone.
 
-def _partners(candidates: DataFrame) -> DataFrame:
-    """Each `node` with each `partner` block, its own included, in which it has a candidate."""
-    entries = candidates.select("node", "block", F.explode("buckets").alias("bucket"))
-    present = entries.groupBy("bucket", "block").agg(F.collect_list("node").alias("nodes"))
+    The nodes of one core go together, as do other nodes with one anchor. So most near copies meet in one tile instead
+    of once for every band. Each such family is split into as many blocks as its n-grams need.
+    """
+    in_core = F.col("core").isNotNull()
+    marked = candidates.join(cores.select("node", F.xxhash64("pivot").alias("core")), "node", "left")
+    families = marked.withColumn("family", F.coalesce("core", "anchor"))
+    sized = with_totals(families, ["family"], ["node"], blocks=F.ceil(F.sum("load") / block_grams))
+    number = F.pmod(F.xxhash64("node"), "blocks")
+    first, last = F.when(in_core, 0).otherwise(number), F.when(in_core, F.col("blocks") - 1).otherwise(number)
+    party = F.struct("family", *named(first=first, last=last, is_core=in_core))
+    placed = named(block=F.xxhash64("family", number), party=party)
+    return materialize(sized.select("node", "copies", "buckets", *placed))
+
+
+def _partners(blocks: DataFrame) -> DataFrame:
+    """Each `node` with each `partner` block of the parties in which it has a candidate, except its own core."""
+    entries = blocks.select("node", "block", "party", F.explode("buckets").alias("bucket"))
+    present = entries.groupBy("bucket", "block", "party").agg(F.collect_list("node").alias("nodes"))
     salted = group_totals(present, ["bucket"], ["block"])
-    partners = present.selectExpr("bucket", "block AS partner").join(salted, "bucket")
-    pairs = join_totals(present, partners, ["bucket"], ["block"])
-    nodes = F.array_distinct(F.flatten(F.collect_list("nodes")))
-    tiles = pairs.filter("block != partner OR size(nodes) > 1").groupBy("block", "partner").agg(nodes.alias("nodes"))
-    return tiles.select(F.explode("nodes").alias("node"), "partner")
+    parties = present.selectExpr("bucket", "party AS met").distinct().join(salted, "bucket")
+    pairs = join_totals(present, parties, ["bucket"], ["block"])
+    needed = pairs.filter("party != met OR (size(nodes) > 1 AND NOT party.is_core)")
+    tiles = needed.groupBy("block", "met").agg(F.array_distinct(F.flatten(F.collect_list("nodes"))).alias("nodes"))
+    partner = F.expr("explode(transform(sequence(met.first, met.last), number -> xxhash64(met.family, number)))")
+    return tiles.withColumn("partner", partner).select(F.explode("nodes").alias("node"), "partner")
+
+
+def _similarity(one: np.ndarray, other: np.ndarray) -> float:
+    common = len(np.intersect1d(one, other, assume_unique=True))
+    return common / (len(one) + len(other) - common)
 
 
 def _overlaps(sets: Sequence[np.ndarray]) -> np.ndarray:

@@ -3,6 +3,9 @@
 Rows with the same content become one *node*. Nodes that must be compared are put in *blocks* of bounded size,
 and a *tile* compares two blocks, or one with itself. A tile returns one row per linked node and never one per
 pair, so a crowd of near copies makes many equal tasks and little output.
+
+The *core* of a crowd is its nodes within half the linking distance of one *pivot*. By the triangle inequality any two
+of them link, so they are compared only with the pivot and with the nodes outside the core.
 """
 
 from __future__ import annotations
@@ -16,10 +19,14 @@ from pyspark.sql import functions as F
 
 from skyledger.functions.columns import named
 from skyledger.llm.components import smallest_reachable
-from skyledger.llm.groups import group_totals, join_totals
+from skyledger.llm.groups import group_totals, join_totals, salt, with_totals
 from skyledger.llm.tasks import map_groups, type_of
+from skyledger.operators.skew import lookup_join
 from skyledger.runtime import materialize
 
+# A core's least similarity is raised by this much, so that rounding can't link a pair below the threshold.
+ROUNDING_MARGIN = 1e-9
+
 
 @dataclass(frozen=True)
 class Copies:
@@ -54,6 +61,33 @@ class Copies:
         )
 
 
+def find_cores(crowds: DataFrame, values: DataFrame, close_to: Callable[..., Callable[..., bool]]) -> DataFrame:
+    """Those rows of `node`, `copies` and `pivot` whose node is in its pivot's core.
+
+    `values` has one `value` for each `node`, pivots included. `close_to` takes a pivot's value and returns the test for
+    the others. A crowd is dealt into shares, each of which streams past its own copy of the pivot.
+    """
+
+    def core_of(share: Iterator[tuple]) -> Iterator[tuple]:
+        pivot, _, centre = next(share)
+        is_close = close_to(centre)
+        return ((node, copies, pivot) for node, copies, value in share if is_close(value))
+
+    members = crowds.select("node", "copies", "pivot", salt(crowds, ["node"]).alias("share"))
+    # Having no copies puts the pivot at the head of its share.
+    pivots = members.selectExpr("pivot AS node", "0L AS copies", "pivot", "share").distinct()
+    valued = lookup_join(values, members.union(pivots), ["node"], spread_by=())
+    shares = valued.select("pivot", "share", "node", "copies", "value")
+    schema = "node {0}, copies long, pivot {0}".format(type_of(crowds, "node"))
+    return materialize(map_groups(shares, ["pivot", "share"], ["copies"], core_of, schema))
+
+
+def links_in_cores(cores: DataFrame) -> DataFrame:
+    """The links inside each core of `find_cores`, in the form of `links_in_tiles`."""
+    totals = with_totals(cores, ["pivot"], ["node"], total=F.sum("copies"), other=F.min("node"))
+    return totals.selectExpr("node", "total - copies AS linked", "other")
+
+
 def links_in_tiles(meetings: DataFrame, payload: Sequence[str], compare: Callable[..., np.ndarray]) -> DataFrame:
     """Count links, given a row of `node`, `copies`, `block` and the payload for each `partner` block it meets.
 

@@ -8,6 +8,8 @@ from collections.abc import Callable, Iterable, Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from skyledger.llm.linking import links_in_tiles
+
 # Names that the operators use for columns of their own.
 CLASHING = (
     *("id", "row", "node", "content", "detail", "version", "block", "bucket", "doc", "first", "lines", "spans"),
@@ -45,6 +47,18 @@ def by_id(rows: DataFrame, *values: str) -> dict:
     return {row[0]: row[1] if len(values) == 1 else tuple(row[1:]) for row in collected}
 
 
+def tile_rows(monkeypatch, module: str) -> list[int]:
+    """A list that receives the number of rows that the module sends into tiles."""
+    sent = []
+
+    def counted(meetings: DataFrame, *rest) -> DataFrame:
+        sent.append(meetings.count())
+        return links_in_tiles(meetings, *rest)
+
+    monkeypatch.setattr(f"{module}.links_in_tiles", counted)
+    return sent
+
+
 def linked_by_brute_force(items: Mapping, linked: Callable[[object, object], bool]) -> dict:
     """Each id's number of links, smallest reachable id and whether that is its own, from all pairs."""
     partners = {own: [other for other in items if other != own and linked(items[own], items[other])] for own in items}

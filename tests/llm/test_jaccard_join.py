@@ -7,7 +7,7 @@ import pytest
 from skyledger.llm.jaccard_join import Banding, drop_near_duplicates, jaccard_join
 from skyledger.llm.queries import ngram_near_duplicates
 from skyledger.sources.landed import read_landed
-from tests.llm.corpus import by_id, documents, linked_by_brute_force, with_clashes, with_ids, words
+from tests.llm.corpus import by_id, documents, linked_by_brute_force, tile_rows, with_clashes, with_ids, words
 
 RESULT = ("n_links", "component_id", "kept")
 
@@ -48,6 +48,16 @@ def test_links_match_brute_force_in_a_crowd_that_spans_many_blocks(spark):
     assert by_id(found, *RESULT) == brute_force(dict(enumerate(texts)))
 
 
+def test_the_work_on_a_tight_crowd_grows_only_with_its_size(spark, monkeypatch):
+    original = words(random.Random(6), 100)
+    texts = [" ".join([*original, f"visitor{number}"]) for number in range(300)] * 2
+    texts += [" ".join(original[cut:]) for cut in (12, 18, 25)]
+    sent = tile_rows(monkeypatch, "skyledger.llm.jaccard_join")
+    found = jaccard_join(documents(spark, texts), block_grams=1_000)
+    assert by_id(found, *RESULT) == brute_force(dict(enumerate(texts)))
+    assert sum(sent) < 4 * 300
+
+
 def test_the_sample_corpus_matches_brute_force(spark, small_dir):
     texts = by_id(read_landed(spark, small_dir, "documents"), "text")
     assert by_id(ngram_near_duplicates(spark, small_dir), *RESULT) == brute_force(texts)
