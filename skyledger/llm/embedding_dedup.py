@@ -2,8 +2,8 @@
 
 Each pass gives every vector a key of 64 random-hyperplane bits, sorts all vectors by it, and compares each with
 the next `window` ones: first by key, then by cosine. Close vectors share a long prefix in some pass, so they become
-neighbours. The union of the verified pairs of all passes gives the components. A window can't hold a large crowd of
-near copies, so the links inside each component are then counted exactly.
+neighbours. Where vectors crowd, the *run* that shares a prefix outgrows the window, and is compared exactly in tiles.
+The verified pairs of all windows and runs give the components, and the links inside each are then counted exactly.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from skyledger.llm.groups import with_totals
 from skyledger.llm.linking import Copies, links_in_tiles
 from skyledger.llm.tasks import map_groups, type_of
 from skyledger.operators.ordered import numbered
+from skyledger.operators.skew import lookup_join
 from skyledger.runtime import materialize, scratch_scope
 
 _KEY_BITS = 64
@@ -48,7 +49,7 @@ def near_duplicate_vectors(
     Returns one row per id: `n_links` (other vectors linked directly), `component_id` (the smallest id that links
     lead to), `kept` (whether that is its own) and `n_rows`. No pair below the threshold is linked. There are as
     many passes as it takes to find a pair at the threshold with probability `recall`; see `passes_for_recall`.
-    `block_rows` bounds the memory of the exact count, whose work is quadratic in a component's distinct vectors.
+    `block_rows` bounds the memory of the exact comparisons, whose work is quadratic in a crowd's distinct vectors.
 
     Vectors are compared only if they are equally long and, given `label_col`, have equal labels. A null id, label
     or vector links with nothing, nor does a vector that is empty, zero or holds null, NaN or infinity. Equal vectors
@@ -67,24 +68,31 @@ def near_duplicate_vectors(
         nodes = materialize(_with_vectors(copies.nodes, rows))
         largest_scope = nodes.groupBy("scope").count().agg(F.max("count")).first()[0] or 0
         passes = passes_for_recall(largest_scope, threshold, window, recall)
-        suspects = _suspects(nodes, space, passes, window, _most_differing_bits(threshold, recall))
+        placed = _sorted_keys(nodes, space, passes)
+        suspects = _suspects(placed, window, _most_differing_bits(threshold, recall))
         found = components(_verified(suspects.join(nodes.select("node", "vector"), "node"), space, window))
+        runs = _long_runs(placed, found, _prefix_bits(largest_scope, window), window)
+        bridges = links_in_tiles(_meetings_in_runs(nodes, runs, block_rows), ["vector"], space.links)
+        found = components(bridges.select("node", "other").union(found))
         links = links_in_tiles(_meetings_in_components(nodes, found, block_rows), ["vector"], space.links)
         return keep(copies.report(links, found, id_col))
 
 
 def passes_for_recall(vectors: int, threshold: float, window: int, recall: float) -> int:
-    """The passes after which a pair at the threshold has shared a window with probability `recall`.
+    """The passes after which a pair at the threshold has been compared with probability `recall`.
 
-    Two vectors agree in a bit with probability 1 - angle / pi. They are within a window of each other once they
-    agree in enough leading bits to leave a quarter of a window of others. This takes the vectors to be spread
-    evenly; give a wider window to those that crowd in a narrow cone.
+    Two vectors agree in a bit with probability 1 - angle / pi. A pass compares them if they agree in the whole
+    prefix and their keys are similar, however many others share that prefix.
     """
-    bits = min(max(math.log2(max(vectors, 1) * 4 / window), 1), _KEY_BITS)
-    found_in_one = (1 - math.acos(threshold) / math.pi) ** bits
+    found_in_one = recall * (1 - math.acos(threshold) / math.pi) ** _prefix_bits(vectors, window)
     return math.ceil(math.log1p(-recall) / math.log1p(-found_in_one))
 
 
+def _prefix_bits(vectors: int, window: int) -> int:
+    """The leading bits that would split evenly spread vectors into runs of at most a quarter of a window."""
+    return min(max(math.ceil(math.log2(max(vectors, 1) * 4 / window)), 1), _KEY_BITS)
+
+
 def _most_differing_bits(threshold: float, recall: float) -> int:
     """With probability `recall`, the keys of a pair at the threshold differ in no more bits than this."""
     flip = math.acos(threshold) / math.pi
@@ -151,7 +159,13 @@ def _with_vectors(nodes: DataFrame, rows: DataFrame) -> DataFrame:
     return fetched.dropDuplicates(key).select("node", "copies", "content.scope", "vector")
 
 
-def _suspects(nodes: DataFrame, space: _Space, passes: int, window: int, most_bits: int) -> DataFrame:
+def _sorted_keys(nodes: DataFrame, space: _Space, passes: int) -> DataFrame:
+    """Each node's `key` in every pass, with its `place` in the order of `pass_no`, `scope` and key."""
+    keys = nodes.select("node", "scope", F.posexplode(space.sort_keys(F.col("vector"), passes)).alias("pass_no", "key"))
+    return numbered(keys, ["pass_no", "scope", "key", "node"], "place")
+
+
+def _suspects(placed: DataFrame, window: int, most_bits: int) -> DataFrame:
     """The `stretch`, `place` and `node` of each sorted row that has a similar key within its window.
 
     Only keys are sorted and compared here, so most vectors needn't be shuffled once for every pass.
@@ -166,13 +180,12 @@ def _suspects(nodes: DataFrame, space: _Space, passes: int, window: int, most_bi
             suspect[gap:] |= similar
         return (rows[index][:-1] for index in np.flatnonzero(suspect))
 
-    keys = nodes.select("node", "scope", F.posexplode(space.sort_keys(F.col("vector"), passes)).alias("pass_no", "key"))
     length = window * _WINDOWS_PER_STRETCH
     number = F.expr(f"explode(array_distinct(array(place div {length}, (place + {window}) div {length})))")
-    placed = numbered(keys, ["pass_no", "scope", "key", "node"], "place").withColumn("number", number)
+    overlapping = placed.withColumn("number", number)
     stretch = F.xxhash64("pass_no", "scope", "number")
-    stretches = placed.select(*named(group=stretch, stretch=stretch), "place", "node", "key")
-    schema = f"stretch long, place long, node {type_of(nodes, 'node')}"
+    stretches = overlapping.select(*named(group=stretch, stretch=stretch), "place", "node", "key")
+    schema = f"stretch long, place long, node {type_of(placed, 'node')}"
     return map_groups(stretches, ["group"], ["place"], screen, schema)
 
 
@@ -195,6 +208,38 @@ def _verified(suspects: DataFrame, space: _Space, window: int) -> DataFrame:
     return map_groups(suspects.select("stretch", "place", "node", "vector"), ["stretch"], ["place"], verify, schema)
 
 
+def _long_runs(placed: DataFrame, found: DataFrame, prefix_bits: int, window: int) -> DataFrame:
+    """Each `node` of every `run` that is longer than the window, with the `component` that it has so far."""
+    prefix = F.shiftrightunsigned("key", _KEY_BITS - prefix_bits)
+    runs = placed.select("node", F.xxhash64("pass_no", "scope", prefix).alias("run"))
+    too_long = materialize(runs.groupBy("run").count().filter(F.col("count") > window).select("run"))
+    members = lookup_join(runs, too_long, ["run"], spread_by=["node"])
+    labelled = lookup_join(members, found, ["node"], "left", spread_by=())
+    return materialize(labelled.select("run", "node", F.coalesce("component", "node").alias("component")))
+
+
+def _meetings_in_runs(nodes: DataFrame, runs: DataFrame, block_rows: int) -> DataFrame:
+    """Split each run into blocks, so that any two of its nodes in different components meet.
+
+    The nodes of a run's largest component are connected already. They get the last blocks, and meet only the
+    blocks of the others, so a run within one component costs nothing.
+    """
+    parts = runs.groupBy("run", "component").agg(F.count("*").alias("size"))
+    totals = parts.groupBy("run").agg(*named(total=F.sum("size"), largest=F.max(F.struct("size", "component"))))
+    mixed = totals.filter("total > largest.size").selectExpr(
+        "run",
+        "largest.component AS main",
+        f"ceil(largest.size / {block_rows}) AS main_blocks",
+        f"ceil((total - largest.size) / {block_rows}) AS other_blocks",
+    )
+    members = lookup_join(runs, materialize(mixed), ["run"], spread_by=["node"]).join(nodes, "node")
+    in_main, lot, others = F.expr("component = main"), F.xxhash64("node"), F.col("other_blocks")
+    own = F.xxhash64("run", F.when(in_main, others + F.pmod(lot, "main_blocks")).otherwise(F.pmod(lot, others)))
+    numbers = F.expr("sequence(0L, other_blocks + if(component = main, 0, main_blocks) - 1)")
+    partners = F.transform(numbers, lambda number: F.xxhash64("run", number))
+    return members.select("node", "copies", "vector", *named(block=own, partner=F.explode(partners)))
+
+
 def _meetings_in_components(nodes: DataFrame, found: DataFrame, block_rows: int) -> DataFrame:
     """Split each component into blocks, and send each of its nodes to meet every one of them."""
     members = found.union(found.select("component", "component").distinct())

@@ -30,6 +30,20 @@ def test_links_match_brute_force_in_pairs_chains_and_a_crowd_wider_than_the_wind
     assert by_id(found, *RESULT) == linked_by_brute_force(items, lambda a, b: a[1] == b[1] and a[0] @ b[0] >= 0.98)
 
 
+@pytest.mark.parametrize("spread", [0.2, 0.18])
+def test_links_match_brute_force_in_a_loose_crowd_of_thousands(spark, any_size, spread):
+    rng = np.random.default_rng(5)
+    centre = rng.standard_normal(64)
+    # Most cosines are near 0.96 or 0.97, so the few links hide among vectors with much the same keys.
+    points = 8 * centre / np.linalg.norm(centre) + spread * rng.standard_normal((3_000, 64))
+    directions = points / np.linalg.norm(points, axis=1, keepdims=True)
+    close = (directions @ directions.T >= 0.98).tolist()
+    expected = linked_by_brute_force({own: own for own in range(len(points))}, lambda a, b: close[a][b])
+
+    rows = vectors(spark, [(own, point.tolist(), 1) for own, point in enumerate(points)])
+    assert by_id(near_duplicate_vectors(rows, label_col="label"), *RESULT) == expected
+
+
 def test_odd_rows(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 0.0]]
     rows = [(100 + number, vector, 1) for number, vector in enumerate(unusable * 2)]
