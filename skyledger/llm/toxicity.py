@@ -1,7 +1,7 @@
 """Toxicity from the clauses that `abuse_grammar` matches.
 
-A text's log-odds are a bias plus the weights of its matched clauses. The grammar works as it is for English.
-Fitting it to labels adds the insults of the corpus, in any language, and adjusts the weight of each pattern.
+A text's log-odds are a bias plus the weights of the matched clauses in its worst passage. The grammar works as it is
+for English. Fitting it to labels adds the insults of the corpus, in any language, and adjusts each pattern's weight.
 """
 
 from __future__ import annotations
@@ -133,20 +133,37 @@ class ToxicityModel:
         """A struct of the text's `score`, from 0 to 1, and the matched `clauses` behind it.
 
         A clause has its `start` (from 0) and `length` in code points, its `patterns` and its `weight`. Texts of any
-        length are read whole, and nothing but the text counts, so repeated rows score alike. Null and empty texts
-        have no clauses and score by the bias alone.
+        length are read whole and score by their worst passage. Nothing but the text counts, so repeated rows score
+        alike. Texts without clauses, such as null and empty ones, score by the bias alone.
         """
         matcher = ClauseMatcher(self.terms)
         weights, bias, per_char = {**matcher.weights, **self.weights}, self.bias, self.stretch_weight / _STRETCH_CHARS
 
         def judged(value: str | None) -> tuple:
             clauses = [(*clause, float(sum(map(weights.get, clause[2])))) for clause in matcher.clauses(value or "")]
-            return float(logistic(bias + per_char * len(value or "") + sum(weight for *_, weight in clauses))), clauses
+            return float(logistic(bias + _worst_passage(clauses, len(value or ""), per_char))), clauses
 
         clause_type = "struct<start: int, length: int, patterns: array<string>, weight: double>"
         return map_values(text, judged, f"score double, clauses array<{clause_type}>")
 
 
+def _worst_passage(clauses: Sequence[tuple], text_chars: int, per_char: float) -> float:
+    """The most evidence in one clause, or in one passage after offsetting the chance matches of its own length.
+
+    A passage starts at any clause and may be of any length. It is offset as at least a stretch, or as the whole of a
+    shorter text, because a few chance matches often fall close together.
+    """
+    if not clauses:
+        return 0
+    starts, weights = np.array([(start, weight) for start, *_, weight in clauses]).T
+    stretch, before = min(text_chars, _STRETCH_CHARS), np.append(0, np.cumsum(weights))
+    beyond = np.searchsorted(starts, starts + stretch)
+    of_a_stretch = before[beyond] - before[:-1] + per_char * stretch
+    best_end_from = np.maximum.accumulate(np.append(before[1:] + per_char * starts, -np.inf)[::-1])[::-1]
+    longer = best_end_from[beyond] - before[:-1] - per_char * starts
+    return max(weights.max(), of_a_stretch.max(), longer.max())
+
+
 def _folded(text: str) -> str:
     return text.lower().replace("’", "'")
 
