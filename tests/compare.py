@@ -58,3 +58,8 @@ def physical_plan(frame: DataFrame) -> str:
     with redirect_stdout(StringIO()) as printed:
         frame.explain("formatted")
     return printed.getvalue()
+
+
+def largest_file(stored: DataFrame) -> int:
+    """The most rows that one of the scanned files holds."""
+    return max(size for _, size in stored.groupBy("_metadata.file_path").count().collect())

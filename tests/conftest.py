@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 
 from skyledger.operators.stations import Register
-from skyledger.runtime import BROADCAST_BYTES, FOLD_ROWS, SLICE_ROWS
+from skyledger.runtime import BROADCAST_BYTES, FOLD_ROWS, SLICE_ROWS, TASK_ROWS
 from skyledger.schemas import LANDED_TABLES
 from skyledger.session import build_session, local_settings
 from skyledger.sources.store import Store
@@ -61,6 +61,14 @@ def as_if_huge(spark):
         spark.conf.unset(setting.key)
 
 
+@pytest.fixture
+def task_rows(spark):
+    """Lower the size of a task, so that a thousand rows outgrow the session's shuffle partitions."""
+    spark.conf.set(TASK_ROWS.key, 50)
+    yield TASK_ROWS.get(spark)
+    spark.conf.unset(TASK_ROWS.key)
+
+
 @pytest.fixture(params=["small", "huge"])
 def any_size(request):
     """Run a test on both the plain routes and those for huge data."""

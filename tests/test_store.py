@@ -13,7 +13,7 @@ from skyledger.sources.files import Folder
 from skyledger.sources.store import RETIRED, ConflictError, Store, hours_since
 from skyledger.sources.tables import CURRENT, HISTORY
 from tests.builders import NOW, at, column, observed, reading
-from tests.compare import assert_matches_sql, rows_of
+from tests.compare import assert_matches_sql, largest_file, rows_of
 
 
 def history(spark, readings, first_seq=1):
@@ -164,3 +164,16 @@ def test_merging_leaves_one_file_an_hour_and_changes_no_row(spark, odd_dir):
     hours = materialize(merge_small_files_job(spark, odd_dir))
     assert_matches_sql(hours.drop("files_before", "files_after"), STORED_HOURS_SQL, odd_dir)
     assert tuple(hours.selectExpr("max(files_before) > 1", "max(files_after)").first()) == (True, 1)
+
+
+@pytest.mark.parametrize("frozen", [1, 300])
+def test_compaction_stores_a_large_hour_from_small_tasks(spark, store, task_rows, frozen):
+    resent = [reading(f"City {number % 40}", number // 40) for number in range(600)] * 2
+    rows = observed(spark, resent + [reading("Frozen")] * frozen + [reading(time_text="soon")] * 2)
+    store.load({HISTORY: with_event_time(rows)})
+    expected = [(seq, 2) for seq in range(601, 1201)]
+    expected += [(1200 + frozen, frozen), (1201 + frozen, 1), (1202 + frozen, 1)]
+    for _ in range(2):
+        maintenance.compact_history(store)
+        assert sorted(rows_of(store.read(HISTORY).select("seq", "versions"))) == expected
+        assert largest_file(store.read(HISTORY)) <= 2 * task_rows
