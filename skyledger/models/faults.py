@@ -13,7 +13,7 @@ from skyledger.functions.measures import measured
 from skyledger.functions.times import HOUR, period_no, with_event_time
 from skyledger.models.linear import hours_earlier
 from skyledger.operators.enrich import classify, with_city
-from skyledger.operators.skew import lookup_join
+from skyledger.operators.skew import lookup_join, partitioned
 from skyledger.operators.stations import Register
 from skyledger.operators.trends import hourly_medians
 from skyledger.runtime import materialize
@@ -64,7 +64,9 @@ def _expectations(readings: DataFrame) -> DataFrame:
     stands in for the other. All figures are medians, which faults don't move.
     """
     station = Window.partitionBy("city")
-    hours = hourly_medians(readings.filter(F.col("temperature_c").between(*_POSSIBLE_C))).withColumns(
+    medians = hourly_medians(readings.filter(F.col("temperature_c").between(*_POSSIBLE_C)))
+    # There is at most one median per reading.
+    hours = partitioned(medians, ["city"], readings.count()).withColumns(
         {"before": hours_earlier("y", 1), "after": hours_earlier("y", -1), "usual_c": F.median("y").over(station)}
     )
     middle = "sort_array(array(y, coalesce(before, usual_c), coalesce(after, usual_c)))[1]"

@@ -3,7 +3,7 @@
 A plain window sends a whole group through one task, and one city can hold a third of all readings.
 `OrderedGroups` measures the groups first. If none is hot it uses a plain window. Otherwise it cuts the hot
 ones into consecutive slices, runs the window on each slice, and adds in what the other slices contribute
-from a small summary. The results are the same either way.
+from a small summary. The results are the same either way, and the number of tasks grows with the rows.
 """
 
 from __future__ import annotations
@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from skyledger.functions.columns import count_at_or_below, named
-from skyledger.operators.skew import KeySizes, key_hash
+from skyledger.operators.skew import KeySizes, key_hash, partitioned
 from skyledger.runtime import materialize
 
 # `monotonically_increasing_id` holds a row's place in its task in these low bits, and the task above them.
@@ -107,6 +107,7 @@ class OrderedGroups:
     order: tuple[str, ...]
     is_hot: Column | None = None
     slice_no: Column | None = None
+    row_count: int = 0
 
     @classmethod
     def plan(
@@ -120,8 +121,8 @@ class OrderedGroups:
 
         Passing `sizes` saves the measuring. They may be rough, such as those of coarser keys.
         """
-        whole = cls(tuple(keys), tuple(order))
         sizes = sizes or KeySizes.measure(rows, keys)
+        whole = cls(tuple(keys), tuple(order), row_count=sizes.total)
         if not sizes.any_hot:
             return whole
         position = F.struct(key_hash(keys).alias("_key"), *order)
@@ -141,7 +142,7 @@ class OrderedGroups:
             return whole
         sorted_cuts = F.sort_array(F.from_json(F.lit(cuts_json), cuts.schema["cuts"].dataType, _EXACT_TIMES))
         slice_no = count_at_or_below(sorted_cuts, count, position)
-        return cls(whole.keys, whole.order, key_hash(keys).isin(hot_keys), slice_no)
+        return cls(whole.keys, whole.order, key_hash(keys).isin(hot_keys), slice_no, sizes.total)
 
     def sliced(self, rows: DataFrame) -> DataFrame:
         """Add `_slice` if groups are split. Doing so first lets several `running` calls share one shuffle."""
@@ -154,14 +155,15 @@ class OrderedGroups:
         keys = self.keys if self.slice_no is None else (*self.keys, "_slice")
         results = {name: each.over(each.value, each.span.window(keys, self.order)) for name, each in aggregates.items()}
         if self.slice_no is None:
-            return rows.withColumns(results)
+            return partitioned(rows, keys, self.row_count).withColumns(results)
         for name, each in aggregates.items():
             own, carried = results[name], F.col(f"_carried_{name}")
             results[name] = F.coalesce(carried, own) if each.span is Span.WHOLE else each.combine(own, carried)
         sliced = self.sliced(rows)
         # One row per slice of a hot group, so its size is bounded by `skew.MAX_SLICES`.
         carry = self._carry(sliced.filter(self.is_hot), aggregates)
-        joined = sliced.join(F.broadcast(carry), F.struct(*keys) == F.col("_carried_to"), "left")
+        dealt = partitioned(sliced, keys, self.row_count)
+        joined = dealt.join(F.broadcast(carry), F.struct(*keys) == F.col("_carried_to"), "left")
         return joined.select(*rows.columns, *named(**results))
 
     def _carry(self, hot_rows: DataFrame, aggregates: dict[str, Running]) -> DataFrame:

@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import BROADCAST_BYTES, SLICE_ROWS, materialize
+from skyledger.runtime import BROADCAST_BYTES, SLICE_ROWS, materialize, shuffle_partitions, task_count
 
 # All hot keys together are split into about this many slices at most, however large the data. That
 # bounds every table with one row per hot key or slice, which is what allows broadcasting them.
@@ -26,10 +26,20 @@ def key_hash(keys: Sequence[str]) -> Column:
     return F.xxhash64(*keys)
 
 
+def partitioned(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
+    """Prepare about `row_count` rows for a window or join on `keys`, so that its tasks don't grow with them.
+
+    Spark merges small shuffle partitions but adds none, so rows too many for the session's are dealt out here.
+    """
+    tasks = task_count(rows.sparkSession, row_count)
+    return rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows
+
+
 @dataclass(frozen=True)
 class KeySizes:
-    """The rows of the largest key, the size past which a key is hot, and the size of a hot key's slices."""
+    """The rows in all and of the largest key, the size past which a key is hot, and the size of its slices."""
 
+    total: int
     largest: int
     hot_above: int
     slice_rows: int
@@ -39,9 +49,9 @@ class KeySizes:
         spark = rows.sparkSession
         counts = rows.groupBy(key_hash(keys)).count()
         largest, total = counts.selectExpr("coalesce(max(count), 0)", "coalesce(sum(count), 0)").first()
-        fair_share = min(total // int(spark.conf.get("spark.sql.shuffle.partitions")), _MOST_WHOLE_ROWS)
+        fair_share = min(total // shuffle_partitions(spark), _MOST_WHOLE_ROWS)
         slice_rows = max(SLICE_ROWS.get(spark), fair_share // _SLICES_PER_TASK, total // MAX_SLICES)
-        return cls(largest, max(fair_share, _FEWEST_SLICES * slice_rows), slice_rows)
+        return cls(total, largest, max(fair_share, _FEWEST_SLICES * slice_rows), slice_rows)
 
     @property
     def any_hot(self) -> bool:
@@ -77,15 +87,21 @@ def lookup_join(
 
     The lookup side is broadcast if its measured size allows. Otherwise both sides are shuffled: each hot
     key's facts are salted by the `spread_by` columns, and only that key's lookup rows are repeated.
-    Finding hot keys reads the facts again. That is skipped for a stream, and with an empty `spread_by`,
-    by which the caller says that no key can be hot.
+    Finding hot keys reads the facts again, and also sets the number of tasks. That is skipped for a stream, and
+    with an empty `spread_by`, by which the caller says that no key can be hot.
     """
     keys = list(keys)
     if fits_broadcast(lookup, lookup_bytes):
         return facts.join(F.broadcast(lookup), keys, how)
-    sizes = KeySizes.measure(facts, keys) if spread_by and not facts.isStreaming else None
-    if sizes is None or not sizes.any_hot:
+    if not spread_by or facts.isStreaming:
         return facts.join(lookup, keys, how)
+    sizes = KeySizes.measure(facts, keys)
+
+    def join(left: DataFrame, right: DataFrame, on: list[str]) -> DataFrame:
+        return partitioned(left, on, sizes.total).join(partitioned(right, on, sizes.total), on, how)
+
+    if not sizes.any_hot:
+        return join(facts, lookup, keys)
 
     hot_keys = materialize(
         facts.groupBy(key_hash(keys).alias("_key"))
@@ -101,4 +117,4 @@ def lookup_join(
     salts = F.coalesce("_salts", F.lit(1))
     salted = with_salt(facts, F.pmod(F.xxhash64(*spread_by), salts))
     repeated = with_salt(lookup, F.explode(F.sequence(F.lit(0), salts - 1)))
-    return salted.join(repeated, [*keys, "_salt"], how).drop("_salt")
+    return join(salted, repeated, [*keys, "_salt"]).drop("_salt")

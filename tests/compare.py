@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from collections import Counter
 from contextlib import redirect_stdout
 from datetime import datetime, timezone
 from io import StringIO
@@ -10,6 +11,7 @@ from pathlib import Path
 
 import duckdb
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def run_sql(statement: str, data_dir: str) -> tuple[list[str], list[tuple]]:
@@ -63,3 +65,8 @@ def physical_plan(frame: DataFrame) -> str:
 def largest_file(stored: DataFrame) -> int:
     """The most rows that one of the scanned files holds."""
     return max(size for _, size in stored.groupBy("_metadata.file_path").count().collect())
+
+
+def largest_task(frame: DataFrame) -> int:
+    """The most rows that one task of the last stage returns."""
+    return max(Counter(row[-1] for row in frame.select("*", F.spark_partition_id()).collect()).values())

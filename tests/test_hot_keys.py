@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from skyledger.operators.ordered import Max, Nearest, OrderedGroups, Span, Sum, numbered
 from skyledger.operators.skew import lookup_join
 from tests.builders import at, column, frame
-from tests.compare import assert_same_rows, physical_plan, rows_of
+from tests.compare import assert_same_rows, largest_task, physical_plan, rows_of
 
 
 @pytest.fixture(scope="module")
@@ -69,3 +69,16 @@ def test_a_salted_join_equals_a_plain_one(spark, skewed, as_if_huge, how):
     joined = lookup_join(skewed, lookup, ["key"], how)
     assert "_salt" in physical_plan(joined)
     assert_same_rows(rows_of(joined), rows_of(skewed.join(lookup, "key", how)))
+
+
+@pytest.mark.parametrize("key", ["id % 2000", "IF(id % 3 = 0, 0, id % 2000)"])
+def test_the_tasks_of_windows_and_joins_do_not_grow_with_the_rows(spark, as_if_huge, task_rows, key):
+    rows = spark.range(6000).selectExpr("id AS seq", f"{key} AS key")
+    lookup = spark.range(1500).selectExpr("id AS key", "-id AS tag")
+    counted = OrderedGroups.plan(rows, ["key"], ["seq"]).running(rows, place=Sum(F.lit(1), Span.UP_TO))
+    for result, plain in (
+        (counted, rows.withColumn("place", F.row_number().over(Window.partitionBy("key").orderBy("seq")))),
+        (lookup_join(rows, lookup, ["key"], "left"), rows.join(lookup, "key", "left")),
+    ):
+        assert largest_task(result) <= 3 * task_rows
+        assert_same_rows(rows_of(result), rows_of(plain))

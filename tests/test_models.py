@@ -18,7 +18,7 @@ from skyledger.plans import sql_terms as sql
 from skyledger.plans.inputs import observations
 from skyledger.schemas import LANDED_TABLES
 from tests.builders import NOW, at, column, frame, observed, reading
-from tests.compare import assert_matches_sql, assert_same_rows, rows_of, run_sql
+from tests.compare import assert_matches_sql, assert_same_rows, largest_task, rows_of, run_sql
 
 HOURS = f"""(
     SELECT city, date_trunc('hour', event_time) AS hour_start, median(t) AS y,
@@ -157,3 +157,10 @@ def test_a_lone_spike_is_a_fault_and_a_shared_one_is_weather(spark):
     outcomes = rows_of(scored.orderBy("seq").select("verdict", "screened_level"))
     assert dict(zip(notable, outcomes)) == {name: case[1:] for name, case in notable.items()}
     assert Counter(verdict for verdict, _ in outcomes[len(notable) :]) == {"usual": 4 * 96, "extreme": 96}
+
+
+def test_the_habits_of_many_stations_are_learned_in_small_tasks(spark, task_rows):
+    rows = [reading(f"City {number}", 60 * hour) for number in range(400) for hour in range(3)]
+    hours = faults._expectations(observed(spark, rows))
+    assert largest_task(hours) <= 3 * task_rows
+    assert rows_of(hours.select("usual_c", "hour_c")) == [(20.0, 20.0)] * len(rows)
