@@ -22,7 +22,7 @@ from skyledger.streaming import alerts, delivery, rollups
 from skyledger.streaming.consumer import Consumer
 from skyledger.streaming.runner import UNTIL_CAUGHT_UP, await_stream
 from tests.builders import NOW, as_json, at, column, messages, observed, reading
-from tests.compare import assert_same_rows, rows_of, run_sql
+from tests.compare import assert_same_rows, largest_file, rows_of, run_sql
 
 # Each stream's input, how it starts, its output and the SQL for that.
 STREAMS = {
@@ -183,3 +183,13 @@ def test_a_crashed_producer_and_a_failed_start_up_are_reported_and_recovered_fro
         (4, False, None, None, 2, polls, sent, cities, kept),
     ]
     assert [bool(text) for text in column(runs, "error_text", "run_no")] == [True, False, True, False]
+
+
+def test_a_large_table_is_delivered_from_small_tasks(spark, tmp_path, task_rows):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), {"seq": "bigint"})
+    rows = spark.range(2000).toDF("seq")
+    for _ in inbox.deliver_in_turn(rows, *turns_by_arrival(rows, 2)):
+        delivered = column(inbox.read(), "seq")
+        assert delivered == list(range(len(delivered)))
+    assert len(delivered) == 2000
+    assert largest_file(inbox.read()) <= 2 * task_rows
