@@ -21,7 +21,7 @@ from skyledger.functions.times import EPOCH, HOUR, floor_time, instant, with_rea
 from skyledger.operators import feeds, quality
 from skyledger.operators.enrich import classify, with_city
 from skyledger.operators.messages import accepted, decode
-from skyledger.runtime import cached, materialize
+from skyledger.runtime import cached, task_count
 from skyledger.sources.store import Store, Table, Transaction, hours_since
 from skyledger.streaming.runner import EVERY_30_SECONDS, Trigger, start_stream
 
@@ -142,10 +142,11 @@ def start_quality_counts(
     totals = ("received", "null_issues", "duplicate_issues", "range_issues")
 
     def apply_batch(transaction: Transaction, batch: DataFrame, _batch_id: int) -> None:
-        with cached(batch):
+        with cached(batch), cached(_new_cities(store, batch)) as new:
+            transaction.append(BATCH_CITIES, new, arranged=True)
             arrived = batch.groupBy("batch_id").agg(F.count("*").alias("received"), *quality.issue_counts(rules))
             # Every row counts as a duplicate, less one for each city that is new to its batch.
-            firsts = _remember_cities(transaction, batch).withColumn("duplicate_issues", F.lit(-1))
+            firsts = new.withColumn("duplicate_issues", F.lit(-1))
             counts = (
                 arrived.withColumn("duplicate_issues", F.col("received"))
                 .unionByName(firsts, allowMissingColumns=True)
@@ -161,14 +162,13 @@ def start_quality_counts(
     return start_stream(checked, store, QUALITY_COUNTS.name, apply_batch, trigger)
 
 
-def _remember_cities(transaction: Transaction, readings: DataFrame) -> DataFrame:
-    """Store and return the pairs of delivery batch and city that no earlier micro-batch had."""
-    seen = transaction.store.read(BATCH_CITIES, transaction.store.partitions_holding(BATCH_CITIES, readings))
-    same = F.expr("batch_id = seen_batch AND city <=> seen_city")
-    pairs = readings.select("batch_id", "city").distinct()
-    new = materialize(pairs.join(seen.toDF("seen_batch", "seen_city"), same, "left_anti"))
-    transaction.append(BATCH_CITIES, new)
-    return new
+def _new_cities(store: Store, readings: DataFrame) -> DataFrame:
+    """The pairs of delivery batch and city that no earlier micro-batch had, in ranges of bounded size."""
+    pair = list(BATCH_CITIES.schema)
+    seen = store.read(BATCH_CITIES, store.partitions_holding(BATCH_CITIES, readings))
+    marked = readings.selectExpr(*pair, "true AS is_new").union(seen.selectExpr(*pair, "false"))
+    ranged = marked.repartitionByRange(task_count(store.spark, marked.count()), *pair)
+    return ranged.groupBy(*pair).agg(F.bool_and("is_new").alias("is_new")).filter("is_new").select(*pair)
 
 
 def start_sessions(

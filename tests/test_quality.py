@@ -3,9 +3,13 @@ from __future__ import annotations
 from skyledger.jobs.incident_log import read_incidents
 from skyledger.jobs.reports import monitor_freshness
 from skyledger.operators import incidents, quality
+from skyledger.schemas import OBSERVATION
+from skyledger.sources.inbox import Inbox
 from skyledger.sources.tables import CURRENT, INCIDENTS
+from skyledger.streaming import rollups
+from skyledger.streaming.runner import UNTIL_CAUGHT_UP
 from tests.builders import NAN, NOW, column, observed, reading
-from tests.compare import assert_same_rows, rows_of
+from tests.compare import assert_same_rows, largest_file, rows_of
 
 
 def test_repeats_hide_a_missing_station_from_the_count(spark):
@@ -62,3 +66,14 @@ def test_fresh_cities_raise_nothing(spark, store):
 def test_an_empty_current_table_is_critical(store):
     assert monitor_freshness(store, NOW).isEmpty()
     assert column(store.read(INCIDENTS), "kind", "kind") == ["critical"]
+
+
+def test_the_cities_of_a_large_streamed_batch_are_counted_in_small_tasks(spark, store, tmp_path, task_rows):
+    inbox = Inbox(spark, str(tmp_path / "inbox"), OBSERVATION)
+    rows = [reading(city) for city in (None, "", *map(str, range(598)))]
+    for first_seq, arrivals in ((1, rows[:400] * 2), (801, rows)):
+        inbox.deliver(observed(spark, arrivals, first_seq))
+        rollups.start_quality_counts(inbox.stream(), store, UNTIL_CAUGHT_UP, expected=600).awaitTermination()
+    assert rows_of(store.read(rollups.QUALITY_COUNTS).select("received", "duplicate_issues")) == [(1400, 800)]
+    assert store.read(rollups.BATCH_CITIES).count() == 600
+    assert largest_file(store.read(rollups.BATCH_CITIES)) <= 2 * task_rows
