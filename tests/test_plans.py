@@ -11,7 +11,8 @@ from skyledger.operators.enrich import enrich
 from skyledger.plans import alerting, analytics, data_quality, enrichment, serving
 from skyledger.plans.inputs import AS_OF, observations, station_register
 from skyledger.runtime import scratch_folder
-from tests.compare import physical_plan
+from tests.builders import in_sequence, land, reading
+from tests.compare import assert_matches_sql, physical_plan
 
 
 def test_enrichment_needs_no_shuffle_and_no_python(spark, tiny_dir):
@@ -55,3 +56,13 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
     monkeypatch.setattr(spark.sparkContext, "master", "yarn")
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         scratch_folder(spark, "step")
+
+
+@pytest.mark.parametrize("size", [500, 1000])
+def test_a_backtest_sorts_more_readings_in_more_tasks(spark, tmp_path, task_rows, size):
+    readings = [reading(f"City {number // 4}", temperature_c=30.0 + number % 7) for number in range(size)]
+    limits = [{"set_id": 1, "alert_level": "warning", "temp_high": 32.0}]
+    data_dir = land(tmp_path, observations=in_sequence(readings), threshold_sets=limits)
+    result = alerting.threshold_backtest(spark, data_dir)
+    assert re.findall(r"hashpartitioning\(city#\d+, (\d+)\)", physical_plan(result)) == [str(size // task_rows)]
+    assert_matches_sql(result, alerting.THRESHOLD_BACKTEST_SQL, data_dir)
