@@ -193,3 +193,14 @@ def test_a_large_table_is_delivered_from_small_tasks(spark, tmp_path, task_rows)
         assert delivered == list(range(len(delivered)))
     assert len(delivered) == 2000
     assert largest_file(inbox.read()) <= 2 * task_rows
+
+
+def test_a_large_table_is_read_for_delivery_in_small_tasks(spark, tmp_path, task_rows):
+    spark.range(1000, numPartitions=20).toDF("seq").write.parquet(str(tmp_path / "table"))
+    rows = spark.read.parquet(str(tmp_path / "table")).selectExpr("seq", "spark_partition_id() AS read_by")
+    inbox = Inbox(spark, str(tmp_path / "inbox"), {"seq": "bigint", "read_by": "int"})
+    settings = spark.conf.getAll
+    for _ in inbox.deliver_in_turn(rows, *turns_by_arrival(rows, 2)):
+        assert spark.conf.getAll == settings
+    assert column(inbox.read(), "seq") == list(range(1000))
+    assert max(size for _, size in inbox.read().groupBy("read_by").count().collect()) <= 2 * task_rows
