@@ -12,17 +12,18 @@ from itertools import batched
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.config import ADVISORY, ALERT_RULES, MAX_LAG, SEVERE, WARNING, AlertRules, Limits
+from skyledger.config import ADVISORY, ALERT_RULES, LEVELS, MAX_LAG, SEVERE, WARNING, AlertRules, Limits
 from skyledger.functions.alerts import alert_rank, is_alerting, level_of_rank, level_rank
-from skyledger.functions.columns import named
+from skyledger.functions.columns import named, sum_of
 from skyledger.functions.times import MINUTE, micros, micros_between, parse_time, with_readable_time
 from skyledger.operators import cooldown, latch
 from skyledger.operators.enrich import with_city
 from skyledger.operators.ordered import Nearest, OrderedGroups, Span
 from skyledger.operators.skew import KeySizes
 
-# Each set of limits adds columns to the sorted rows, so many sets are replayed in several passes.
+# Each set of limits adds columns to the window, so many sets are replayed in several passes.
 _SETS_PER_PASS = 8
+_RANK_BITS = (len(LEVELS) - 1).bit_length()
 
 
 def episodes(classified: DataFrame) -> DataFrame:
@@ -120,14 +121,17 @@ def backtest(classified: DataFrame, rule_sets: Mapping[int, AlertRules]) -> Data
 
 
 def _backtest_pass(readings: DataFrame, rule_sets: Mapping[int, AlertRules]) -> DataFrame:
-    """Replay several sets as columns of the same rows, so that the readings are shuffled only once."""
+    """Replay several sets on the same rows, which are shuffled and sorted once with all their ranks in one number."""
     columns = {set_id: f"rank_{number}" for number, set_id in enumerate(rule_sets)}
-    ranks = {column: alert_rank(rule_sets[set_id]) for set_id, column in columns.items()}
-    ranked = readings.select("city", "seq", *named(usual_rank=level_rank(), **ranks))
+    shifts = {set_id: number * _RANK_BITS for number, set_id in enumerate(rule_sets)}
+    packed = sum_of(F.shiftleft(alert_rank(rule_sets[set_id]), shift) for set_id, shift in shifts.items())
+    ranks = {columns[set_id]: F.shiftright("ranks", shift) % (1 << _RANK_BITS) for set_id, shift in shifts.items()}
+    ranked = readings.select("city", "seq", *named(usual_rank=level_rank(), ranks=packed))
     outcomes = ", ".join(f"{set_id}L, {column}, {column}_notifies" for set_id, column in columns.items())
     counts = {"raised": "rank > usual_rank", "lowered": "rank < usual_rank", "notifications": "notifies"}
     per_city = (
-        latch.flag_notifications(ranked, list(ranks))
+        latch.flag_notifications(ranked, list(ranks), ranks.get)
+        .withColumns(ranks)
         .selectExpr("city", "usual_rank", f"stack({len(columns)}, {outcomes}) AS (set_id, rank, notifies)")
         .groupBy("set_id", "rank", "city")
         .agg(F.count("*").alias("readings"), *(F.count_if(F.expr(test)).alias(name) for name, test in counts.items()))

@@ -66,3 +66,19 @@ def test_a_backtest_sorts_more_readings_in_more_tasks(spark, tmp_path, task_rows
     result = alerting.threshold_backtest(spark, data_dir)
     assert re.findall(r"hashpartitioning\(city#\d+, (\d+)\)", physical_plan(result)) == [str(size // task_rows)]
     assert_matches_sql(result, alerting.THRESHOLD_BACKTEST_SQL, data_dir)
+
+
+@pytest.mark.parametrize("busy_readings", [0, 400])
+def test_more_sets_of_limits_do_not_widen_the_sorted_readings(spark, tmp_path, as_if_huge, task_rows, busy_readings):
+    cities = ["Busy"] * busy_readings + [f"City {number // 8}" for number in range(2000)]
+    readings = [reading(city, temperature_c=30.0 + number * 7 % 19) for number, city in enumerate(cities)]
+    limits = [
+        {"set_id": set_id, "alert_level": level, "temp_high": lowest + set_id}
+        for set_id in range(8)
+        for level, lowest in (("advisory", 31.0), ("warning", 34.0), ("severe", 39.0))
+    ]
+    data_dir = land(tmp_path, observations=in_sequence(readings), threshold_sets=limits)
+    result = alerting.threshold_backtest(spark, data_dir)
+    (width,) = re.findall(r"\) Sort\nInput \[(\d+)\]: .*\bseq#", physical_plan(result))
+    assert int(width) <= 5
+    assert_matches_sql(result, alerting.THRESHOLD_BACKTEST_SQL, data_dir)
