@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from skyledger.runtime import BROADCAST_BYTES, SLICE_ROWS, materialize, shuffle_partitions, task_count
+from skyledger.runtime import BROADCAST_BYTES, SLICE_ROWS, TASK_ROWS, materialize, task_count
 
 # All hot keys together are split into about this many slices at most, however large the data. That
 # bounds every table with one row per hot key or slice, which is what allows broadcasting them.
@@ -29,10 +29,11 @@ def key_hash(keys: Sequence[str]) -> Column:
 def partitioned(rows: DataFrame, keys: Sequence[str], row_count: int) -> DataFrame:
     """Prepare about `row_count` rows for a window or join on `keys`, so that its tasks don't grow with them.
 
-    Spark merges small shuffle partitions but adds none, so rows too many for the session's are dealt out here.
+    Spark adds no shuffle partitions, and merges those it has by their compressed size, which puts millions of
+    narrow rows in one task. It leaves a stated number alone, so rows too many for one task are dealt out here.
     """
-    tasks = task_count(rows.sparkSession, row_count)
-    return rows.repartition(tasks, *keys) if tasks > shuffle_partitions(rows.sparkSession) else rows
+    spark = rows.sparkSession
+    return rows.repartition(task_count(spark, row_count), *keys) if row_count > TASK_ROWS.get(spark) else rows
 
 
 @dataclass(frozen=True)

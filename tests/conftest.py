@@ -69,6 +69,16 @@ def task_rows(spark):
     spark.conf.unset(TASK_ROWS.key)
 
 
+@pytest.fixture
+def merging_session(spark):
+    """A session with small tasks and plenty of shuffle partitions, which Spark merges wherever it may."""
+    session = spark.newSession()
+    session.conf.set(TASK_ROWS.key, 50)
+    session.conf.set("spark.sql.shuffle.partitions", 40)
+    session.conf.set("spark.sql.adaptive.coalescePartitions.parallelismFirst", False)
+    return session
+
+
 @pytest.fixture(params=["small", "huge"])
 def any_size(request):
     """Run a test on both the plain routes and those for huge data."""
