@@ -82,3 +82,14 @@ def test_more_sets_of_limits_do_not_widen_the_sorted_readings(spark, tmp_path, a
     (width,) = re.findall(r"\) Sort\nInput \[(\d+)\]: .*\bseq#", physical_plan(result))
     assert int(width) <= 5
     assert_matches_sql(result, alerting.THRESHOLD_BACKTEST_SQL, data_dir)
+
+
+def test_a_backtest_keeps_its_sorting_tasks_where_spark_would_merge_them(merging_session, tmp_path):
+    readings = [reading(f"City {number // 4}", temperature_c=30.0 + number % 7) for number in range(1000)]
+    limits = [{"set_id": 1, "alert_level": "warning", "temp_high": 32.0}]
+    data_dir = land(tmp_path, observations=in_sequence(readings), threshold_sets=limits)
+    result = alerting.threshold_backtest(merging_session, data_dir)
+    result.collect()
+    executed, _ = physical_plan(result).split("== Initial Plan ==")
+    assert re.findall(r"\bSort \(\d+\)\W+(\w+)", executed) == ["ShuffleQueryStage"]
+    assert_matches_sql(result, alerting.THRESHOLD_BACKTEST_SQL, data_dir)
