@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import time
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,19 @@ def test_loads_upsert_expire_and_can_be_repeated(spark, database, register, monk
     assert contents(database) == [[2, 3, 4], [2, 3, 4], [4]]
 
 
+def test_replacing_many_cities_takes_about_as_long_as_adding_them(spark, database, register):
+    readings = [reading(f"City {number}") for number in range(4_000)]
+
+    def seconds_to_load(first_seq: int) -> float:
+        start = time.monotonic()
+        relational.sync_readings(database, observed(spark, readings, first_seq), register, NOW)
+        return time.monotonic() - start
+
+    adding, replacing = seconds_to_load(1), seconds_to_load(4_001)
+    assert column(database.read("current_weather"), "seq") == list(range(4_001, 8_001))
+    assert replacing < adding + 10
+
+
 def test_a_store_is_delivered_as_it_stands(spark, database, store, register):
     catch_up(store, observed(spark, [reading("A", -5, "severe"), reading("A"), reading("B")]), register, NOW)
     relational.sync_store(database, store, NOW)
